@@ -1,0 +1,16 @@
+"""Division that yields null for a zero or null divisor."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def safe_divide(numerator: Column, denominator: Column) -> Column:
+    """``numerator / nullif(denominator, 0)``."""
+    return numerator / F.nullif(denominator, F.lit(0))
+
+
+def double_ratio(numerator: Column, denominator: Column) -> Column:
+    """Ratio of two exact aggregates as a double, null for a zero divisor."""
+    return safe_divide(numerator.cast("double"), denominator.cast("double"))

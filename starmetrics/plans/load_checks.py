@@ -1,0 +1,114 @@
+"""Account for every order-line record of a fact load.
+
+A record that fails a lookup yields no fact row.  These checks give each such
+record its first failing reason, in the order the load applies them, so no
+line is lost silently:
+
+``unknown_order, unknown_part, unknown_supplier, unknown_customer,
+ship_date_outside_calendar, commit_date_outside_calendar,
+receipt_date_outside_calendar``
+
+Existence is tested against distinct key sets, so a key with two dimension
+rows never multiplies a record here.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starmetrics.operators.lookups import bounded_broadcast
+
+REASONS = (
+    "unknown_order",
+    "unknown_part",
+    "unknown_supplier",
+    "unknown_customer",
+    "ship_date_outside_calendar",
+    "commit_date_outside_calendar",
+    "receipt_date_outside_calendar",
+)
+OUTCOMES = (*REASONS, "loaded")
+
+RECORD_COLUMNS = ("l_orderkey", "l_partkey", "l_suppkey", "l_linenumber", "l_ingest_ts")
+
+
+def _order_flags(dim_order_header: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """``_order_key, _has_customer``: one row per known order key."""
+    customers = dim_customer.select(F.col("customer_key").alias("_ck")).distinct()
+    return (
+        dim_order_header.select("order_key", "customer_key")
+        .join(customers, F.col("customer_key") == F.col("_ck"), "left")
+        .groupBy(F.col("order_key").alias("_order_key"))
+        .agg(F.max(F.col("_ck").isNotNull()).alias("_has_customer"))
+    )
+
+
+def line_outcomes(lineitem: DataFrame, dim_order_header: DataFrame, dim_part: DataFrame,
+                  dim_supplier: DataFrame, dim_customer: DataFrame,
+                  dim_date: DataFrame) -> DataFrame:
+    """Each record's identifying columns and ``outcome``: a reason or ``loaded``."""
+    parts = dim_part.select(F.col("part_key").alias("_pk")).distinct()
+    suppliers = dim_supplier.select(F.col("supplier_key").alias("_sk")).distinct()
+    days = bounded_broadcast(dim_date.select("date_key").distinct())
+    lines = lineitem.select(*RECORD_COLUMNS, "l_shipdate", "l_commitdate", "l_receiptdate")
+    checked = (
+        lines.join(_order_flags(dim_order_header, dim_customer),
+                   F.col("l_orderkey") == F.col("_order_key"), "left")
+        .join(parts, F.col("l_partkey") == F.col("_pk"), "left")
+        .join(suppliers, F.col("l_suppkey") == F.col("_sk"), "left")
+    )
+    for role in ("ship", "commit", "receipt"):
+        covered = days.select(F.col("date_key").alias(f"_{role}_day"))
+        checked = checked.join(covered, F.col(f"l_{role}date") == F.col(f"_{role}_day"), "left")
+
+    outcome = (
+        F.when(F.col("_order_key").isNull(), "unknown_order")
+        .when(F.col("_pk").isNull(), "unknown_part")
+        .when(F.col("_sk").isNull(), "unknown_supplier")
+        .when(~F.col("_has_customer"), "unknown_customer")
+        .when(F.col("_ship_day").isNull(), "ship_date_outside_calendar")
+        .when(F.col("_commit_day").isNull(), "commit_date_outside_calendar")
+        .when(F.col("_receipt_day").isNull(), "receipt_date_outside_calendar")
+        .otherwise("loaded")
+    )
+    return checked.select(*RECORD_COLUMNS, outcome.alias("outcome"))
+
+
+def quarantine(outcomes: DataFrame) -> DataFrame:
+    """Records that yield no fact row, with their first failing ``reason``."""
+    return outcomes.filter(F.col("outcome") != "loaded").select(
+        *RECORD_COLUMNS, F.col("outcome").alias("reason"))
+
+
+def reconciliation(outcomes: DataFrame, fact: DataFrame) -> DataFrame:
+    """``outcome, line_records`` for all eight outcomes, plus ``fact_rows``."""
+    spark = outcomes.sparkSession
+    counted = outcomes.groupBy("outcome").agg(F.count(F.lit(1)).alias("_n"))
+    every = spark.createDataFrame([(o, i) for i, o in enumerate(OUTCOMES)], "outcome string, _pos int")
+    full = (
+        F.broadcast(every).join(counted, "outcome", "left")
+        .select("outcome", F.coalesce("_n", F.lit(0)).cast("bigint").alias("line_records"), "_pos")
+    )
+    facts = fact.agg(F.count(F.lit(1)).cast("bigint").alias("line_records")).select(
+        F.lit("fact_rows").alias("outcome"), "line_records", F.lit(len(OUTCOMES)).alias("_pos"))
+    return full.unionByName(facts).orderBy("_pos").drop("_pos")
+
+
+def calendar_coverage(dim_date: DataFrame, orders: DataFrame, lineitem: DataFrame) -> DataFrame:
+    """``column_name, outside_rows``: non-null source dates the calendar does not cover."""
+    days = bounded_broadcast(dim_date.select(F.col("date_key").alias("_day")).distinct())
+
+    def count_outside(df: DataFrame, col: str) -> DataFrame:
+        present = df.select(col).filter(F.col(col).isNotNull())
+        missing = present.join(days, F.col(col) == F.col("_day"), "left_anti")
+        return missing.agg(F.count(F.lit(1)).cast("bigint").alias("outside_rows")).select(
+            F.lit(col).alias("column_name"), "outside_rows")
+
+    parts = [count_outside(orders, "o_orderdate")] + [
+        count_outside(lineitem, c) for c in ("l_shipdate", "l_commitdate", "l_receiptdate")
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
