@@ -60,6 +60,11 @@ def _pattern(grouping: bool, min_places: int, max_places: int) -> str:
     return whole + "." + "0" * min_places + "#" * (max_places - min_places)
 
 
+def _format_number(value: Column, pattern: str) -> Column:
+    """SQL ``format_number(value, pattern)`` with a DecimalFormat pattern."""
+    return F.call_function("format_number", value, F.lit(pattern))
+
+
 def format_measure(value: Column, fmt: Format, data_type: DataType | None = None) -> Column:
     """Render ``value`` as a display string under ``fmt``."""
     grouping = not fmt.hide_group_separator
@@ -73,12 +78,12 @@ def format_measure(value: Column, fmt: Format, data_type: DataType | None = None
             places = _ALL_FLOAT_PLACES
         else:
             places = 0
-        body = F.format_number(F.abs(x), _pattern(grouping, 0, places))
+        body = _format_number(F.abs(x), _pattern(grouping, 0, places))
     elif fmt.decimal_places == "exact":
-        body = F.format_number(F.round(F.abs(x), fmt.places),
-                               _pattern(grouping, fmt.places, fmt.places))
+        body = _format_number(F.round(F.abs(x), fmt.places),
+                              _pattern(grouping, fmt.places, fmt.places))
     else:
-        body = F.format_number(F.round(F.abs(x), fmt.places), _pattern(grouping, 0, fmt.places))
+        body = _format_number(F.round(F.abs(x), fmt.places), _pattern(grouping, 0, fmt.places))
     symbol = CURRENCY_SYMBOLS.get(fmt.currency_code or "USD", fmt.currency_code or "")
     prefix = F.lit(symbol) if fmt.type == "currency" else F.lit("")
     suffix = F.lit("%") if fmt.type == "percentage" else F.lit("")

@@ -10,14 +10,43 @@ generated surrogate key (``*_id``) followed by the business key (``*_key``).
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+import re
+
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    DecimalType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 MONEY = "decimal(18,2)"
 RATE = "decimal(5,2)"
 
+_TYPES: dict[str, DataType] = {
+    "int": IntegerType(),
+    "bigint": LongType(),
+    "string": StringType(),
+    "date": DateType(),
+    "boolean": BooleanType(),
+    "timestamp_ntz": TimestampNTZType(),
+    MONEY: DecimalType(18, 2),
+    RATE: DecimalType(5, 2),
+}
+
 
-def _schema(ddl: str) -> StructType:
-    return StructType.fromDDL(ddl)
+def _schema(columns: str) -> StructType:
+    """Schema from ``name type, ...`` over the handful of types the tables use."""
+    fields = []
+    for item in re.split(r",\s*(?![^()]*\))", columns.strip()):
+        name, type_name = item.split(None, 1)
+        fields.append(StructField(name, _TYPES[type_name.strip()], True))
+    return StructType(fields)
 
 
 SOURCE_SCHEMAS: dict[str, StructType] = {
