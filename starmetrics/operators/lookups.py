@@ -12,6 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmetrics.operators.skew import salted_join
+
 # Largest table broadcast by a checked lookup: well above any calendar or
 # geography table, far below anything that grows with the order data.
 BROADCAST_ROW_LIMIT = 1_000_000
@@ -47,14 +49,16 @@ def _is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
 
 
 def lookup_key(df: DataFrame, dim: DataFrame, left_on: str, right_on: str,
-               take: Sequence[str], how: str = "inner") -> DataFrame:
+               take: Sequence[str], how: str = "inner", hot: Sequence = (),
+               salt_from: Sequence[str] | None = None) -> DataFrame:
     """Join ``dim`` on ``left_on = right_on`` and add its ``take`` columns.
 
     An inner lookup drops rows without a match; a key with two dimension rows
-    yields two rows.
+    yields two rows.  Keys listed in ``hot`` are salted (see ``skew``).
     """
     right = dim.select(F.col(right_on).alias("_lk_key"), *take)
-    return df.join(right, F.col(left_on) == F.col("_lk_key"), how).drop("_lk_key")
+    return salted_join(df, right, left_on, "_lk_key", hot, how, salt_from=salt_from).drop(
+        "_lk_key")
 
 
 def lookup_dates(df: DataFrame, dim_date: DataFrame, roles: Mapping[str, str],

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmetrics.operators.lookups import bounded_broadcast
+from starmetrics.operators.skew import hot_keys, salted_join
+from starmetrics.plans.warehouse import LoadSkew
 
 REASONS = (
     "unknown_order",
@@ -46,8 +48,15 @@ def _order_flags(dim_order_header: DataFrame, dim_customer: DataFrame) -> DataFr
 
 def line_outcomes(lineitem: DataFrame, dim_order_header: DataFrame, dim_part: DataFrame,
                   dim_supplier: DataFrame, dim_customer: DataFrame,
-                  dim_date: DataFrame) -> DataFrame:
-    """Each record's identifying columns and ``outcome``: a reason or ``loaded``."""
+                  dim_date: DataFrame, skew: LoadSkew | None = None) -> DataFrame:
+    """Each record's identifying columns and ``outcome``: a reason or ``loaded``.
+
+    Hot part and supplier keys are salted in their membership joins; they are
+    sampled from ``lineitem`` unless ``skew`` is given.
+    """
+    if skew is None:
+        skew = LoadSkew(parts=tuple(hot_keys(lineitem, "l_partkey")),
+                        suppliers=tuple(hot_keys(lineitem, "l_suppkey")))
     parts = dim_part.select(F.col("part_key").alias("_pk")).distinct()
     suppliers = dim_supplier.select(F.col("supplier_key").alias("_sk")).distinct()
     days = bounded_broadcast(dim_date.select("date_key").distinct())
@@ -55,9 +64,11 @@ def line_outcomes(lineitem: DataFrame, dim_order_header: DataFrame, dim_part: Da
     checked = (
         lines.join(_order_flags(dim_order_header, dim_customer),
                    F.col("l_orderkey") == F.col("_order_key"), "left")
-        .join(parts, F.col("l_partkey") == F.col("_pk"), "left")
-        .join(suppliers, F.col("l_suppkey") == F.col("_sk"), "left")
     )
+    checked = salted_join(checked, parts, "l_partkey", "_pk", skew.parts, "left",
+                          salt_from=RECORD_COLUMNS)
+    checked = salted_join(checked, suppliers, "l_suppkey", "_sk", skew.suppliers, "left",
+                          salt_from=RECORD_COLUMNS)
     for role in ("ship", "commit", "receipt"):
         covered = days.select(F.col("date_key").alias(f"_{role}_day"))
         checked = checked.join(covered, F.col(f"l_{role}date") == F.col(f"_{role}_day"), "left")

@@ -21,6 +21,7 @@ Scale notes for the fact load:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 
 from starmetrics.functions import amounts, calendar
 from starmetrics.operators.lookups import lookup_dates, lookup_key, with_geography
+from starmetrics.operators.skew import hot_keys
 from starmetrics.operators.surrogate_keys import with_surrogate_key
 from starmetrics.sources.catalog import TableStore
 from starmetrics.sources.schemas import MONEY, RATE, WAREHOUSE_SCHEMAS
@@ -143,7 +145,8 @@ def build_dim_order_header(orders: DataFrame) -> DataFrame:
     )
 
 
-def order_customers(dim_order_header: DataFrame, dim_customer: DataFrame) -> DataFrame:
+def order_customers(dim_order_header: DataFrame, dim_customer: DataFrame,
+                    hot_customers: Sequence = ()) -> DataFrame:
     """``order_key, order_header_id, customer_id`` for orders whose customer exists."""
     return lookup_key(
         dim_order_header.select("order_key", "order_header_id", "customer_key"),
@@ -151,6 +154,8 @@ def order_customers(dim_order_header: DataFrame, dim_customer: DataFrame) -> Dat
         "customer_key",
         "customer_key",
         ["customer_id"],
+        hot=hot_customers,
+        salt_from=["order_header_id"],
     ).drop("customer_key")
 
 
@@ -162,11 +167,13 @@ _LINE_COLUMNS = (
 
 def fact_rows(lineitem: DataFrame, dim_order_header: DataFrame, dim_part: DataFrame,
               dim_supplier: DataFrame, dim_customer: DataFrame, dim_date: DataFrame,
-              carry: tuple[str, ...] = ()) -> DataFrame:
+              carry: tuple[str, ...] = (), skew: LoadSkew | None = None) -> DataFrame:
     """Fact rows of ``lineitem`` through the seven lookups; works on streams too.
 
-    ``carry`` names extra source columns kept after the fact columns.
+    ``carry`` names extra source columns kept after the fact columns; ``skew``
+    lists hot keys to salt (see ``detect_load_skew``).
     """
+    skew = skew or LoadSkew()
     extra = [c for c in carry if c not in _LINE_COLUMNS]
     lines = lineitem.select(*_LINE_COLUMNS, *extra)
     dated = lookup_dates(
@@ -178,10 +185,13 @@ def fact_rows(lineitem: DataFrame, dim_order_header: DataFrame, dim_part: DataFr
             "receipt_date_id": "l_receiptdate",
         },
     )
-    ordered = lookup_key(dated, order_customers(dim_order_header, dim_customer),
+    line_id = ["l_orderkey", "l_linenumber", "l_extendedprice", "l_shipdate"]
+    ordered = lookup_key(dated, order_customers(dim_order_header, dim_customer, skew.customers),
                          "l_orderkey", "order_key", ["order_header_id", "customer_id"])
-    with_part = lookup_key(ordered, dim_part, "l_partkey", "part_key", ["part_id"])
-    matched = lookup_key(with_part, dim_supplier, "l_suppkey", "supplier_key", ["supplier_id"])
+    with_part = lookup_key(ordered, dim_part, "l_partkey", "part_key", ["part_id"],
+                           hot=skew.parts, salt_from=line_id)
+    matched = lookup_key(with_part, dim_supplier, "l_suppkey", "supplier_key", ["supplier_id"],
+                         hot=skew.suppliers, salt_from=line_id)
     price, discount, tax = F.col("l_extendedprice"), F.col("l_discount"), F.col("l_tax")
     return matched.select(
         "order_header_id",
@@ -204,12 +214,37 @@ def fact_rows(lineitem: DataFrame, dim_order_header: DataFrame, dim_part: DataFr
     )
 
 
+@dataclass(frozen=True)
+class LoadSkew:
+    """Hot business keys of a fact load, salted in their lookups."""
+
+    parts: tuple = ()
+    suppliers: tuple = ()
+    customers: tuple = ()
+
+
+def detect_load_skew(lineitem: DataFrame, dim_order_header: DataFrame) -> LoadSkew:
+    """Sample the lookup keys for hot parts, suppliers and ordering customers."""
+    return LoadSkew(
+        parts=tuple(hot_keys(lineitem, "l_partkey")),
+        suppliers=tuple(hot_keys(lineitem, "l_suppkey")),
+        customers=tuple(hot_keys(dim_order_header, "customer_key")),
+    )
+
+
 def build_fact_order_line(lineitem: DataFrame, dim_order_header: DataFrame,
                           dim_part: DataFrame, dim_supplier: DataFrame,
-                          dim_customer: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Every order-line record matched through seven inner lookups, no deduplication."""
+                          dim_customer: DataFrame, dim_date: DataFrame,
+                          skew: LoadSkew | None = None) -> DataFrame:
+    """Every order-line record matched through seven inner lookups, no deduplication.
+
+    Hot keys are detected from samples unless ``skew`` is given.
+    """
+    if skew is None:
+        skew = detect_load_skew(lineitem, dim_order_header)
     return conform(
-        fact_rows(lineitem, dim_order_header, dim_part, dim_supplier, dim_customer, dim_date),
+        fact_rows(lineitem, dim_order_header, dim_part, dim_supplier, dim_customer, dim_date,
+                  skew=skew),
         WAREHOUSE_SCHEMAS["fact_order_line"],
     )
 
