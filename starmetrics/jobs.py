@@ -82,7 +82,7 @@ def _outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
     return load_checks.line_outcomes(
         sources(spark, source_dir)["lineitem"], wh.table("dim_order_header"),
         wh.table("dim_part"), wh.table("dim_supplier"), wh.table("dim_customer"),
-        wh.table("dim_date"))
+        wh.table("dim_date"), skew=wh.skew)
 
 
 # -- warehouse build and its tables ------------------------------------------

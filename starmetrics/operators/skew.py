@@ -32,18 +32,20 @@ def hot_keys(df: DataFrame, column: str, min_share: float = DEFAULT_MIN_SHARE,
     """Non-null keys holding at least ``min_share`` of a sample of ``df``'s rows.
 
     A key needs ``min_sampled`` sampled rows as well, so small inputs report
-    none.  At most ``1 / min_share`` keys are returned.
+    none.  One job: a rollup gives the per-key counts and the sampled total
+    together, and only the ``1 / min_share`` largest reach the driver.
     """
+    limit = int(1 / min_share)
     sample = df.select(column).sample(fraction=sample_fraction, seed=seed)
-    counts = sample.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
-    sampled = sample.count()
-    if sampled == 0:
+    counted = sample.rollup(column).agg(F.count(F.lit(1)).alias("_n"),
+                                        F.grouping(column).alias("_total"))
+    rows = counted.orderBy(F.col("_n").desc()).limit(limit + 1).collect()
+    totals = [r["_n"] for r in rows if r["_total"] == 1]
+    if not totals or totals[0] == 0:
         return []
-    threshold = max(min_share * sampled, min_sampled)
-    limit = int(1 / min_share)
-    rows = (counts.filter(F.col(column).isNotNull() & (F.col("_n") >= threshold))
-            .orderBy(F.col("_n").desc()).limit(limit).collect())
-    return [r[0] for r in rows]
+    threshold = max(min_share * totals[0], min_sampled)
+    return [r[column] for r in rows
+            if r["_total"] == 0 and r[column] is not None and r["_n"] >= threshold]
 
 
 def salted_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,

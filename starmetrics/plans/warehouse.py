@@ -21,6 +21,7 @@ Scale notes for the fact load:
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -256,6 +257,7 @@ class Warehouse:
     store: TableStore
     calendar: tuple[str, str] = DEFAULT_CALENDAR
     source_counts: dict[str, str] = field(default_factory=dict)
+    skew: LoadSkew | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -290,26 +292,36 @@ def build_warehouse(spark: SparkSession, sources: SourceTables, namespace: str,
     store = TableStore(spark, namespace, location)
     store.ensure_namespace()
     start, end = calendar_bounds
-    customer = sources["customer"]
-    supplier = sources["supplier"]
     nation, region = sources["nation"], sources["region"]
-    store.replace("dim_date", build_dim_date(spark, start, end))
-    store.replace("dim_customer", build_dim_customer(customer, nation, region))
-    store.replace("dim_part", build_dim_part(sources["part"]))
-    store.replace("dim_supplier", build_dim_supplier(supplier, nation, region))
-    store.replace("dim_order_header", build_dim_order_header(sources["orders"]))
+    dimensions = {
+        "dim_date": lambda: build_dim_date(spark, start, end),
+        "dim_customer": lambda: build_dim_customer(sources["customer"], nation, region),
+        "dim_part": lambda: build_dim_part(sources["part"]),
+        "dim_supplier": lambda: build_dim_supplier(sources["supplier"], nation, region),
+        "dim_order_header": lambda: build_dim_order_header(sources["orders"]),
+    }
+    # The dimensions are independent: submit their jobs side by side so that
+    # small dimensions do not leave the cluster idle.
+    with ThreadPoolExecutor(max_workers=len(dimensions)) as pool:
+        futures = [pool.submit(lambda n=name, b=build: store.replace(n, b()))
+                   for name, build in dimensions.items()]
+        for future in futures:
+            future.result()
+    lineitem = sources["lineitem"]
+    skew = detect_load_skew(lineitem, store.table("dim_order_header"))
     store.replace(
         "fact_order_line",
         build_fact_order_line(
-            sources["lineitem"],
+            lineitem,
             store.table("dim_order_header"),
             store.table("dim_part"),
             store.table("dim_supplier"),
             store.table("dim_customer"),
             store.table("dim_date"),
+            skew=skew,
         ),
     )
-    return Warehouse(store, calendar_bounds, {t: s for t, s in _SOURCE_OF.items() if s})
+    return Warehouse(store, calendar_bounds, {t: s for t, s in _SOURCE_OF.items() if s}, skew)
 
 
 def load_report(warehouse: Warehouse, sources: SourceTables) -> DataFrame:
