@@ -10,6 +10,10 @@ a sort inside each partition, a row number inside each partition taken from
 ``monotonically_increasing_id``, and a per-partition offset from the running
 total of partition sizes.  The offsets table has one row per partition, so
 broadcasting it is bounded by the partition count, not by the data.
+
+The numbered rows are checkpointed to the shared checkpoint folder before
+their sizes are counted, so the sizes and the row numbers come from the same
+materialized partitions even if executors are lost and stages rerun.
 """
 
 from __future__ import annotations
@@ -19,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmetrics.session import shared_dir
+
 _PARTITION_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
@@ -29,6 +35,7 @@ def with_surrogate_key(
     start: int = 1,
     distinct: bool = False,
     num_partitions: int | None = None,
+    checkpoint: bool = True,
 ) -> DataFrame:
     """Prepend ``id_col``: ``start`` plus the 0-based rank of each row.
 
@@ -52,6 +59,9 @@ def with_surrogate_key(
             "_sk_row", F.col("_sk_mono") - F.shiftleft(F.col("_sk_part"), _PARTITION_BITS)
         )
     )
+    if checkpoint:
+        shared_dir(df.sparkSession)
+        numbered = numbered.checkpoint(eager=True)
     sizes = numbered.groupBy("_sk_part").agg(F.count(F.lit(1)).alias("_sk_n"))
     before = Window.orderBy("_sk_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(

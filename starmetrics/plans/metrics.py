@@ -272,6 +272,16 @@ class BoundMetricView:
         return frame.select(*[F.expr(s.field.expr).alias(s.label) for s in chosen],
                             *[F.col(f"source.`{c}`").alias(c) for c in columns])
 
+    def register(self, view_name: str, columns: Sequence[str] = ()) -> DataFrame:
+        """Expose the joined rows (all dimensions, labelled by field name) as a temp view.
+
+        SQL users can then group by the dimension names; measures stay
+        available through ``query``.
+        """
+        rows = self.rows(columns=columns, labels="name")
+        rows.createOrReplaceTempView(view_name)
+        return rows
+
     def query(
         self,
         dimensions: Sequence[str | tuple[str, str]] = (),

@@ -20,6 +20,23 @@ RECOMMENDED_CONF: dict[str, str] = {
 }
 
 
+def scale_conf(input_bytes: int, target_partition_bytes: int = 128 * 1024 * 1024,
+               min_partitions: int = 8) -> dict[str, str]:
+    """Shuffle and scan sizing for an input of ``input_bytes``.
+
+    Starts shuffles with about one partition per ``target_partition_bytes`` of
+    input, so that no task has to spill a huge partition; adaptive execution
+    then coalesces small ones towards the same advisory size.
+    """
+    partitions = max(min_partitions, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "starmetrics",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create or get a session with the recommended settings plus ``conf``."""
