@@ -178,6 +178,15 @@ class MetricView:
 
         return cls.from_dict(yaml.safe_load(text), name=name)
 
+    def fields(self) -> list[dict[str, Any]]:
+        """The declared dimensions and measures with their metadata, for catalogs and tools."""
+        out = []
+        for kind, items in (("dimension", self.dimensions), ("measure", self.measures)):
+            for f in items:
+                out.append({"kind": kind, "name": f.name, "expr": f.expr,
+                            **{k: v for k, v in _metadata(f).items() if k != "field"}})
+        return out
+
     def with_dimensions(self, *dims: Dimension) -> MetricView:
         return replace(self, dimensions=self.dimensions + tuple(dims))
 
@@ -335,7 +344,8 @@ class BoundMetricView:
             outputs.append((s.label, F.col(f"__d{i}"), s))
         for s in meas:
             outputs.append((s.label, F.col(internal[s.field.name]), s))
-        labelled = result.select(*[col.alias(label) for label, col, _ in outputs])
+        labelled = result.select(*[col.alias(label, metadata=_metadata(sel.field))
+                                   for label, col, sel in outputs])
 
         if order_by:
             labelled = labelled.orderBy(*[self._sort_key(item) for item in order_by])
@@ -423,6 +433,19 @@ class BoundMetricView:
         return col.desc_nulls_last() if direction.lower() == "desc" else col.asc_nulls_first()
 
 
+def _metadata(f: Dimension | Measure) -> dict[str, Any]:
+    """Field metadata carried on an output column for downstream tools."""
+    meta: dict[str, Any] = {"field": f.name, "display_name": f.display_name or f.name,
+                            "synonyms": list(f.synonyms)}
+    fmt = getattr(f, "format", None)
+    if fmt is not None:
+        meta["format"] = {"type": fmt.type, "decimal_places": fmt.decimal_places,
+                          "places": fmt.places, "currency_code": fmt.currency_code}
+    if f.comment:
+        meta["comment"] = f.comment
+    return meta
+
+
 def _unique(dims: list[Dimension]) -> list[Dimension]:
     seen: dict[str, Dimension] = {}
     for d in dims:

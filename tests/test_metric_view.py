@@ -109,3 +109,13 @@ def test_commit_and_receipt_roles_read_their_own_dates(view):
     rows = view.query(["Commit Year", "Receipt Year", "Ship Year"], ["Total Line Items"]).collect()
     assert {(r.commit_year, r.receipt_year, r.ship_year) for r in rows} == {(1997, 1997, 1997),
                                                                             (1997, 1997, 1998)}
+
+
+def test_output_columns_carry_field_metadata(view):
+    df = view.query(["Customer Nation"], ["Total Net Amount"], display_names=True)
+    nation, net = df.schema.fields
+    assert nation.metadata["display_name"] == "Nation"
+    assert "country" in nation.metadata["synonyms"]
+    assert net.metadata["format"]["type"] == "currency"
+    listed = order_metrics.order_metric_view(extended=False).fields()
+    assert [f["kind"] for f in listed].count("measure") == 13
