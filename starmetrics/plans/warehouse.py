@@ -32,7 +32,7 @@ from starmetrics.functions import amounts, calendar
 from starmetrics.operators.lookups import lookup_dates, lookup_key, with_geography
 from starmetrics.operators.skew import hot_keys
 from starmetrics.operators.surrogate_keys import with_surrogate_key
-from starmetrics.sources.catalog import TableStore
+from starmetrics.sources.catalog import Layout, TableStore
 from starmetrics.sources.schemas import MONEY, RATE, WAREHOUSE_SCHEMAS
 from starmetrics.sources.tables import SourceTables, conform
 
@@ -281,13 +281,22 @@ _SOURCE_OF = {
 }
 
 
+# Fact layout for large deliveries: one partition per ship day, so queries
+# that filter the ship-date calendar (a ship year, a month) read only the
+# matching days through dynamic partition pruning.
+PARTITIONED_BY_SHIP_DATE = Layout(partition_by=("ship_date_id",))
+
+
 def build_warehouse(spark: SparkSession, sources: SourceTables, namespace: str, location: str,
-                    calendar_bounds: tuple[str, str] = DEFAULT_CALENDAR) -> Warehouse:
+                    calendar_bounds: tuple[str, str] = DEFAULT_CALENDAR,
+                    fact_layout: Layout | None = None) -> Warehouse:
     """Build and store the five dimensions, then the fact from the stored dimensions.
 
     Every table is replaced as a whole (never appended), so a rerun, or a run
     restarted after a stop, leaves the same tables as one clean run.  The
-    fact's ids refer to the dimension rows stored by this run.
+    fact's ids refer to the dimension rows stored by this run.  ``fact_layout``
+    partitions or buckets the stored fact (for example
+    ``PARTITIONED_BY_SHIP_DATE`` on large deliveries); by default it is plain.
     """
     store = TableStore(spark, namespace, location)
     store.ensure_namespace()
@@ -320,6 +329,7 @@ def build_warehouse(spark: SparkSession, sources: SourceTables, namespace: str,
             store.table("dim_date"),
             skew=skew,
         ),
+        layout=fact_layout,
     )
     return Warehouse(store, calendar_bounds, {t: s for t, s in _SOURCE_OF.items() if s}, skew)
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -26,6 +27,19 @@ def _ddl(schema: StructType) -> str:
     return ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
 
 
+@dataclass(frozen=True)
+class Layout:
+    """Physical layout of a stored table: partition columns and buckets."""
+
+    partition_by: tuple[str, ...] = ()
+    bucket_by: tuple[str, ...] = ()
+    buckets: int = 0
+
+    @property
+    def plain(self) -> bool:
+        return not self.partition_by and not (self.bucket_by and self.buckets)
+
+
 class TableStore:
     """A namespace of Parquet tables rooted at ``location``.
 
@@ -74,16 +88,24 @@ class TableStore:
             f"USING {self.file_format} LOCATION '{path}'"
         )
 
-    def replace(self, name: str, df: DataFrame, schema: StructType | None = None) -> DataFrame:
+    def replace(self, name: str, df: DataFrame, schema: StructType | None = None,
+                layout: Layout | None = None) -> DataFrame:
         """Store ``df`` as the whole content of table ``name``; never appends.
 
         The rows are written to a new version folder first; only a completed
-        write is swapped in.  Returns the stored table.
+        write is swapped in.  A plain table is repointed with ``SET
+        LOCATION``; a table with a physical ``layout`` (partitions or buckets)
+        is written as a new versioned table and ``name`` becomes a view of it.
+        Returns the stored table.
         """
         if schema is not None:
             df = conform(df, schema)
+        if layout is not None and not layout.plain:
+            return self._replace_laid_out(name, df, layout)
         path = self._new_version_path(name)
         df.write.format(self.file_format).mode("errorifexists").save(path)
+        if self._is_view(name):
+            self.spark.sql(f"DROP VIEW {self.qualified(name)}")
         if self.exists(name):
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{path}'")
             self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
@@ -91,6 +113,34 @@ class TableStore:
             self._register(name, df.schema, path)
         return self.table(name)
 
+    def _is_view(self, name: str) -> bool:
+        if not self.exists(name):
+            return False
+        table = self.spark.catalog.getTable(f"{self.namespace}.{name}")
+        return table.tableType == "VIEW"
+
+    def _replace_laid_out(self, name: str, df: DataFrame, layout: Layout) -> DataFrame:
+        path = self._new_version_path(name)
+        version = f"{name}__{path.rsplit('/', 1)[-1].replace('-', '_')}"
+        data = df
+        if layout.partition_by:
+            # One writer task per partition value keeps the file count near
+            # the number of partitions.
+            data = data.repartition(*layout.partition_by)
+        writer = data.write.format(self.file_format).option("path", path)
+        if layout.partition_by:
+            writer = writer.partitionBy(*layout.partition_by)
+        if layout.bucket_by:
+            writer = writer.bucketBy(layout.buckets, *layout.bucket_by).sortBy(*layout.bucket_by)
+        writer.saveAsTable(f"{self.namespace}.{version}")
+        if self.exists(name) and not self._is_view(name):
+            # An external table: dropping the entry keeps its files.
+            self.spark.sql(f"DROP TABLE {self.qualified(name)}")
+        columns = ", ".join(_quote(c) for c in df.columns)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS "
+                       f"SELECT {columns} FROM {self.qualified(version)}")
+        return self.table(name)
+
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows to an existing table, matching its columns by name."""
         target = self.table(name)

@@ -100,10 +100,10 @@ def test_rebuild_and_restart_give_the_same_tables(spark, sources, warehouse, tmp
 
     original = TableStore.replace
 
-    def stop_at_fact(self, name, df, schema=None):
+    def stop_at_fact(self, name, df, schema=None, **kwargs):
         if name == "fact_order_line":
             raise RuntimeError("stopped")
-        return original(self, name, df, schema)
+        return original(self, name, df, schema, **kwargs)
 
     monkeypatch.setattr(TableStore, "replace", stop_at_fact)
     with pytest.raises(RuntimeError):
@@ -111,3 +111,22 @@ def test_rebuild_and_restart_give_the_same_tables(spark, sources, warehouse, tmp
     monkeypatch.setattr(TableStore, "replace", original)
     restarted = build_warehouse(spark, sources, "wh_restart", f"{tmp_root}/wh_restart")
     assert snapshot(restarted) == first
+
+
+def test_partitioned_fact_is_pruned_by_the_ship_year_filter(spark, tmp_root):
+    from starmetrics.plans import order_metrics
+    from starmetrics.plans.warehouse import PARTITIONED_BY_SHIP_DATE
+    from tests.conftest import data_root
+
+    src = SourceTables(spark, f"{data_root()}/sf0.001")
+    plain = build_warehouse(spark, src, "wh_plain", f"{tmp_root}/wh_plain")
+    laid_out = build_warehouse(spark, src, "wh_parts", f"{tmp_root}/wh_parts",
+                               fact_layout=PARTITIONED_BY_SHIP_DATE)
+    assert snapshot(laid_out) == snapshot(plain)
+    query = order_metrics.regional_revenue(order_metrics.bind_order_metrics(laid_out.tables()))
+    assert "dynamicpruning" in query._jdf.queryExecution().executedPlan().toString().lower()
+    expected = order_metrics.regional_revenue(order_metrics.bind_order_metrics(plain.tables()))
+    assert query.collect() == expected.collect()
+    again = build_warehouse(spark, src, "wh_parts", f"{tmp_root}/wh_parts",
+                            fact_layout=PARTITIONED_BY_SHIP_DATE)
+    assert snapshot(again) == snapshot(plain)
