@@ -287,17 +287,34 @@ _SOURCE_OF = {
 PARTITIONED_BY_SHIP_DATE = Layout(partition_by=("ship_date_id",))
 
 
+def order_bucketing(buckets: int) -> dict[str, Layout]:
+    """Co-bucket the fact and the order header on ``order_header_id``.
+
+    With the same bucket count on both sides, joins between them (every
+    order-header dimension of the metric view) read matching buckets and
+    need no shuffle of either table.
+    """
+    layout = Layout(bucket_by=("order_header_id",), buckets=buckets)
+    return {"dim_order_header": layout, "fact_order_line": layout}
+
+
 def build_warehouse(spark: SparkSession, sources: SourceTables, namespace: str, location: str,
                     calendar_bounds: tuple[str, str] = DEFAULT_CALENDAR,
-                    fact_layout: Layout | None = None) -> Warehouse:
+                    fact_layout: Layout | None = None,
+                    layouts: dict[str, Layout] | None = None) -> Warehouse:
     """Build and store the five dimensions, then the fact from the stored dimensions.
 
     Every table is replaced as a whole (never appended), so a rerun, or a run
     restarted after a stop, leaves the same tables as one clean run.  The
     fact's ids refer to the dimension rows stored by this run.  ``fact_layout``
     partitions or buckets the stored fact (for example
-    ``PARTITIONED_BY_SHIP_DATE`` on large deliveries); by default it is plain.
+    ``PARTITIONED_BY_SHIP_DATE`` on large deliveries) and ``layouts`` sets the
+    layout of any table by name (for example ``order_bucketing(n)``); by
+    default every table is plain.
     """
+    layouts = dict(layouts or {})
+    if fact_layout is not None:
+        layouts["fact_order_line"] = fact_layout
     store = TableStore(spark, namespace, location)
     store.ensure_namespace()
     start, end = calendar_bounds
@@ -312,7 +329,8 @@ def build_warehouse(spark: SparkSession, sources: SourceTables, namespace: str,
     # The dimensions are independent: submit their jobs side by side so that
     # small dimensions do not leave the cluster idle.
     with ThreadPoolExecutor(max_workers=len(dimensions)) as pool:
-        futures = [pool.submit(lambda n=name, b=build: store.replace(n, b()))
+        futures = [pool.submit(lambda n=name, b=build: store.replace(n, b(),
+                                                                     layout=layouts.get(n)))
                    for name, build in dimensions.items()]
         for future in futures:
             future.result()
@@ -329,7 +347,7 @@ def build_warehouse(spark: SparkSession, sources: SourceTables, namespace: str,
             store.table("dim_date"),
             skew=skew,
         ),
-        layout=fact_layout,
+        layout=layouts.get("fact_order_line"),
     )
     return Warehouse(store, calendar_bounds, {t: s for t, s in _SOURCE_OF.items() if s}, skew)
 

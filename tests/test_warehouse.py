@@ -119,14 +119,39 @@ def test_partitioned_fact_is_pruned_by_the_ship_year_filter(spark, tmp_root):
     from tests.conftest import data_root
 
     src = SourceTables(spark, f"{data_root()}/sf0.001")
-    plain = build_warehouse(spark, src, "wh_plain", f"{tmp_root}/wh_plain")
-    laid_out = build_warehouse(spark, src, "wh_parts", f"{tmp_root}/wh_parts",
+    one_year = ("1997-01-01", "1997-12-31")
+    plain = build_warehouse(spark, src, "wh_plain", f"{tmp_root}/wh_plain", one_year)
+    laid_out = build_warehouse(spark, src, "wh_parts", f"{tmp_root}/wh_parts", one_year,
                                fact_layout=PARTITIONED_BY_SHIP_DATE)
     assert snapshot(laid_out) == snapshot(plain)
     query = order_metrics.regional_revenue(order_metrics.bind_order_metrics(laid_out.tables()))
     assert "dynamicpruning" in query._jdf.queryExecution().executedPlan().toString().lower()
     expected = order_metrics.regional_revenue(order_metrics.bind_order_metrics(plain.tables()))
     assert query.collect() == expected.collect()
-    again = build_warehouse(spark, src, "wh_parts", f"{tmp_root}/wh_parts",
+    again = build_warehouse(spark, src, "wh_parts", f"{tmp_root}/wh_parts", one_year,
                             fact_layout=PARTITIONED_BY_SHIP_DATE)
     assert snapshot(again) == snapshot(plain)
+
+
+def test_co_bucketed_order_join_needs_no_shuffle(spark, tmp_root):
+    from starmetrics.plans import order_metrics
+    from starmetrics.plans.warehouse import order_bucketing
+    from tests.conftest import data_root
+
+    src = SourceTables(spark, f"{data_root()}/sf0.001")
+    plain = build_warehouse(spark, src, "wh_plain2", f"{tmp_root}/wh_plain2")
+    bucketed = build_warehouse(spark, src, "wh_buckets", f"{tmp_root}/wh_buckets",
+                               layouts=order_bucketing(8))
+    assert snapshot(bucketed) == snapshot(plain)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        view = order_metrics.bind_order_metrics(bucketed.tables())
+        query = order_metrics.slice_by(view, "Order Status")
+        plan = query._jdf.queryExecution().executedPlan().toString()
+        expected = order_metrics.slice_by(order_metrics.bind_order_metrics(plain.tables()),
+                                          "Order Status")
+        assert sorted(query.collect()) == sorted(expected.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    join_side = plan.split("SortMergeJoin", 1)[1]
+    assert "Exchange" not in join_side
