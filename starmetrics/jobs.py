@@ -35,6 +35,7 @@ from starmetrics.plans.warehouse import (
     load_report,
 )
 from starmetrics.session import shared_dir
+from starmetrics.sources.catalog import TableStore
 from starmetrics.sources.schemas import BUSINESS_KEYS, FOREIGN_KEYS, PRIMARY_KEYS
 from starmetrics.sources.tables import SourceTables
 from starmetrics.streaming import fact_stream
@@ -93,8 +94,20 @@ def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def calendar_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The day calendar for the default bounds."""
-    return build_dim_date(spark, *DEFAULT_CALENDAR)
+    """The day calendar for the default bounds.
+
+    Its side report, the non-null order, ship, commit and receipt dates the
+    calendar does not cover, is stored as table ``calendar_coverage`` of the
+    calendar's own store.
+    """
+    calendar = build_dim_date(spark, *DEFAULT_CALENDAR)
+    src = sources(spark, source_dir)
+    store = TableStore(spark, f"starmetrics_calendar_{_tag(source_dir, DEFAULT_CALENDAR)}",
+                       f"{workspace(spark, source_dir)}/calendar")
+    store.ensure_namespace()
+    store.replace("calendar_coverage",
+                  load_checks.calendar_coverage(calendar, src["orders"], src["lineitem"]))
+    return calendar
 
 
 def calendar_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
