@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmetrics.plans import load_checks
-from starmetrics.plans.warehouse import Warehouse, build_fact_order_line, fact_rows
+from starmetrics.operators.skew import hot_keys
+from starmetrics.plans.warehouse import LoadSkew, Warehouse, build_fact_order_line, fact_rows
 from starmetrics.sources.schemas import SOURCE_SCHEMAS, WAREHOUSE_SCHEMAS
 from starmetrics.sources.tables import conform
 
@@ -58,19 +59,30 @@ def _batch_path(root: str, batch_id: int) -> str:
 
 
 def fact_batch_writer(warehouse: Warehouse, fact_path: str, quarantine_path: str):
-    """The ``foreachBatch`` function of the fact stream load."""
+    """The ``foreachBatch`` function of the fact stream load.
+
+    Hot ordering customers are taken from the warehouse build (or sampled
+    once from the order header); hot parts and suppliers are sampled from
+    each micro-batch, which is persisted while it is processed.
+    """
     dims = _dims(warehouse)
+    customers = (warehouse.skew.customers if warehouse.skew is not None
+                 else tuple(hot_keys(dims["dim_order_header"], "customer_key")))
 
     def load(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
+            skew = LoadSkew(parts=tuple(hot_keys(batch, "l_partkey")),
+                            suppliers=tuple(hot_keys(batch, "l_suppkey")),
+                            customers=customers)
             fact = build_fact_order_line(batch, dims["dim_order_header"], dims["dim_part"],
                                          dims["dim_supplier"], dims["dim_customer"],
-                                         dims["dim_date"])
+                                         dims["dim_date"], skew=skew)
             fact.write.mode("overwrite").parquet(_batch_path(fact_path, batch_id))
             outcomes = load_checks.line_outcomes(batch, dims["dim_order_header"],
                                                  dims["dim_part"], dims["dim_supplier"],
-                                                 dims["dim_customer"], dims["dim_date"])
+                                                 dims["dim_customer"], dims["dim_date"],
+                                                 skew=skew)
             load_checks.quarantine(outcomes).write.mode("overwrite").parquet(
                 _batch_path(quarantine_path, batch_id))
         finally:
@@ -132,7 +144,8 @@ def daily_pairs(stream: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Streaming (ship date, order) totals of the fact rows of arriving records."""
     dims = _dims(warehouse)
     facts = fact_rows(stream, dims["dim_order_header"], dims["dim_part"], dims["dim_supplier"],
-                      dims["dim_customer"], dims["dim_date"], carry=("l_shipdate",))
+                      dims["dim_customer"], dims["dim_date"], carry=("l_shipdate",),
+                      skew=warehouse.skew)
     return facts.groupBy(F.col("l_shipdate").alias("ship_date"), "order_header_id").agg(
         F.count(F.lit(1)).alias("line_items"), F.sum("net_amount").alias("net_amount"))
 
