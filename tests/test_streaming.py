@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -71,7 +72,8 @@ def test_fact_stream_load_survives_stop_and_replay(spark):
     assert multiset(dropped) == multiset(jobs.lineitem_quarantine(spark, source_dir))
 
 
-def test_streaming_daily_revenue_matches_the_batch_slice(spark):
+@pytest.mark.parametrize("lateness", [None, "3650 days"])
+def test_streaming_daily_revenue_matches_the_batch_slice(spark, lateness):
     source_dir = f"{data_root()}/sf0.001"
     wh = jobs.warehouse_for(spark, source_dir)
     chunks = landing_files(spark, source_dir)
@@ -83,7 +85,7 @@ def test_streaming_daily_revenue_matches_the_batch_slice(spark):
             if name.endswith(".parquet"):
                 os.link(os.path.join(chunk, name), os.path.join(landing, f"{i}-{name}"))
     daily = fact_stream.run_daily_revenue(spark, wh, landing, f"{root}/updates", f"{root}/ckpt",
-                                          max_files_per_trigger=1)
+                                          max_files_per_trigger=1, allowed_lateness=lateness)
     batch = slice_by(order_metrics.bind_order_metrics(wh.tables()), "Ship Date").select(
         "ship_date", "total_line_items", "total_net_amount", "total_orders")
     assert multiset(daily) == multiset(batch)
