@@ -35,13 +35,27 @@ from starmetrics.sources.tables import conform
 BATCH_COLUMN = "batch_id"
 
 
+def _is_single_file(spark: SparkSession, path: str) -> bool:
+    """True if ``path`` names one existing file (not a folder or a glob)."""
+    if any(ch in path for ch in "*?[{"):
+        return False
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile()
+
+
 def lineitem_stream(spark: SparkSession, path: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Typed stream of order-line records from a landing folder or one file."""
+    """Typed stream of order-line records from a landing folder, a glob or one file.
+
+    The file source reads folders; a single file is read through its folder
+    with a file-name filter.
+    """
     reader = spark.readStream.schema(SOURCE_SCHEMAS["lineitem"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.rstrip("/").endswith(".parquet"):
+    if _is_single_file(spark, path):
         folder, name = posixpath.split(path.rstrip("/"))
         stream = reader.option("pathGlobFilter", name).parquet(folder)
     else:

@@ -89,3 +89,17 @@ def test_streaming_daily_revenue_matches_the_batch_slice(spark, lateness):
     batch = slice_by(order_metrics.bind_order_metrics(wh.tables()), "Ship Date").select(
         "ship_date", "total_line_items", "total_net_amount", "total_orders")
     assert multiset(daily) == multiset(batch)
+
+
+def test_stream_reads_a_single_file_or_a_folder(spark):
+    source_dir = f"{data_root()}/sf0.001"
+    folder = tempfile.mkdtemp(prefix="run-") + "/src_lineitem.parquet"
+    spark.read.parquet(f"{source_dir}/src_lineitem.parquet").repartition(3).write.parquet(folder)
+    expected = spark.read.parquet(f"{source_dir}/src_lineitem.parquet").count()
+    for path in (f"{source_dir}/src_lineitem.parquet", folder):
+        root = tempfile.mkdtemp(prefix="run-")
+        query = (fact_stream.lineitem_stream(spark, path).writeStream.format("memory")
+                 .queryName(f"lines_{os.path.basename(root).replace('-', '_')}")
+                 .option("checkpointLocation", f"{root}/ckpt").trigger(availableNow=True).start())
+        query.awaitTermination()
+        assert spark.table(f"lines_{os.path.basename(root).replace('-', '_')}").count() == expected
