@@ -165,6 +165,16 @@ def lineitem_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
                             load_checks.quarantine(_outcomes(spark, source_dir)))
 
 
+def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late order-line records and the longest arrival delay per ship year."""
+    return load_checks.late_arrival_profile(sources(spark, source_dir)["lineitem"])
+
+
+def duplicate_record_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order-line keys that are single, redelivered or corrected, with record counts."""
+    return load_checks.duplicate_record_audit(sources(spark, source_dir)["lineitem"])
+
+
 # -- audits and star reports ---------------------------------------------------
 def warehouse_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return star_reports.row_counts(warehouse_for(spark, source_dir))

@@ -123,3 +123,52 @@ def calendar_coverage(dim_date: DataFrame, orders: DataFrame, lineitem: DataFram
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def late_arrival_profile(lineitem: DataFrame, on_time_days: int = 3) -> DataFrame:
+    """Arrival delay of order-line records by ship year.
+
+    ``ship_year, line_records, late_records, max_delay_days``: late records
+    arrive more than ``on_time_days`` after shipping; the largest delay is
+    the lateness a streaming load must allow to drop nothing.  Records
+    without a ship date form the null year.
+    """
+    delay = F.datediff(F.to_date("l_ingest_ts"), F.col("l_shipdate"))
+    return (
+        lineitem.select(F.year("l_shipdate").alias("ship_year"), delay.alias("_delay"))
+        .groupBy("ship_year")
+        .agg(
+            F.count(F.lit(1)).alias("line_records"),
+            F.count(F.when(F.col("_delay") > on_time_days, F.lit(1))).alias("late_records"),
+            F.max("_delay").alias("max_delay_days"),
+        )
+    )
+
+
+KEY_CLASSES = ("single", "repeated", "corrected")
+
+
+def duplicate_record_audit(lineitem: DataFrame) -> DataFrame:
+    """Order-line keys by how many records and versions they have.
+
+    A key (order, line number) is ``single`` with one record, ``repeated``
+    when all its records are identical (redeliveries), and ``corrected`` when
+    they differ.  ``key_class, line_keys, records, surplus_records``.  Exact
+    versions are counted by grouping on every column, then per key.
+    """
+    columns = lineitem.columns
+    versions = lineitem.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    per_key = versions.groupBy("l_orderkey", "l_linenumber").agg(
+        F.count(F.lit(1)).alias("_versions"), F.sum("_copies").alias("_records"))
+    key_class = (F.when(F.col("_records") == 1, "single")
+                 .when(F.col("_versions") == 1, "repeated").otherwise("corrected"))
+    counted = per_key.groupBy(key_class.alias("key_class")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("line_keys"),
+        F.sum("_records").cast("bigint").alias("records"),
+        F.sum(F.col("_records") - 1).cast("bigint").alias("surplus_records"),
+    )
+    every = lineitem.sparkSession.createDataFrame([(c,) for c in KEY_CLASSES], "key_class string")
+    return F.broadcast(every).join(counted, "key_class", "left").select(
+        "key_class",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+          for c in ("line_keys", "records", "surplus_records")])
