@@ -54,20 +54,35 @@ def workspace(spark: SparkSession, source_dir: str, calendar=DEFAULT_CALENDAR) -
     return f"{shared_dir(spark)}/starmetrics/{app}/{_tag(source_dir, calendar)}"
 
 
-def sources(spark: SparkSession, source_dir: str) -> SourceTables:
-    return SourceTables(spark, source_dir)
+_SOURCES: dict[tuple, SourceTables] = {}
+_SOURCES_LOCK = threading.Lock()
+
+
+def sources(spark: SparkSession, source_dir: str, refresh: bool = False) -> SourceTables:
+    """The raw sources of ``source_dir``, shared by the jobs of one application.
+
+    Their files are listed once; ``refresh`` lists them again (a new delivery).
+    """
+    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
+    with _SOURCES_LOCK:
+        if refresh or key not in _SOURCES:
+            _SOURCES[key] = SourceTables(spark, source_dir)
+        return _SOURCES[key]
 
 
 def warehouse_for(spark: SparkSession, source_dir: str, calendar=DEFAULT_CALENDAR,
                   rebuild: bool = False) -> Warehouse:
-    """The application's star schema for ``source_dir``, built on first use."""
+    """The application's star schema for ``source_dir``, built on first use.
+
+    ``rebuild`` lists the sources again and replaces every table.
+    """
     key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), tuple(calendar))
     with _LOCK:
         built = _WAREHOUSES.get(key)
         if built is not None and not rebuild and all(built.store.exists(t) for t in TABLES):
             return built
         namespace = f"starmetrics_{_tag(source_dir, calendar)}"
-        built = build_warehouse(spark, sources(spark, source_dir), namespace,
+        built = build_warehouse(spark, sources(spark, source_dir, refresh=rebuild), namespace,
                                 f"{workspace(spark, source_dir, calendar)}/warehouse",
                                 tuple(calendar))
         _WAREHOUSES[key] = built

@@ -52,14 +52,18 @@ class SourceTables:
         self.location = location.rstrip("/")
         self.prefix = prefix
         self.suffix = suffix
+        self._frames: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return f"{self.location}/{self.prefix}{name}{self.suffix}"
 
     def read(self, name: str) -> DataFrame:
+        """The typed source, read once per instance (the plan is reused, not the rows)."""
         if name not in SOURCE_SCHEMAS:
             raise KeyError(f"unknown source {name!r}; known: {sorted(SOURCE_SCHEMAS)}")
-        return load_source(self.spark, self.path(name), name)
+        if name not in self._frames:
+            self._frames[name] = load_source(self.spark, self.path(name), name)
+        return self._frames[name]
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.read(name)
