@@ -187,6 +187,51 @@ class MetricView:
                             **{k: v for k, v in _metadata(f).items() if k != "field"}})
         return out
 
+    def to_dict(self) -> dict[str, Any]:
+        """The definition as plain data, in the shape ``from_dict`` reads."""
+
+        def fmt(f: Format | None):
+            if f is None:
+                return None
+            places: dict[str, Any] = {"type": f.decimal_places}
+            if f.decimal_places != "all":
+                places["places"] = f.places
+            out: dict[str, Any] = {"type": f.type, "decimal_places": places,
+                                   "hide_group_separator": f.hide_group_separator}
+            if f.currency_code:
+                out["currency_code"] = f.currency_code
+            if f.scaled:
+                out["scaled"] = True
+            return out
+
+        def field_dict(f, extra):
+            d: dict[str, Any] = {"name": f.name, "expr": f.expr}
+            if f.display_name:
+                d["display_name"] = f.display_name
+            d.update(extra)
+            if f.synonyms:
+                d["synonyms"] = list(f.synonyms)
+            if f.comment:
+                d["comment"] = f.comment
+            return d
+
+        spec: dict[str, Any] = {"version": self.version, "name": self.name, "source": self.source}
+        if self.comment:
+            spec["comment"] = self.comment
+        spec["joins"] = [{"name": j.name, "source": j.source, "on": j.on} for j in self.joins]
+        spec["dimensions"] = [field_dict(d, {}) for d in self.dimensions]
+        spec["measures"] = [field_dict(m, {"format": fmt(m.format)} if m.format else {})
+                            for m in self.measures]
+        return spec
+
+    def to_yaml(self) -> str:
+        """The definition as YAML text (``version`` and ``on`` quoted so they survive)."""
+        import yaml
+
+        spec = self.to_dict()
+        spec["version"] = str(spec["version"])
+        return yaml.safe_dump(spec, sort_keys=False, allow_unicode=True)
+
     def with_dimensions(self, *dims: Dimension) -> MetricView:
         return replace(self, dimensions=self.dimensions + tuple(dims))
 

@@ -119,3 +119,17 @@ def test_output_columns_carry_field_metadata(view):
     assert net.metadata["format"]["type"] == "currency"
     listed = order_metrics.order_metric_view(extended=False).fields()
     assert [f["kind"] for f in listed].count("measure") == 13
+
+
+def test_yaml_round_trip_is_exact():
+    view = order_metrics.order_metric_view()
+    again = MetricView.from_yaml(view.to_yaml())
+    assert again == view
+
+
+def test_facts_without_a_part_row_fall_under_a_null_brand(spark, view):
+    tables = dict(view.tables)
+    tables["dim_part"] = tables["dim_part"].filter("false")
+    orphaned = order_metrics.bind_order_metrics(tables)
+    rows = orphaned.query(["Brand"], ["Total Line Items"]).collect()
+    assert [tuple(r) for r in rows] == [(None, 4)]
