@@ -40,17 +40,19 @@ def with_surrogate_key(
     """Prepend ``id_col``: ``start`` plus the 0-based rank of each row.
 
     ``order_by`` defaults to all columns in order; it must identify rows
-    uniquely (use ``distinct=True`` to collapse exact repeats in the same
-    shuffle), otherwise tied rows get arbitrary but distinct ids.
+    uniquely (use ``distinct=True`` to collapse exact repeats first),
+    otherwise tied rows get arbitrary but distinct ids.
     """
     columns = list(df.columns)
     order = list(order_by) if order_by else columns
     if num_partitions is None:
         num_partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(num_partitions, *[F.col(c).asc_nulls_first() for c in order])
     if distinct:
-        # Range partitioning on all columns already clusters equal rows.
-        ranged = ranged.dropDuplicates()
+        # Collapse copies before the range shuffle: the partial aggregation
+        # runs map-side, so even a group of copies holding a large share of
+        # the rows reaches the range shuffle as one row per input partition.
+        df = df.distinct()
+    ranged = df.repartitionByRange(num_partitions, *[F.col(c).asc_nulls_first() for c in order])
     numbered = (
         ranged.sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in order])
         .withColumn("_sk_mono", F.monotonically_increasing_id())

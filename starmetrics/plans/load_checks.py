@@ -51,20 +51,19 @@ def line_outcomes(lineitem: DataFrame, dim_order_header: DataFrame, dim_part: Da
                   dim_date: DataFrame, skew: LoadSkew | None = None) -> DataFrame:
     """Each record's identifying columns and ``outcome``: a reason or ``loaded``.
 
-    Hot part and supplier keys are salted in their membership joins; they are
-    sampled from ``lineitem`` unless ``skew`` is given.
+    Hot order, part and supplier keys are salted in their membership joins;
+    they are sampled from ``lineitem`` unless ``skew`` is given.
     """
     if skew is None:
         skew = LoadSkew(parts=tuple(hot_keys(lineitem, "l_partkey")),
-                        suppliers=tuple(hot_keys(lineitem, "l_suppkey")))
+                        suppliers=tuple(hot_keys(lineitem, "l_suppkey")),
+                        orders=tuple(hot_keys(lineitem, "l_orderkey")))
     parts = dim_part.select(F.col("part_key").alias("_pk")).distinct()
     suppliers = dim_supplier.select(F.col("supplier_key").alias("_sk")).distinct()
     days = bounded_broadcast(dim_date.select("date_key").distinct())
     lines = lineitem.select(*RECORD_COLUMNS, "l_shipdate", "l_commitdate", "l_receiptdate")
-    checked = (
-        lines.join(_order_flags(dim_order_header, dim_customer),
-                   F.col("l_orderkey") == F.col("_order_key"), "left")
-    )
+    checked = salted_join(lines, _order_flags(dim_order_header, dim_customer), "l_orderkey",
+                          "_order_key", skew.orders, "left", salt_from=RECORD_COLUMNS)
     checked = salted_join(checked, parts, "l_partkey", "_pk", skew.parts, "left",
                           salt_from=RECORD_COLUMNS)
     checked = salted_join(checked, suppliers, "l_suppkey", "_sk", skew.suppliers, "left",

@@ -188,7 +188,8 @@ def fact_rows(lineitem: DataFrame, dim_order_header: DataFrame, dim_part: DataFr
     )
     line_id = ["l_orderkey", "l_linenumber", "l_extendedprice", "l_shipdate"]
     ordered = lookup_key(dated, order_customers(dim_order_header, dim_customer, skew.customers),
-                         "l_orderkey", "order_key", ["order_header_id", "customer_id"])
+                         "l_orderkey", "order_key", ["order_header_id", "customer_id"],
+                         hot=skew.orders, salt_from=line_id)
     with_part = lookup_key(ordered, dim_part, "l_partkey", "part_key", ["part_id"],
                            hot=skew.parts, salt_from=line_id)
     matched = lookup_key(with_part, dim_supplier, "l_suppkey", "supplier_key", ["supplier_id"],
@@ -222,14 +223,19 @@ class LoadSkew:
     parts: tuple = ()
     suppliers: tuple = ()
     customers: tuple = ()
+    orders: tuple = ()
 
 
 def detect_load_skew(lineitem: DataFrame, dim_order_header: DataFrame) -> LoadSkew:
-    """Sample the lookup keys for hot parts, suppliers and ordering customers."""
+    """Sample the lookup keys for hot parts, suppliers, orders and ordering customers.
+
+    A hot order comes from mass redelivery of its records.
+    """
     return LoadSkew(
         parts=tuple(hot_keys(lineitem, "l_partkey")),
         suppliers=tuple(hot_keys(lineitem, "l_suppkey")),
         customers=tuple(hot_keys(dim_order_header, "customer_key")),
+        orders=tuple(hot_keys(lineitem, "l_orderkey")),
     )
 
 

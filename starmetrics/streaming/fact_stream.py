@@ -76,8 +76,8 @@ def fact_batch_writer(warehouse: Warehouse, fact_path: str, quarantine_path: str
     """The ``foreachBatch`` function of the fact stream load.
 
     Hot ordering customers are taken from the warehouse build (or sampled
-    once from the order header); hot parts and suppliers are sampled from
-    each micro-batch, which is persisted while it is processed.
+    once from the order header); hot parts, suppliers and orders are sampled
+    from each micro-batch, which is persisted while it is processed.
     """
     dims = _dims(warehouse)
     customers = (warehouse.skew.customers if warehouse.skew is not None
@@ -88,6 +88,7 @@ def fact_batch_writer(warehouse: Warehouse, fact_path: str, quarantine_path: str
         try:
             skew = LoadSkew(parts=tuple(hot_keys(batch, "l_partkey")),
                             suppliers=tuple(hot_keys(batch, "l_suppkey")),
+                            orders=tuple(hot_keys(batch, "l_orderkey")),
                             customers=customers)
             fact = build_fact_order_line(batch, dims["dim_order_header"], dims["dim_part"],
                                          dims["dim_supplier"], dims["dim_customer"],

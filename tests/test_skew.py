@@ -38,9 +38,22 @@ def test_salted_fact_load_and_checks_equal_the_plain_ones(spark):
     li = jobs.sources(spark, source_dir)["lineitem"]
     dims = [wh.table(n) for n in ("dim_order_header", "dim_part", "dim_supplier",
                                   "dim_customer", "dim_date")]
-    hot = LoadSkew(parts=(1, 2), suppliers=(1,), customers=(1,))
+    hot = LoadSkew(parts=(1, 2), suppliers=(1,), customers=(1,), orders=(1, 2, 3))
     plain = build_fact_order_line(li, *dims, skew=LoadSkew())
     salted = build_fact_order_line(li, *dims, skew=hot)
     assert rows(salted) == rows(plain)
     assert rows(load_checks.line_outcomes(li, *dims, skew=hot)) == rows(
         load_checks.line_outcomes(li, *dims, skew=LoadSkew()))
+
+
+def test_a_group_of_copies_dedups_before_the_range_shuffle(spark):
+    from starmetrics.operators.surrogate_keys import with_surrogate_key
+
+    # Made-up rows: one row copied a third of the time among distinct ones.
+    df = spark.range(3000).select(F.when(F.col("id") % 3 == 0, F.lit(-1)).otherwise(F.col("id"))
+                                  .alias("k"))
+    keyed = with_surrogate_key(df, "id", distinct=True, num_partitions=4, checkpoint=False)
+    plan = keyed._jdf.queryExecution().executedPlan().toString()
+    before_range = plan.split("rangepartitioning", 1)[1]
+    assert "HashAggregate" in before_range  # the copies collapse before the range exchange
+    assert keyed.count() == 2001
