@@ -45,14 +45,16 @@ def with_surrogate_key(
     """
     columns = list(df.columns)
     order = list(order_by) if order_by else columns
-    if num_partitions is None:
-        num_partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if distinct:
         # Collapse copies before the range shuffle: the partial aggregation
         # runs map-side, so even a group of copies holding a large share of
         # the rows reaches the range shuffle as one row per input partition.
         df = df.distinct()
-    ranged = df.repartitionByRange(num_partitions, *[F.col(c).asc_nulls_first() for c in order])
+    keys = [F.col(c).asc_nulls_first() for c in order]
+    # Without a fixed count, adaptive execution may merge adjacent ranges; a
+    # merged partition is still one contiguous range, so the numbering holds.
+    ranged = (df.repartitionByRange(*keys) if num_partitions is None
+              else df.repartitionByRange(num_partitions, *keys))
     numbered = (
         ranged.sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in order])
         .withColumn("_sk_mono", F.monotonically_increasing_id())
