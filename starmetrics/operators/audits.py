@@ -70,11 +70,29 @@ def orphan_count(child: DataFrame, column: str, parent: DataFrame, parent_key: s
 
 def foreign_key_violations(child: DataFrame,
                            constraints: Mapping[str, tuple[str, DataFrame, str]]) -> DataFrame:
-    """``constraint_name, orphan_rows`` for each ``{name: (column, parent, parent_key)}``."""
-    frames = [
-        orphan_count(child, column, parent, parent_key).select(
-            F.lit(name).alias("constraint_name"), "orphan_rows"
-        )
-        for name, (column, parent, parent_key) in constraints.items()
-    ]
-    return reduce(DataFrame.unionAll, frames)
+    """``constraint_name, orphan_rows`` for each ``{name: (column, parent, parent_key)}``.
+
+    One pass over the child: each row becomes one ``(constraint, key)`` pair
+    per constraint, the pairs are counted (map-side first, so hot keys
+    collapse), and one anti-join against the tagged parent keys finds the
+    orphans.  Keys are compared as ``bigint``.
+    """
+    spark = child.sparkSession
+    pairs = child.select(F.explode(F.array(*[
+        F.struct(F.lit(name).alias("constraint_name"), F.col(column).cast("bigint").alias("_fk"))
+        for name, (column, _, _) in constraints.items()
+    ])).alias("_p")).select("_p.*").filter(F.col("_fk").isNotNull())
+    counted = pairs.groupBy("constraint_name", "_fk").agg(F.count(F.lit(1)).alias("_n"))
+    parents = reduce(DataFrame.unionAll, [
+        parent.select(F.lit(name).alias("constraint_name"),
+                      F.col(parent_key).cast("bigint").alias("_fk"))
+        for name, (_, parent, parent_key) in constraints.items()
+    ]).distinct()
+    orphans = counted.join(parents, ["constraint_name", "_fk"], "left_anti").groupBy(
+        "constraint_name").agg(F.sum("_n").alias("_orphans"))
+    names = spark.createDataFrame([(n, i) for i, n in enumerate(constraints)],
+                                  "constraint_name string, _pos int")
+    return (F.broadcast(names).join(orphans, "constraint_name", "left")
+            .select("constraint_name",
+                    F.coalesce("_orphans", F.lit(0)).cast("bigint").alias("orphan_rows"), "_pos")
+            .orderBy("_pos").drop("_pos"))
