@@ -155,3 +155,16 @@ def test_co_bucketed_order_join_needs_no_shuffle(spark, tmp_root):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     join_side = plan.split("SortMergeJoin", 1)[1]
     assert "Exchange" not in join_side
+
+
+def test_a_delivery_without_lines_builds_an_empty_fact(spark, tmp_root):
+    from starmetrics.plans import order_metrics
+
+    tables = small_sources()
+    tables["lineitem"] = []
+    src = SourceTables(spark, write_sources(spark, tables))
+    wh = build_warehouse(spark, src, "wh_empty", f"{tmp_root}/wh_empty")
+    assert wh.table("fact_order_line").count() == 0
+    totals = order_metrics.grand_totals(order_metrics.bind_order_metrics(wh.tables())).first()
+    assert (totals.total_orders, totals.total_line_items, totals.total_net_amount,
+            totals.average_order_value) == (0, 0, None, None)
