@@ -4,8 +4,9 @@
 arrival (file) order by the file stream source.  Two jobs use them:
 
 * **Fact stream load** - each micro-batch goes through the same seven lookups
-  as the batch fact load, against the stored dimensions, and is appended to
-  the fact; records that fail a lookup go to the quarantine.  Outputs are
+  as the batch fact load, against the stored dimensions restricted to the
+  batch's keys, and is appended to the fact; records that fail a lookup go
+  to the quarantine.  Outputs are
   written per batch id, and a replayed batch rewrites its own folder, so
   together with the checkpointed offsets a stop and restart neither loses nor
   repeats rows.  Late records load like any other; corrections are appended.
@@ -27,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmetrics.plans import load_checks
+from starmetrics.operators.lookups import bounded_broadcast
 from starmetrics.operators.skew import hot_keys
 from starmetrics.plans.warehouse import LoadSkew, Warehouse, build_fact_order_line, fact_rows
 from starmetrics.sources.schemas import SOURCE_SCHEMAS, WAREHOUSE_SCHEMAS
@@ -68,6 +70,31 @@ def _dims(warehouse: Warehouse) -> dict[str, DataFrame]:
             ("dim_order_header", "dim_part", "dim_supplier", "dim_customer", "dim_date")}
 
 
+def restrict_to_batch(batch: DataFrame, dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The dimension rows a micro-batch can match, found by semi-joins on its keys.
+
+    The batch's distinct keys are broadcast after a size check, so the large
+    dimensions are filtered where they are read instead of being shuffled
+    for every micro-batch; the lookups then join the batch with these few
+    rows.  Matches are the same as against the whole dimensions.
+    """
+    def keys(df: DataFrame, column: str, name: str) -> DataFrame:
+        return bounded_broadcast(df.select(F.col(column).alias(name)).distinct())
+
+    orders = dims["dim_order_header"].join(keys(batch, "l_orderkey", "order_key"), "order_key",
+                                           "left_semi")
+    return {
+        "dim_order_header": orders,
+        "dim_customer": dims["dim_customer"].join(
+            keys(orders, "customer_key", "customer_key"), "customer_key", "left_semi"),
+        "dim_part": dims["dim_part"].join(keys(batch, "l_partkey", "part_key"), "part_key",
+                                          "left_semi"),
+        "dim_supplier": dims["dim_supplier"].join(
+            keys(batch, "l_suppkey", "supplier_key"), "supplier_key", "left_semi"),
+        "dim_date": dims["dim_date"],
+    }
+
+
 def _batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
 
@@ -86,17 +113,18 @@ def fact_batch_writer(warehouse: Warehouse, fact_path: str, quarantine_path: str
     def load(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
+            dims_now = restrict_to_batch(batch, dims)
             skew = LoadSkew(parts=tuple(hot_keys(batch, "l_partkey")),
                             suppliers=tuple(hot_keys(batch, "l_suppkey")),
                             orders=tuple(hot_keys(batch, "l_orderkey")),
                             customers=customers)
-            fact = build_fact_order_line(batch, dims["dim_order_header"], dims["dim_part"],
-                                         dims["dim_supplier"], dims["dim_customer"],
-                                         dims["dim_date"], skew=skew)
+            fact = build_fact_order_line(batch, dims_now["dim_order_header"],
+                                         dims_now["dim_part"], dims_now["dim_supplier"],
+                                         dims_now["dim_customer"], dims_now["dim_date"], skew=skew)
             fact.write.mode("overwrite").parquet(_batch_path(fact_path, batch_id))
-            outcomes = load_checks.line_outcomes(batch, dims["dim_order_header"],
-                                                 dims["dim_part"], dims["dim_supplier"],
-                                                 dims["dim_customer"], dims["dim_date"],
+            outcomes = load_checks.line_outcomes(batch, dims_now["dim_order_header"],
+                                                 dims_now["dim_part"], dims_now["dim_supplier"],
+                                                 dims_now["dim_customer"], dims_now["dim_date"],
                                                  skew=skew)
             load_checks.quarantine(outcomes).write.mode("overwrite").parquet(
                 _batch_path(quarantine_path, batch_id))
