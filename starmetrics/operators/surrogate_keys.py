@@ -51,8 +51,13 @@ def with_surrogate_key(
         # the rows reaches the range shuffle as one row per input partition.
         df = df.distinct()
     keys = [F.col(c).asc_nulls_first() for c in order]
+    if num_partitions is None and not checkpoint:
+        # Unmaterialized rows are read twice (sizes and numbering); a fixed
+        # count keeps both reads on the same partitions.
+        num_partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Without a fixed count, adaptive execution may merge adjacent ranges; a
-    # merged partition is still one contiguous range, so the numbering holds.
+    # merged partition is still one contiguous range, and the checkpoint fixes
+    # the partitions both reads see, so the numbering holds.
     ranged = (df.repartitionByRange(*keys) if num_partitions is None
               else df.repartitionByRange(num_partitions, *keys))
     numbered = (
