@@ -13,9 +13,10 @@ Scale notes for the fact load:
   shuffle.
 * The customer of a line is found at order grain: order headers are joined to
   customers first (a shuffle of orders, not of lines), so the hot customer
-  skews an order-sized join instead of a line-sized one.
-* Part and supplier lookups are shuffle joins left to adaptive execution,
-  which splits the partition of the hot part.
+  weighs on an order-sized join instead of a line-sized one.
+* Hot keys (parts, suppliers, orders of the lines; customers of the orders)
+  are found by sampling and salted in their lookups, so no single task
+  receives a hot key's rows; other skew is left to adaptive execution.
 """
 
 from __future__ import annotations
