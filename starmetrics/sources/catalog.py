@@ -9,6 +9,7 @@ deleted: old versions stay for the owner of the location to expire.
 
 from __future__ import annotations
 
+import threading
 import time
 import uuid
 from dataclasses import dataclass
@@ -55,6 +56,7 @@ class TableStore:
         self.file_format = file_format
         self._run = f"{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
         self._seq = 0
+        self._lock = threading.Lock()
 
     # -- namespace and tables -------------------------------------------
     def ensure_namespace(self) -> None:
@@ -71,8 +73,10 @@ class TableStore:
         return self.spark.catalog.tableExists(f"{self.namespace}.{name}")
 
     def _new_version_path(self, name: str) -> str:
-        self._seq += 1
-        return f"{self.location}/{name}/v-{self._run}-{self._seq:03d}"
+        with self._lock:
+            self._seq += 1
+            seq = self._seq
+        return f"{self.location}/{name}/v-{self._run}-{seq:03d}"
 
     def create_table(self, name: str, schema: StructType) -> None:
         """Create an empty typed table; does nothing if the table exists."""
