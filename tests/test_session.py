@@ -10,3 +10,11 @@ def test_scale_conf_sizes_partitions_from_input_bytes():
 
 def test_shared_dir_reads_the_session_setting(spark):
     assert shared_dir(spark) == spark.conf.get("spark.checkpoint.dir").rstrip("/")
+
+
+def test_command_line_lists_every_job():
+    from starmetrics.__main__ import job_names
+
+    names = job_names()
+    assert {"warehouse_build", "regional_revenue", "by_clerk_name", "fact_stream_load"} <= set(names)
+    assert "warehouse_for" not in names and "sources" not in names
