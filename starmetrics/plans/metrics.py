@@ -38,6 +38,17 @@ from starmetrics.functions.formats import Format, format_measure
 
 _MEASURE_REF = re.compile(r"MEASURE\(\s*`([^`]+)`\s*\)", re.IGNORECASE)
 _BACKTICKED = re.compile(r"`([^`]+)`")
+_IDENT = re.compile(r"^\s*[A-Za-z_]\w*\s*$")
+# Join conditions and aggregate forms that eager aggregation can rewrite.
+_SIMPLE_ON = re.compile(r"^\s*(\w+)\.(\w+)\s*=\s*(\w+)\.(\w+)\s*$")
+_DECOMPOSABLE = {
+    "sum": re.compile(r"^\s*SUM\(\s*([A-Za-z_]\w*)\s*\)\s*$", re.IGNORECASE),
+    "count": re.compile(r"^\s*COUNT\(\s*(?:1|\*)\s*\)\s*$", re.IGNORECASE),
+    "count_distinct": re.compile(r"^\s*COUNT\(\s*DISTINCT\s+([A-Za-z_]\w*)\s*\)\s*$",
+                                 re.IGNORECASE),
+    "mean": re.compile(r"^\s*CAST\(\s*SUM\(\s*([A-Za-z_]\w*)\s*\)\s+AS\s+DOUBLE\s*\)\s*/\s*"
+                       r"NULLIF\(\s*COUNT\(\s*\1\s*\)\s*,\s*0\s*\)\s*$", re.IGNORECASE),
+}
 
 
 class MetricViewError(ValueError):
@@ -305,8 +316,8 @@ class BoundMetricView:
                 used.add(join.name)
         return used
 
-    def _joined(self, aliases: set[str]) -> DataFrame:
-        frame = self.tables[self.view.source].alias("source")
+    def _joined(self, aliases: set[str], source: DataFrame | None = None) -> DataFrame:
+        frame = (self.tables[self.view.source] if source is None else source).alias("source")
         for join in self.view.joins:
             if join.name not in aliases:
                 continue
@@ -347,6 +358,7 @@ class BoundMetricView:
         display_names: bool = False,
         formatted: bool = False,
         ratio_type: str = "double",
+        pre_aggregate: bool = False,
     ) -> DataFrame:
         """Evaluate ``measures`` grouped by ``dimensions``.
 
@@ -355,7 +367,10 @@ class BoundMetricView:
         backticked dimension names, or a mapping of dimension name to value.
         ``order_by`` items are output labels, optionally with ``asc``/``desc``.
         ``ratio_type="double"`` evaluates derived measures on doubles;
-        ``"exact"`` keeps Spark's decimal arithmetic.
+        ``"exact"`` keeps Spark's decimal arithmetic.  ``pre_aggregate``
+        aggregates the source to the grain of the join keys before joining
+        (see ``_pre_aggregated``) when the measures allow it; results are the
+        same.
         """
         dims = self._select(dimensions, "dimension", labels, display_names)
         meas = self._select(measures, "measure", labels, display_names)
@@ -363,7 +378,15 @@ class BoundMetricView:
         bases = self.view.base_measures([s.field for s in meas])
         texts = ([s.field.expr for s in dims] + [d.expr for d in filter_dims]
                  + [m.expr for m in bases])
-        frame = self._joined(self._aliases_in(texts))
+        aliases = self._aliases_in(texts)
+        internal = {m.name: f"__m{i}" for i, m in enumerate(self.view.measures)}
+        plan = (self._decompose(bases, aliases, dims, filter_dims) if pre_aggregate else None)
+        if plan is not None:
+            source, aggs = self._pre_aggregated(plan, bases, internal)
+        else:
+            source = self.tables[self.view.source]
+            aggs = [F.expr(m.expr).alias(internal[m.name]) for m in bases]
+        frame = self._joined(aliases, source)
 
         dim_cols = {f"__d{i}": F.expr(s.field.expr) for i, s in enumerate(dims)}
         filter_cols = {d.name: F.expr(d.expr) for d in filter_dims}
@@ -372,8 +395,6 @@ class BoundMetricView:
         for predicate in filters:
             frame = frame.filter(predicate)
 
-        internal = {m.name: f"__m{i}" for i, m in enumerate(self.view.measures)}
-        aggs = [F.expr(m.expr).alias(internal[m.name]) for m in bases]
         grouped = frame.groupBy(*dim_cols.keys())
         result = grouped.agg(*aggs) if aggs else grouped.agg(F.count(F.lit(1)).alias("__n"))
 
@@ -412,6 +433,79 @@ class BoundMetricView:
     def measure_formats(self) -> dict[str, Format | None]:
         return {m.name: m.format for m in self.view.measures}
 
+    # -- eager aggregation --------------------------------------------------
+    def _decompose(self, bases, aliases, dims, filter_dims):
+        """How to pre-aggregate the source, or None if a measure or join does not allow it.
+
+        Returns ``(keys, parts)``: the source columns to group by and, per
+        base measure, its kind and column.
+        """
+        source_cols = set(self.tables[self.view.source].columns)
+        keys: list[str] = []
+
+        def add(col):
+            if col not in keys:
+                keys.append(col)
+
+        for join in self.view.joins:
+            if join.name not in aliases:
+                continue
+            match = _SIMPLE_ON.match(join.on)
+            if not match:
+                return None
+            left, right = match.group(1, 2), match.group(3, 4)
+            fact_side = left if left[0] == "source" else right
+            dim_side = right if left[0] == "source" else left
+            if fact_side[0] != "source" or dim_side[0] != join.name:
+                return None
+            add(fact_side[1])
+        for d in [s.field for s in dims] + list(filter_dims):
+            if _IDENT.match(d.expr) and d.expr in source_cols:
+                add(d.expr)
+            elif not any(d.expr.strip().startswith(f"{a}.") for a in aliases):
+                return None
+        parts = {}
+        for m in bases:
+            for kind, pattern in _DECOMPOSABLE.items():
+                found = pattern.match(m.expr)
+                if found:
+                    column = found.group(1) if found.groups() else None
+                    if column is not None and column not in source_cols:
+                        return None
+                    parts[m.name] = (kind, column)
+                    if kind == "count_distinct":
+                        add(column)
+                    break
+            else:
+                return None
+        return keys, parts
+
+    def _pre_aggregated(self, plan, bases, internal):
+        """The source grouped by the plan's keys, and the final aggregates over it."""
+        keys, parts = plan
+        source = self.tables[self.view.source]
+        partial, final = [], []
+        for m in bases:
+            kind, column = parts[m.name]
+            name = internal[m.name]
+            direct_type = source.agg(F.expr(m.expr)).schema.fields[0].dataType
+            if kind == "sum":
+                partial.append(F.sum(column).alias(f"{name}_s"))
+                final.append(F.sum(f"{name}_s").cast(direct_type).alias(name))
+            elif kind == "count":
+                partial.append(F.count(F.lit(1)).alias(f"{name}_c"))
+                final.append(F.coalesce(F.sum(f"{name}_c"), F.lit(0)).cast(direct_type)
+                             .alias(name))
+            elif kind == "count_distinct":
+                final.append(F.count_distinct(column).alias(name))
+            else:  # mean of a column: exact sum over count
+                partial += [F.sum(column).alias(f"{name}_s"), F.count(column).alias(f"{name}_c")]
+                final.append((F.sum(f"{name}_s").cast("double")
+                              / F.nullif(F.sum(f"{name}_c"), F.lit(0))).alias(name))
+        grouped = source.groupBy(*keys)
+        pre = grouped.agg(*partial) if partial else grouped.agg(F.count(F.lit(1)).alias("__n"))
+        return pre, final
+
     # -- helpers ----------------------------------------------------------
     def _select(self, items, kind, labels, display_names=False) -> list[Selected]:
         out = []
