@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from starmetrics.operators.lookups import bounded_broadcast
 from starmetrics.plans.warehouse import TABLES, Warehouse
 
+# Type of a money total: the sum of ``decimal(18,2)`` amounts.  Totals summed
+# again from per-key subtotals are cast back to it.
+TOTAL_MONEY = "decimal(28,2)"
+
 
 def row_counts(warehouse: Warehouse, tables=TABLES) -> DataFrame:
     """``table_name, row_count`` of each stored table, sorted by name."""
@@ -78,7 +82,7 @@ def top_customers_by_net(warehouse: Warehouse, k: int = 100) -> DataFrame:
         .groupBy("customer_key")
         .agg(
             F.min("customer_name").alias("customer_name"),
-            F.sum("_net").alias("total_net_amount"),
+            F.sum("_net").cast(TOTAL_MONEY).alias("total_net_amount"),
             F.count_distinct("order_header_id").alias("total_orders"),
         )
     )
@@ -106,7 +110,7 @@ def top_parts_by_quantity(warehouse: Warehouse, k: int = 20) -> DataFrame:
             F.min("part_name").alias("part_name"),
             F.min("brand").alias("brand"),
             F.sum("_qty").cast("bigint").alias("total_quantity"),
-            F.sum("_net").alias("total_net_amount"),
+            F.sum("_net").cast(TOTAL_MONEY).alias("total_net_amount"),
         )
     )
     return ranked.orderBy(F.col("total_quantity").desc_nulls_last(),

@@ -19,6 +19,17 @@ def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+# DuckDB result types and the Spark types they stand for.
+DUCK_TO_SPARK = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string",
+                 "DATE": "date", "BOOLEAN": "boolean", "TIMESTAMP": "timestamp_ntz"}
+
+
+def spark_type_of(duck_type: str) -> str:
+    if duck_type.startswith("DECIMAL"):
+        return duck_type.lower().replace(" ", "")
+    return DUCK_TO_SPARK.get(duck_type, duck_type.lower())
+
+
 def _key(value):
     if value is None:
         return (0, "")
