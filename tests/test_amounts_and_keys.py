@@ -57,3 +57,16 @@ def test_date_sequence_is_inclusive(spark):
     out = spark.range(1).select(F.explode(calendar.date_sequence("1998-12-30", "1999-01-01"))
                                 .alias("d")).collect()
     assert [str(r.d) for r in out] == ["1998-12-30", "1998-12-31", "1999-01-01"]
+
+
+def test_calendar_bounds_edges(spark):
+    from starmetrics.plans.warehouse import build_dim_date
+
+    assert build_dim_date(spark, "1998-12-31", "1998-01-01").count() == 0
+    one = build_dim_date(spark, "1996-02-29", "1996-02-29").collect()
+    assert [(r.date_id, str(r.date_key), r.weekday_name, r.is_weekend) for r in one] == [
+        (1, "1996-02-29", "Thursday", False)]
+    full = build_dim_date(spark)
+    assert full.count() == 2557
+    assert full.filter("month = 2 AND day = 29").count() == 2  # 1992 and 1996
+    assert full.agg({"date_id": "max"}).first()[0] == 2557
