@@ -20,7 +20,7 @@ from starmetrics.operators.audits import (
     foreign_key_violations,
     primary_key_summary,
 )
-from starmetrics.plans import event_metrics, load_checks, order_metrics, star_reports
+from starmetrics.plans import event_metrics, load_quality, order_metrics, star_reports
 from starmetrics.plans.dimension_upsert import upsert_dimension_report
 from starmetrics.plans.warehouse import (
     DEFAULT_CALENDAR,
@@ -95,7 +95,7 @@ def _view(spark: SparkSession, source_dir: str):
 
 def _outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = warehouse_for(spark, source_dir)
-    return load_checks.line_outcomes(
+    return load_quality.line_outcomes(
         sources(spark, source_dir)["lineitem"], wh.table("dim_order_header"),
         wh.table("dim_part"), wh.table("dim_supplier"), wh.table("dim_customer"),
         wh.table("dim_date"), skew=wh.skew)
@@ -121,14 +121,14 @@ def calendar_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
                        f"{workspace(spark, source_dir)}/calendar")
     store.ensure_namespace()
     store.replace("calendar_coverage",
-                  load_checks.calendar_coverage(calendar, src["orders"], src["lineitem"]))
+                  load_quality.calendar_coverage(calendar, src["orders"], src["lineitem"]))
     return calendar
 
 
 def calendar_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Non-null order, ship, commit and receipt dates the default calendar misses."""
     src = sources(spark, source_dir)
-    return load_checks.calendar_coverage(build_dim_date(spark, *DEFAULT_CALENDAR),
+    return load_quality.calendar_coverage(build_dim_date(spark, *DEFAULT_CALENDAR),
                                          src["orders"], src["lineitem"])
 
 
@@ -170,24 +170,24 @@ def line_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loaded and dropped records by first failing reason, plus the fact row count."""
     wh = warehouse_for(spark, source_dir)
-    return load_checks.reconciliation(_outcomes(spark, source_dir), wh.table("fact_order_line"))
+    return load_quality.reconciliation(_outcomes(spark, source_dir), wh.table("fact_order_line"))
 
 
 def lineitem_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the records the fact load drops, with their reason, and return them."""
     wh = warehouse_for(spark, source_dir)
     return wh.store.replace("lineitem_quarantine",
-                            load_checks.quarantine(_outcomes(spark, source_dir)))
+                            load_quality.quarantine(_outcomes(spark, source_dir)))
 
 
 def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Late order-line records and the longest arrival delay per ship year."""
-    return load_checks.late_arrival_profile(sources(spark, source_dir)["lineitem"])
+    return load_quality.late_arrival_profile(sources(spark, source_dir)["lineitem"])
 
 
 def duplicate_record_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order-line keys that are single, redelivered or corrected, with record counts."""
-    return load_checks.duplicate_record_audit(sources(spark, source_dir)["lineitem"])
+    return load_quality.duplicate_record_audit(sources(spark, source_dir)["lineitem"])
 
 
 # -- audits and star reports ---------------------------------------------------

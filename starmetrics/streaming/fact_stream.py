@@ -27,7 +27,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmetrics.plans import load_checks
+from starmetrics.plans import load_quality
 from starmetrics.operators.lookups import bounded_broadcast
 from starmetrics.operators.skew import hot_keys
 from starmetrics.plans.warehouse import LoadSkew, Warehouse, build_fact_order_line, fact_rows
@@ -122,11 +122,11 @@ def fact_batch_writer(warehouse: Warehouse, fact_path: str, quarantine_path: str
                                          dims_now["dim_part"], dims_now["dim_supplier"],
                                          dims_now["dim_customer"], dims_now["dim_date"], skew=skew)
             fact.write.mode("overwrite").parquet(_batch_path(fact_path, batch_id))
-            outcomes = load_checks.line_outcomes(batch, dims_now["dim_order_header"],
+            outcomes = load_quality.line_outcomes(batch, dims_now["dim_order_header"],
                                                  dims_now["dim_part"], dims_now["dim_supplier"],
                                                  dims_now["dim_customer"], dims_now["dim_date"],
                                                  skew=skew)
-            load_checks.quarantine(outcomes).write.mode("overwrite").parquet(
+            load_quality.quarantine(outcomes).write.mode("overwrite").parquet(
                 _batch_path(quarantine_path, batch_id))
         finally:
             batch.unpersist()

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from starmetrics import jobs
 from starmetrics.operators.skew import hot_keys, salted_join
-from starmetrics.plans import load_checks
+from starmetrics.plans import load_quality
 from starmetrics.plans.warehouse import LoadSkew, build_fact_order_line
 from tests.conftest import data_root
 
@@ -32,7 +32,7 @@ def test_salted_join_equals_plain_join_for_inner_and_left(spark):
         assert rows(salted) == rows(plain)
 
 
-def test_salted_fact_load_and_checks_equal_the_plain_ones(spark):
+def test_salted_fact_load_and_outcomes_equal_the_plain_ones(spark):
     source_dir = f"{data_root()}/sf0.01"
     wh = jobs.warehouse_for(spark, source_dir)
     li = jobs.sources(spark, source_dir)["lineitem"]
@@ -42,8 +42,8 @@ def test_salted_fact_load_and_checks_equal_the_plain_ones(spark):
     plain = build_fact_order_line(li, *dims, skew=LoadSkew())
     salted = build_fact_order_line(li, *dims, skew=hot)
     assert rows(salted) == rows(plain)
-    assert rows(load_checks.line_outcomes(li, *dims, skew=hot)) == rows(
-        load_checks.line_outcomes(li, *dims, skew=LoadSkew()))
+    assert rows(load_quality.line_outcomes(li, *dims, skew=hot)) == rows(
+        load_quality.line_outcomes(li, *dims, skew=LoadSkew()))
 
 
 def test_a_group_of_copies_dedups_before_the_range_shuffle(spark):

@@ -8,7 +8,7 @@ from starmetrics.operators.audits import (
     foreign_key_violations,
     primary_key_summary,
 )
-from starmetrics.plans import load_checks
+from starmetrics.plans import load_quality
 from starmetrics.plans.warehouse import TABLES, build_warehouse, load_report
 from starmetrics.sources.catalog import TableStore
 from starmetrics.sources.schemas import FOREIGN_KEYS
@@ -49,16 +49,16 @@ def test_fact_loads_repeats_and_multiplies_second_versions(warehouse):
 
 def test_reconciliation_accounts_for_every_record(spark, warehouse, sources):
     wh = warehouse
-    outcomes = load_checks.line_outcomes(sources["lineitem"], wh.table("dim_order_header"),
+    outcomes = load_quality.line_outcomes(sources["lineitem"], wh.table("dim_order_header"),
                                          wh.table("dim_part"), wh.table("dim_supplier"),
                                          wh.table("dim_customer"), wh.table("dim_date"))
     got = {r.outcome: r.line_records for r in
-           load_checks.reconciliation(outcomes, wh.table("fact_order_line")).collect()}
+           load_quality.reconciliation(outcomes, wh.table("fact_order_line")).collect()}
     assert got == {"unknown_order": 1, "unknown_part": 1, "unknown_supplier": 1,
                    "unknown_customer": 1, "ship_date_outside_calendar": 1,
                    "commit_date_outside_calendar": 1, "receipt_date_outside_calendar": 1,
                    "loaded": 4, "fact_rows": 5}
-    quarantined = load_checks.quarantine(outcomes)
+    quarantined = load_quality.quarantine(outcomes)
     assert quarantined.count() == 7
 
 
