@@ -133,20 +133,24 @@ def calendar_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct customers with nation and region names and surrogate ids."""
     src = sources(spark, source_dir)
     return build_dim_customer(src["customer"], src["nation"], src["region"])
 
 
 def part_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct parts with surrogate ids."""
     return build_dim_part(sources(spark, source_dir)["part"])
 
 
 def supplier_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct suppliers with nation and region names and surrogate ids."""
     src = sources(spark, source_dir)
     return build_dim_supplier(src["supplier"], src["nation"], src["region"])
 
 
 def order_header_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct order headers with surrogate ids; customer and date stay business values."""
     return build_dim_order_header(sources(spark, source_dir)["orders"])
 
 
@@ -192,10 +196,12 @@ def duplicate_record_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- audits and star reports ---------------------------------------------------
 def warehouse_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts of the six stored warehouse tables, sorted by name."""
     return star_reports.row_counts(warehouse_for(spark, source_dir))
 
 
 def primary_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Null keys, repeated key values and surplus rows of each table's primary key."""
     wh = warehouse_for(spark, source_dir)
     frames = [primary_key_summary(t, wh.table(t), PRIMARY_KEYS[t]) for t in TABLES]
     out = frames[0]
@@ -205,6 +211,7 @@ def primary_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def business_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Business keys held by two or more rows of an entity dimension."""
     wh = warehouse_for(spark, source_dir)
     frames = [business_key_repeats(t, wh.table(t), k) for t, k in BUSINESS_KEYS.items()]
     out = frames[0]
@@ -214,6 +221,7 @@ def business_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def foreign_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows whose foreign key has no parent row, per declared constraint."""
     wh = warehouse_for(spark, source_dir)
     constraints = {name: (col, wh.table(parent), key)
                    for name, (col, parent, key) in FOREIGN_KEYS.items()}
@@ -221,109 +229,138 @@ def foreign_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quarterly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net amount, units and orders by ship quarter, customer region and nation for 1997.
+
+    The first 20 rows by quarter, then net amount descending.
+    """
     return star_reports.quarterly_sales(warehouse_for(spark, source_dir))
 
 
 def top_customers_by_net(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 100 customers with the largest total net amount."""
     return star_reports.top_customers_by_net(warehouse_for(spark, source_dir))
 
 
 def top_parts_by_quantity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 parts with the most units ordered."""
     return star_reports.top_parts_by_quantity(warehouse_for(spark, source_dir))
 
 
 # -- metric view queries -----------------------------------------------------------
 def regional_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net revenue, orders and order value by customer region for ship year 1997."""
     return order_metrics.regional_revenue(_view(spark, source_dir))
 
 
 def metric_view_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The star as one wide row set: the 24 view dimensions plus the measure inputs."""
     return order_metrics.view_rows(_view(spark, source_dir))
 
 
 def metric_grand_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All thirteen order measures over every fact row."""
     return order_metrics.grand_totals(_view(spark, source_dir))
 
 
 def metric_five_dimension_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All thirteen measures by region, ship year, brand, supplier region and status."""
     return order_metrics.five_dimension_query(_view(spark, source_dir))
 
 
 def metric_derived_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Average order value and discount percentage by market segment."""
     return order_metrics.derived_measures(_view(spark, source_dir))
 
 
 def metric_filtered_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Measures by ship month for retail customers' weekend shipments in 1997."""
     return order_metrics.filtered_query(_view(spark, source_dir))
 
 
 def metric_synonym_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The segment and ship year order value question asked through synonyms."""
     return order_metrics.synonym_query(_view(spark, source_dir))
 
 
 def metric_display_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net amount and orders by customer nation and region, labelled by display name."""
     return order_metrics.display_name_query(_view(spark, source_dir))
 
 
 def metric_query_any_grain(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One mixed request: measures, dimensions, a filter, an order and a limit."""
     return order_metrics.any_grain_example(_view(spark, source_dir))
 
 
 def format_number_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Grand totals of the number-formatted measures as display strings."""
     return order_metrics.formatted_totals(_view(spark, source_dir), order_metrics.NUMBER_MEASURES)
 
 
 def format_currency_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Grand totals of the currency-formatted measures as dollar strings."""
     return order_metrics.formatted_totals(_view(spark, source_dir),
                                           order_metrics.CURRENCY_MEASURES)
 
 
 def format_percentage_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Grand totals of the percentage-formatted measures as percent strings."""
     return order_metrics.formatted_totals(_view(spark, source_dir),
                                           order_metrics.PERCENTAGE_MEASURES)
 
 
 def formatted_region_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All thirteen measures by customer region, labelled and formatted."""
     return order_metrics.formatted_region_report(_view(spark, source_dir))
 
 
 def approx_orders_by_region_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct orders and exact net amount by customer region and ship year."""
     return order_metrics.approx_orders_by_region_year(_view(spark, source_dir))
 
 
 def commit_receipt_years(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines and net amount by commit year and receipt year."""
     return order_metrics.commit_receipt_years(_view(spark, source_dir))
 
 
 def nation_pair_trade(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net amount, lines and orders for each customer nation and supplier nation pair."""
     return order_metrics.nation_pair_trade(_view(spark, source_dir))
 
 
 def segment_priority_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, net amount and order value by market segment and order priority."""
     return order_metrics.segment_priority_matrix(_view(spark, source_dir))
 
 
 def brand_year_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units and net amount by brand and ship year."""
     return order_metrics.brand_year_trend(_view(spark, source_dir))
 
 
 def clerk_year_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and net amount by clerk and ship year."""
     return order_metrics.clerk_year_activity(_view(spark, source_dir))
 
 
 def ship_mode_quarter_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines and units by ship mode, ship year and ship quarter."""
     return order_metrics.ship_mode_quarter_mix(_view(spark, source_dir))
 
 
 def ship_year_month_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, lines, units and amounts by ship year and month."""
     return order_metrics.ship_year_month_trend(_view(spark, source_dir))
 
 
 def weekend_share_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekend and weekday lines, net amount and orders by customer region."""
     return order_metrics.weekend_share_by_region(_view(spark, source_dir))
 
 
 def event_metric_view(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Event counts, users and value by event type and day, from the event metric view."""
     events = spark.read.parquet(f"{source_dir.rstrip('/')}/events.parquet")
     return event_metrics.events_by_type_and_day(event_metrics.bind_event_metrics(events))
 
