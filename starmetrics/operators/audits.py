@@ -52,22 +52,6 @@ def business_key_repeats(table_name: str, df: DataFrame, key: str) -> DataFrame:
     )
 
 
-def orphan_count(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
-    """One row ``orphan_rows``: non-null ``column`` values with no parent row.
-
-    The child is first reduced to one row per key value with its row count,
-    then anti-joined with the distinct parent keys.
-    """
-    keys = (
-        child.filter(F.col(column).isNotNull())
-        .groupBy(F.col(column).alias("_fk"))
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    parents = parent.select(F.col(parent_key).alias("_fk")).distinct()
-    orphans = keys.join(parents, "_fk", "left_anti")
-    return orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("orphan_rows"))
-
-
 def foreign_key_violations(child: DataFrame,
                            constraints: Mapping[str, tuple[str, DataFrame, str]]) -> DataFrame:
     """``constraint_name, orphan_rows`` for each ``{name: (column, parent, parent_key)}``.
