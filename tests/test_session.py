@@ -18,3 +18,15 @@ def test_command_line_lists_every_job():
     names = job_names()
     assert {"warehouse_build", "regional_revenue", "by_clerk_name", "fact_stream_load"} <= set(names)
     assert "warehouse_for" not in names and "sources" not in names
+
+
+def test_command_line_runs_a_job(spark, capsys, tmp_root):
+    from starmetrics.__main__ import main
+    from tests.conftest import data_root
+
+    main(["regional_revenue", f"{data_root()}/sf0.001", "--show", "3"])
+    shown = capsys.readouterr().out
+    assert "customer_region" in shown and "1997" in shown
+    out = f"{tmp_root}/cli-output"
+    main(["warehouse_row_counts", f"{data_root()}/sf0.001", "--output", out])
+    assert spark.read.parquet(out).count() == 6
