@@ -152,11 +152,16 @@ def duplicate_record_audit(lineitem: DataFrame) -> DataFrame:
 
     A key (order, line number) is ``single`` with one record, ``repeated``
     when all its records are identical (redeliveries), and ``corrected`` when
-    they differ.  ``key_class, line_keys, records, surplus_records``.  Exact
-    versions are counted by grouping on every column, then per key.
+    they differ.  ``key_class, line_keys, records, surplus_records``.
+
+    Versions of a key are told apart by a 64-bit hash of the whole record, so
+    the shuffle carries three numbers per record (after map-side counting)
+    instead of the records themselves; two different versions of one key
+    share a hash with probability about 2**-64.
     """
-    columns = lineitem.columns
-    versions = lineitem.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    version = F.xxhash64(*[F.col(c) for c in lineitem.columns]).alias("_version")
+    versions = lineitem.select("l_orderkey", "l_linenumber", version).groupBy(
+        "l_orderkey", "l_linenumber", "_version").agg(F.count(F.lit(1)).alias("_copies"))
     per_key = versions.groupBy("l_orderkey", "l_linenumber").agg(
         F.count(F.lit(1)).alias("_versions"), F.sum("_copies").alias("_records"))
     key_class = (F.when(F.col("_records") == 1, "single")
