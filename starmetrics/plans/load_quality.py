@@ -159,7 +159,9 @@ def duplicate_record_audit(lineitem: DataFrame) -> DataFrame:
     instead of the records themselves; two different versions of one key
     share a hash with probability about 2**-64.
     """
-    version = F.xxhash64(*[F.col(c) for c in lineitem.columns]).alias("_version")
+    # The hash skips nulls, so the null pattern is hashed too.
+    nulls = F.array(*[F.col(c).isNull() for c in lineitem.columns])
+    version = F.xxhash64(*[F.col(c) for c in lineitem.columns], nulls).alias("_version")
     versions = lineitem.select("l_orderkey", "l_linenumber", version).groupBy(
         "l_orderkey", "l_linenumber", "_version").agg(F.count(F.lit(1)).alias("_copies"))
     per_key = versions.groupBy("l_orderkey", "l_linenumber").agg(

@@ -65,3 +65,19 @@ def test_additive_measures_sum_to_the_grand_total_along_every_dimension(view):
     for dimension in declared:
         sliced = view.query([dimension], ADDITIVE).agg(*[F.sum(c) for c in labels]).first()
         assert tuple(sliced) == total, dimension
+
+
+def test_duplicate_audit_tells_versions_apart_by_their_null_pattern(spark):
+    from starmetrics.plans.load_quality import duplicate_record_audit
+    from starmetrics.sources.schemas import SOURCE_SCHEMAS
+    from tests.builders import line
+
+    # Made-up records: a redelivery, and two versions that differ only in
+    # which date is missing.
+    rows = [line(1, 1), line(1, 1), line(2, 1, ship=None, commit="1997-03-03"),
+            line(2, 1, ship="1997-03-03", commit=None), line(3, 1)]
+    schema = SOURCE_SCHEMAS["lineitem"]
+    df = spark.createDataFrame([tuple(r[f.name] for f in schema.fields) for r in rows], schema)
+    got = {r.key_class: (r.line_keys, r.records, r.surplus_records)
+           for r in duplicate_record_audit(df).collect()}
+    assert got == {"single": (1, 1, 0), "repeated": (1, 2, 1), "corrected": (1, 2, 1)}
