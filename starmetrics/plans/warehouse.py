@@ -359,6 +359,20 @@ def build_warehouse(spark: SparkSession, sources: SourceTables, namespace: str,
     return Warehouse(store, calendar_bounds, {t: s for t, s in _SOURCE_OF.items() if s}, skew)
 
 
+def attach_warehouse(spark: SparkSession, namespace: str, location: str,
+                     calendar_bounds: tuple[str, str] = DEFAULT_CALENDAR) -> Warehouse:
+    """Open a warehouse stored earlier at ``location`` in this session's catalog.
+
+    Each table is registered at its newest complete version; all six must
+    exist.  Plain layouts only.
+    """
+    store = TableStore(spark, namespace, location)
+    store.ensure_namespace()
+    for name in TABLES:
+        store.attach(name)
+    return Warehouse(store, calendar_bounds)
+
+
 def load_report(warehouse: Warehouse, sources: SourceTables) -> DataFrame:
     """``table_name, source_rows, loaded_rows`` for the six stored tables.
 

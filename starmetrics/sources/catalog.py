@@ -145,6 +145,37 @@ class TableStore:
                        f"SELECT {columns} FROM {self.qualified(version)}")
         return self.table(name)
 
+    def attach(self, name: str) -> DataFrame:
+        """Register ``name`` at its newest complete version folder and return it.
+
+        For a session whose catalog does not know the store's tables (a new
+        application on a session-scoped catalog).  A version is complete when
+        its write committed (it holds ``_SUCCESS``); the newest commit wins.
+        Plain tables only.
+        """
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        base = jvm.org.apache.hadoop.fs.Path(f"{self.location}/{name}")
+        fs = base.getFileSystem(conf)
+        newest, newest_time = None, -1
+        if fs.exists(base):
+            for status in fs.listStatus(base):
+                folder = status.getPath()
+                marker = jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")
+                if status.isDirectory() and folder.getName().startswith("v-") and fs.exists(marker):
+                    committed = fs.getFileStatus(marker).getModificationTime()
+                    if committed > newest_time:
+                        newest, newest_time = folder.toString(), committed
+        if newest is None:
+            raise FileNotFoundError(f"no complete version of {name!r} under {self.location}")
+        if self.exists(name):
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{newest}'")
+            self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
+        else:
+            schema = self.spark.read.format(self.file_format).load(newest).schema
+            self._register(name, schema, newest)
+        return self.table(name)
+
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows to an existing table, matching its columns by name."""
         target = self.table(name)

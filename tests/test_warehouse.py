@@ -168,3 +168,13 @@ def test_a_delivery_without_lines_builds_an_empty_fact(spark, tmp_root):
     totals = order_metrics.grand_totals(order_metrics.bind_order_metrics(wh.tables())).first()
     assert (totals.total_orders, totals.total_line_items, totals.total_net_amount,
             totals.average_order_value) == (0, 0, None, None)
+
+
+def test_a_stored_warehouse_can_be_attached_again(spark, sources, warehouse, tmp_root):
+    from starmetrics.plans.warehouse import attach_warehouse
+
+    before = snapshot(warehouse)
+    for name in TABLES:  # external tables: dropping the entries keeps the files
+        spark.sql(f"DROP TABLE wh_small.{name}")
+    attached = attach_warehouse(spark, "wh_small", f"{tmp_root}/wh_small")
+    assert snapshot(attached) == before
