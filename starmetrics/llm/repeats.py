@@ -176,7 +176,7 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     """Byte spans of each document that are covered by repeated strings.
 
     ``docs`` has ``doc_id`` (bigint) and ``text``.  Returns ``doc_id`` and
-    ``spans``, an array of (start, follow): a repeated string starts at ``start``
+    ``_spans``, an array of (start, follow): a repeated string starts at ``start``
     and at each of the next ``follow`` bytes.  Documents without repeats have no row.
     """
     prefixes = (length * 2 // 5, length * 7 // 10, length)
@@ -189,7 +189,7 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     def open_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             regions = ((doc, start, text[start:end]) for doc, text, spans in
-                       zip(batch.column(0).to_pylist(), utf8(batch.column(1)), batch.column(2))
+                       zip(batch.column("doc_id").to_pylist(), utf8(batch.column("text")), batch.column("_spans"))
                        for start, end in _merged(spans, length, False))
             yield from _rank(regions, length, prefixes[1], True)
 
@@ -197,22 +197,23 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
         for batch in batches:
             yield from _rank(zip(*(c.to_pylist() for c in batch.columns)), length, prefixes[2], False)
 
-    texts = _texts(docs)
-    first = stored(_sort_and_settle(texts.mapInArrow(whole_texts, _ROW)).drop("bytes"))
+    named = _named(docs)
+    first = stored(_sort_and_settle(named.select("doc_id", "text").mapInArrow(whole_texts, _ROW)).drop("bytes"))
     regions = _by_document(first.where(F.col("state") == CHECK))
-    second = _sort_and_settle(texts.join(regions, "doc_id").mapInArrow(open_regions, _ROW))
+    second = _sort_and_settle(named.join(regions, "doc_id").mapInArrow(open_regions, _ROW))
     third = _sort_and_settle(second.where(F.col("state") == CHECK).select("doc_id", "start", "bytes")
                              .mapInArrow(open_rows, _ROW))
     repeats = first.unionByName(second.drop("bytes")).unionByName(third.drop("bytes"))
     return _by_document(repeats.where(F.col("state") == REPEAT))
 
 
-def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", "text").where("doc_id is not null")
+def _named(docs: DataFrame) -> DataFrame:
+    """Documents with an id; joining the same rows again lets Spark shuffle them once."""
+    return docs.where("doc_id is not null")
 
 
 def _by_document(found: DataFrame) -> DataFrame:
-    return found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "follow")).alias("spans"))
+    return found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "follow")).alias("_spans"))
 
 
 def _merged(spans: pa.ListScalar, length: int, apart: bool = True) -> list[tuple[int, int]]:
@@ -251,7 +252,9 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
                                               pa.array(columns[4], pa.string())],
                                              names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    return (docs.select("doc_id", "text").join(repeated_spans(docs, length), "doc_id", "left")
+    texts = docs.select("doc_id", "text")
+    unnamed = texts.where("doc_id is null").withColumn("_spans", F.lit(None).cast("array<struct<start:bigint,follow:int>>"))
+    return (_named(texts).join(repeated_spans(texts, length), "doc_id", "left").union(unnamed)
             .mapInArrow(digest, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"))
 
 
@@ -260,15 +263,14 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
 
     Cuts keep to whole characters: a character that is cut in part goes.
     """
-    spans = repeated_spans(docs, length).withColumnsRenamed({"doc_id": "_repeats_of", "spans": "_spans"})
     columns = docs.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = utf8(batch.column(batch.schema.names.index("text")))
+            texts = utf8(batch.column("text"))
             changed = {i: without_spans(texts[i], _merged(s, length))
                        for i, s in enumerate(batch.column("_spans")) if s.is_valid}
             yield with_texts(batch.select(columns), changed)
 
-    return (docs.join(spans, F.col("doc_id") == F.col("_repeats_of"), "left").drop("_repeats_of")
-            .mapInArrow(cut, docs.schema))
+    return (_named(docs).join(repeated_spans(docs, length), "doc_id", "left").mapInArrow(cut, docs.schema)
+            .union(docs.where("doc_id is null")))
