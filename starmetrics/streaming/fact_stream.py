@@ -183,27 +183,15 @@ UPDATE_SCHEMA = (
 )
 
 
-def daily_pairs(stream: DataFrame, warehouse: Warehouse,
-                allowed_lateness: str | None = None) -> DataFrame:
+def daily_pairs(stream: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Streaming (ship date, order) totals of the fact rows of arriving records.
 
-    With ``allowed_lateness`` (for example ``"800 days"``) the state of a
-    ship date is dropped once the stream has seen ship dates that much later;
-    records arriving after that are not counted, so choose a lateness above
-    the longest delay the deliveries can have.  Without it nothing is
-    dropped and the state keeps every pair.
+    No late record is dropped; the state keeps every pair.
     """
     dims = _dims(warehouse)
     facts = fact_rows(stream, dims["dim_order_header"], dims["dim_part"], dims["dim_supplier"],
                       dims["dim_customer"], dims["dim_date"], carry=("l_shipdate",),
                       skew=warehouse.skew)
-    if allowed_lateness:
-        facts = (facts.withColumn("_ship_ts", F.col("l_shipdate").cast("timestamp"))
-                 .withWatermark("_ship_ts", allowed_lateness))
-        pairs = facts.groupBy("_ship_ts", "order_header_id").agg(
-            F.count(F.lit(1)).alias("line_items"), F.sum("net_amount").alias("net_amount"))
-        return pairs.select(F.to_date("_ship_ts").alias("ship_date"), "order_header_id",
-                            "line_items", "net_amount")
     return facts.groupBy(F.col("l_shipdate").alias("ship_date"), "order_header_id").agg(
         F.count(F.lit(1)).alias("line_items"), F.sum("net_amount").alias("net_amount"))
 
@@ -211,16 +199,14 @@ def daily_pairs(stream: DataFrame, warehouse: Warehouse,
 def start_daily_revenue(spark: SparkSession, warehouse: Warehouse, landing: str,
                         updates_path: str, checkpoint: str, available_now: bool = True,
                         max_files_per_trigger: int | None = None,
-                        processing_time: str | None = None,
-                        allowed_lateness: str | None = None):
+                        processing_time: str | None = None):
     """Start the stateful per-day aggregation; returns the ``StreamingQuery``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_batch_path(updates_path, batch_id))
 
     writer = (
-        daily_pairs(lineitem_stream(spark, landing, max_files_per_trigger), warehouse,
-                    allowed_lateness)
+        daily_pairs(lineitem_stream(spark, landing, max_files_per_trigger), warehouse)
         .writeStream.outputMode("update")
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
@@ -245,12 +231,10 @@ def daily_revenue(updates: DataFrame) -> DataFrame:
 
 def run_daily_revenue(spark: SparkSession, warehouse: Warehouse, landing: str,
                       updates_path: str, checkpoint: str,
-                      max_files_per_trigger: int | None = None,
-                      allowed_lateness: str | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Consume everything available, then return the per-day totals."""
     query = start_daily_revenue(spark, warehouse, landing, updates_path, checkpoint,
-                                max_files_per_trigger=max_files_per_trigger,
-                                allowed_lateness=allowed_lateness)
+                                max_files_per_trigger=max_files_per_trigger)
     query.awaitTermination()
     try:
         updates = spark.read.parquet(updates_path)
