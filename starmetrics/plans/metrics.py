@@ -314,11 +314,16 @@ class BoundMetricView:
             pattern = re.compile(r"(?<![\w`.])`?" + re.escape(join.name) + r"`?\s*\.")
             if any(pattern.search(t) for t in texts):
                 used.add(join.name)
-        return used
+        # A join's condition may go through other joined tables.
+        conditions = [join.on for join in self.view.joins if join.name in used]
+        return used if set(texts) >= set(conditions) else self._aliases_in([*texts, *conditions])
 
-    def _joined(self, aliases: set[str], source: DataFrame | None = None) -> DataFrame:
+    def _joined(self, aliases: set[str], source: DataFrame | None = None,
+                first: Iterable[str] = ()) -> DataFrame:
+        """The source with the joins in use; ``first`` names those that filters need."""
         frame = (self.tables[self.view.source] if source is None else source).alias("source")
-        for join in self.view.joins:
+        early = self._aliases_in(first)
+        for join in sorted(self.view.joins, key=lambda j: j.name not in early):
             if join.name not in aliases:
                 continue
             dim = self.tables[join.source]
@@ -386,10 +391,10 @@ class BoundMetricView:
         else:
             source = self.tables[self.view.source]
             aggs = [F.expr(m.expr).alias(internal[m.name]) for m in bases]
-        frame = self._joined(aliases, source)
+        frame = self._joined(aliases, source, [d.expr for d in filter_dims])
 
         dim_cols = {f"__d{i}": F.expr(s.field.expr) for i, s in enumerate(dims)}
-        filter_cols = {d.name: F.expr(d.expr) for d in filter_dims}
+        filter_cols = {self._filter_column(d): F.expr(d.expr) for d in filter_dims}
         if dim_cols or filter_cols:
             frame = frame.select("*", *[c.alias(n) for n, c in {**dim_cols, **filter_cols}.items()])
         for predicate in filters:
@@ -522,6 +527,10 @@ class BoundMetricView:
             raise MetricViewError(f"repeated output labels {labels_seen}")
         return out
 
+    def _filter_column(self, dimension: Dimension) -> str:
+        """A name for a filter's values that no source column has."""
+        return f"__f{self.view.dimensions.index(dimension)}"
+
     def _filters(self, where) -> tuple[list[Column], list[Dimension]]:
         if where is None:
             return [], []
@@ -530,11 +539,11 @@ class BoundMetricView:
             for name, value in where.items():
                 d = self.view.dimension(name)
                 dims.append(d)
-                col = F.col(f"`{d.name}`")
+                col = F.col(self._filter_column(d))
                 preds.append(col.isNull() if value is None else col == F.lit(value))
             return preds, _unique(dims)
         dims = [self.view.dimension(n) for n in _BACKTICKED.findall(where)]
-        text = _BACKTICKED.sub(lambda m: f"`{self.view.dimension(m.group(1)).name}`", where)
+        text = _BACKTICKED.sub(lambda m: self._filter_column(self.view.dimension(m.group(1))), where)
         return [F.expr(text)], _unique(dims)
 
     def _derived_order(self, measures: Iterable[Measure]) -> list[Measure]:

@@ -133,3 +133,29 @@ def test_facts_without_a_part_row_fall_under_a_null_brand(spark, view):
     orphaned = order_metrics.bind_order_metrics(tables)
     rows = orphaned.query(["Brand"], ["Total Line Items"]).collect()
     assert [tuple(r) for r in rows] == [(None, 4)]
+
+
+def test_filters_on_names_of_source_columns_and_joins_through_other_joins(spark):
+    from starmetrics.plans.metrics import MetricView
+
+    view = MetricView.from_yaml("""
+version: 1.1
+source: sales
+joins:
+  - {name: shop, source: shops, on: source.shop_id = shop.shop_id}
+  - {name: town, source: towns, on: shop.town_id = town.town_id}
+dimensions:
+  - {name: Country, expr: source.country}
+  - {name: Town, expr: town.town}
+measures:
+  - {name: Total, expr: SUM(source.amount)}
+""")
+    tables = {
+        "sales": spark.createDataFrame([(1, "fr", 5), (2, "fr", 7), (2, "de", 9)], "shop_id int, country string, amount int"),
+        "shops": spark.createDataFrame([(1, 10), (2, 20)], "shop_id int, town_id int"),
+        "towns": spark.createDataFrame([(10, "Lyon"), (20, "Metz")], "town_id int, town string"),
+    }
+    bound = view.bind(tables)
+    for where in ("`Country` = 'fr'", {"Country": "fr"}):
+        assert sorted(tuple(r) for r in bound.query(["Town"], ["Total"], where=where).collect()) == [("Lyon", 5), ("Metz", 7)]
+    assert [tuple(r) for r in bound.query([], ["Total"], where={"Town": "Metz"}).collect()] == [(16,)]
