@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -24,15 +25,23 @@ RECOMMENDED_CONF: dict[str, str] = {
 }
 
 
+MANY_PARTITIONS = 10_000
+
+
 def scale_conf(input_bytes: int, target_partition_bytes: int = 128 * 1024 * 1024,
                min_partitions: int = 8) -> dict[str, str]:
     """Shuffle and scan sizing for an input of ``input_bytes``.
 
     Starts shuffles with about one partition per ``target_partition_bytes`` of
     input, so that no task has to spill a huge partition; adaptive execution
-    then coalesces small ones towards the same advisory size.
+    then coalesces small ones towards the same advisory size.  A shuffle has as
+    many blocks as map tasks times partitions, so beyond ``MANY_PARTITIONS`` both
+    the number and the size of partitions grow with the square root of the input.
     """
     partitions = max(min_partitions, -(-input_bytes // target_partition_bytes))
+    if partitions > MANY_PARTITIONS:
+        partitions = math.isqrt(partitions * MANY_PARTITIONS)
+        target_partition_bytes = -(-input_bytes // partitions)
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),

@@ -3,9 +3,12 @@ from starmetrics.session import scale_conf, shared_dir
 
 def test_scale_conf_sizes_partitions_from_input_bytes():
     conf = scale_conf(100 * 1024**4)  # 100 TiB
-    assert int(conf["spark.sql.shuffle.partitions"]) == 819200
+    partitions, size = (int(conf[k]) for k in ("spark.sql.shuffle.partitions",
+                                               "spark.sql.adaptive.advisoryPartitionSizeInBytes"))
+    assert partitions < 100_000 and 1024**3 < size < 2 * 1024**3
+    assert partitions * size >= 100 * 1024**4
     assert scale_conf(1)["spark.sql.shuffle.partitions"] == "8"
-    assert conf["spark.sql.adaptive.advisoryPartitionSizeInBytes"] == str(128 * 1024**2)
+    assert scale_conf(1024**4)["spark.sql.shuffle.partitions"] == "8192"
 
 
 def test_shared_dir_reads_the_session_setting(spark):
