@@ -1,7 +1,7 @@
 """Run one job from the command line.
 
     python -m starmetrics JOB SOURCE_DIR [--output PATH] [--show N] [--master URL]
-                          [--conf KEY=VALUE ...]
+                          [--conf KEY=VALUE ...] [--warehouse NAMESPACE=LOCATION]
 
 JOB is a function of ``starmetrics.jobs`` (``warehouse_build``,
 ``regional_revenue``, ``by_brand`` and so on); ``--list`` prints them.  The
@@ -37,6 +37,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--master")
     parser.add_argument("--conf", action="append", default=[])
+    parser.add_argument("--warehouse", metavar="NAMESPACE=LOCATION",
+                        help="read a stored build instead of building from SOURCE_DIR")
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
     if args.list or not args.job:
@@ -50,6 +52,9 @@ def main(argv: list[str] | None = None) -> None:
         parser.error("SOURCE_DIR is required")
     conf = dict(item.split("=", 1) for item in args.conf)
     spark = build_session(master=args.master, conf=conf)
+    if args.warehouse:
+        namespace, location = args.warehouse.split("=", 1)
+        jobs.open_stored_warehouse(spark, args.source_dir, location, namespace)
     result = getattr(jobs, args.job)(spark, args.source_dir)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)

@@ -26,12 +26,14 @@ from starmetrics.plans.warehouse import (
     DEFAULT_CALENDAR,
     TABLES,
     Warehouse,
+    attach_warehouse,
     build_dim_customer,
     build_dim_date,
     build_dim_order_header,
     build_dim_part,
     build_dim_supplier,
     build_warehouse,
+    customer_rows,
     load_report,
 )
 from starmetrics.session import shared_dir
@@ -48,6 +50,11 @@ def _tag(source_dir: str, calendar: tuple[str, str]) -> str:
     return hashlib.sha1(f"{source_dir.rstrip('/')}|{calendar}".encode()).hexdigest()[:12]
 
 
+def _namespace_tag(spark: SparkSession, source_dir: str, calendar=DEFAULT_CALENDAR) -> str:
+    """Differs between applications, which may share a catalog."""
+    return _tag(f"{spark.sparkContext.applicationId}|{source_dir.rstrip('/')}", calendar)
+
+
 def workspace(spark: SparkSession, source_dir: str, calendar=DEFAULT_CALENDAR) -> str:
     """This application's folder for tables derived from ``source_dir``."""
     app = spark.sparkContext.applicationId
@@ -79,9 +86,9 @@ def warehouse_for(spark: SparkSession, source_dir: str, calendar=DEFAULT_CALENDA
     key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), tuple(calendar))
     with _LOCK:
         built = _WAREHOUSES.get(key)
-        if built is not None and not rebuild and all(built.store.exists(t) for t in TABLES):
+        if built is not None and not rebuild:
             return built
-        namespace = f"starmetrics_{_tag(source_dir, calendar)}"
+        namespace = f"starmetrics_{_namespace_tag(spark, source_dir, calendar)}"
         built = build_warehouse(spark, sources(spark, source_dir, refresh=rebuild), namespace,
                                 f"{workspace(spark, source_dir, calendar)}/warehouse",
                                 tuple(calendar))
@@ -89,6 +96,18 @@ def warehouse_for(spark: SparkSession, source_dir: str, calendar=DEFAULT_CALENDA
         return built
 
 
+def open_stored_warehouse(spark: SparkSession, source_dir: str, location: str, namespace: str,
+                          calendar=DEFAULT_CALENDAR) -> Warehouse:
+    """Let this application's jobs on ``source_dir`` read a build stored earlier at ``location``.
+
+    They then read no source, unless they check the load itself.
+    """
+    opened = attach_warehouse(spark, namespace, location, tuple(calendar))
+    with _LOCK:
+        _WAREHOUSES[(spark.sparkContext.applicationId, source_dir.rstrip("/"), tuple(calendar))] = opened
+    return opened
+
+
 def _view(spark: SparkSession, source_dir: str):
     return order_metrics.bind_order_metrics(warehouse_for(spark, source_dir).tables())
 
@@ -117,7 +136,7 @@ def calendar_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     calendar = build_dim_date(spark, *DEFAULT_CALENDAR)
     src = sources(spark, source_dir)
-    store = TableStore(spark, f"starmetrics_calendar_{_tag(source_dir, DEFAULT_CALENDAR)}",
+    store = TableStore(spark, f"starmetrics_calendar_{_namespace_tag(spark, source_dir)}",
                        f"{workspace(spark, source_dir)}/calendar")
     store.ensure_namespace()
     store.replace("calendar_coverage",
@@ -402,18 +421,24 @@ by_clerk_name = _slice("Clerk Name")
 
 # -- incremental and streaming loads ---------------------------------------------
 def customer_dimension_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Refresh the stored customer dimension from a new delivery of src_customer."""
-    wh = warehouse_for(spark, source_dir)
+    """Refresh a customer dimension from the later delivery src_customer_delivery.
+
+    The dimension of src_customer is stored in a store of its own, so reports on
+    the warehouse go on reading theirs.
+    """
     src = sources(spark, source_dir)
-    return upsert_dimension_report(wh.store, "dim_customer",
-                                   build_dim_customer(src["customer"], src["nation"],
-                                                      src["region"]))
+    store = TableStore(spark, f"starmetrics_customers_{_namespace_tag(spark, source_dir)}",
+                       f"{workspace(spark, source_dir)}/customers")
+    store.ensure_namespace()
+    store.replace("dim_customer", build_dim_customer(src["customer"], src["nation"], src["region"]))
+    return upsert_dimension_report(
+        store, "dim_customer", customer_rows(src.delivery("customer"), src["nation"], src["region"]))
 
 
 def fact_stream_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream src_lineitem into a fact table through the stored dimensions."""
     wh = warehouse_for(spark, source_dir)
-    root = f"{workspace(spark, source_dir)}/stream-load"
+    root = f"{workspace(spark, source_dir)}/stream-load/{wh.build}"
     return fact_stream.run_fact_stream_load(
         spark, wh, sources(spark, source_dir).path("lineitem"), f"{root}/fact_order_line",
         f"{root}/lineitem_quarantine", f"{root}/_checkpoint")
@@ -422,7 +447,7 @@ def fact_stream_load(spark: SparkSession, source_dir: str) -> DataFrame:
 def streaming_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-ship-date totals maintained from the src_lineitem stream."""
     wh = warehouse_for(spark, source_dir)
-    root = f"{workspace(spark, source_dir)}/stream-daily"
+    root = f"{workspace(spark, source_dir)}/stream-daily/{wh.build}"
     return fact_stream.run_daily_revenue(
         spark, wh, sources(spark, source_dir).path("lineitem"), f"{root}/updates",
         f"{root}/_checkpoint")

@@ -35,12 +35,13 @@ OUTCOMES = (*REASONS, "loaded")
 RECORD_COLUMNS = ("l_orderkey", "l_partkey", "l_suppkey", "l_linenumber", "l_ingest_ts")
 
 
-def _order_flags(dim_order_header: DataFrame, dim_customer: DataFrame) -> DataFrame:
+def _order_flags(dim_order_header: DataFrame, dim_customer: DataFrame,
+                 hot_customers: tuple = ()) -> DataFrame:
     """``_order_key, _has_customer``: one row per known order key."""
     customers = dim_customer.select(F.col("customer_key").alias("_ck")).distinct()
     return (
-        dim_order_header.select("order_key", "customer_key")
-        .join(customers, F.col("customer_key") == F.col("_ck"), "left")
+        salted_join(dim_order_header.select("order_key", "customer_key"), customers, "customer_key",
+                    "_ck", hot_customers, "left", salt_from=["order_key"])
         .groupBy(F.col("order_key").alias("_order_key"))
         .agg(F.max(F.col("_ck").isNotNull()).alias("_has_customer"))
     )
@@ -61,13 +62,14 @@ def line_outcomes(lineitem: DataFrame, dim_order_header: DataFrame, dim_part: Da
     parts = dim_part.select(F.col("part_key").alias("_pk")).distinct()
     suppliers = dim_supplier.select(F.col("supplier_key").alias("_sk")).distinct()
     days = bounded_broadcast(dim_date.select("date_key").distinct())
-    lines = lineitem.select(*RECORD_COLUMNS, "l_shipdate", "l_commitdate", "l_receiptdate")
-    checked = salted_join(lines, _order_flags(dim_order_header, dim_customer), "l_orderkey",
-                          "_order_key", skew.orders, "left", salt_from=RECORD_COLUMNS)
+    lines = lineitem.select(*RECORD_COLUMNS, "l_shipdate", "l_commitdate", "l_receiptdate",
+                            F.rand(17).alias("_line_salt"))
+    checked = salted_join(lines, _order_flags(dim_order_header, dim_customer, skew.customers),
+                          "l_orderkey", "_order_key", skew.orders, "left", salt_from=["_line_salt"])
     checked = salted_join(checked, parts, "l_partkey", "_pk", skew.parts, "left",
-                          salt_from=RECORD_COLUMNS)
+                          salt_from=["_line_salt"])
     checked = salted_join(checked, suppliers, "l_suppkey", "_sk", skew.suppliers, "left",
-                          salt_from=RECORD_COLUMNS)
+                          salt_from=["_line_salt"])
     for role in ("ship", "commit", "receipt"):
         covered = days.select(F.col("date_key").alias(f"_{role}_day"))
         checked = checked.join(covered, F.col(f"l_{role}date") == F.col(f"_{role}_day"), "left")

@@ -21,6 +21,7 @@ Scale notes for the fact load:
 
 from __future__ import annotations
 
+import hashlib
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
@@ -83,18 +84,19 @@ def _dimension(rows: DataFrame, name: str) -> DataFrame:
 
 def build_dim_customer(customer: DataFrame, nation: DataFrame, region: DataFrame) -> DataFrame:
     """Distinct customers with nation and region names; unplaced customers are left out."""
-    placed = with_geography(customer, "c_nationkey", nation, region)
-    return _dimension(
-        placed.select(
-            F.col("c_custkey").alias("customer_key"),
-            F.col("c_name").alias("customer_name"),
-            F.col("c_mktsegment").alias("market_segment"),
-            F.col("c_phone").alias("phone"),
-            F.col("c_acctbal").alias("account_balance"),
-            "nation",
-            "region",
-        ),
-        "dim_customer",
+    return _dimension(customer_rows(customer, nation, region), "dim_customer")
+
+
+def customer_rows(customer: DataFrame, nation: DataFrame, region: DataFrame) -> DataFrame:
+    """The rows of the customer dimension, without ids."""
+    return with_geography(customer, "c_nationkey", nation, region).select(
+        F.col("c_custkey").alias("customer_key"),
+        F.col("c_name").alias("customer_name"),
+        F.col("c_mktsegment").alias("market_segment"),
+        F.col("c_phone").alias("phone"),
+        F.col("c_acctbal").alias("account_balance"),
+        "nation",
+        "region",
     )
 
 
@@ -177,7 +179,8 @@ def fact_rows(lineitem: DataFrame, dim_order_header: DataFrame, dim_part: DataFr
     """
     skew = skew or LoadSkew()
     extra = [c for c in carry if c not in _LINE_COLUMNS]
-    lines = lineitem.select(*_LINE_COLUMNS, *extra)
+    # The salt differs between identical, redelivered records of a hot order.
+    lines = lineitem.select(*_LINE_COLUMNS, *extra, F.rand(17).alias("_line_salt"))
     dated = lookup_dates(
         lines,
         dim_date,
@@ -187,7 +190,7 @@ def fact_rows(lineitem: DataFrame, dim_order_header: DataFrame, dim_part: DataFr
             "receipt_date_id": "l_receiptdate",
         },
     )
-    line_id = ["l_orderkey", "l_linenumber", "l_extendedprice", "l_shipdate"]
+    line_id = ["_line_salt"]
     ordered = lookup_key(dated, order_customers(dim_order_header, dim_customer, skew.customers),
                          "l_orderkey", "order_key", ["order_header_id", "customer_id"],
                          hot=skew.orders, salt_from=line_id)
@@ -263,15 +266,24 @@ class Warehouse:
 
     store: TableStore
     calendar: tuple[str, str] = DEFAULT_CALENDAR
-    source_counts: dict[str, str] = field(default_factory=dict)
     skew: LoadSkew | None = None
+    versions: dict[str, str] = field(default_factory=dict)
+    _frames: dict[str, DataFrame] = field(default_factory=dict, repr=False)
+
+    @property
+    def build(self) -> str:
+        """A name for this build, different for every build of a location."""
+        return hashlib.sha1(repr(sorted(self.versions.items())).encode()).hexdigest()[:12]
 
     @property
     def spark(self) -> SparkSession:
         return self.store.spark
 
     def table(self, name: str) -> DataFrame:
-        return self.store.table(name)
+        """The table as this build stored it, also while a later build replaces it."""
+        if name not in self._frames:
+            self._frames[name] = self.store.open_version(self.versions[name], WAREHOUSE_SCHEMAS[name])
+        return self._frames[name]
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in TABLES}
@@ -311,9 +323,10 @@ def build_warehouse(spark: SparkSession, sources: SourceTables, namespace: str,
                     layouts: dict[str, Layout] | None = None) -> Warehouse:
     """Build and store the five dimensions, then the fact from the stored dimensions.
 
-    Every table is replaced as a whole (never appended), so a rerun, or a run
-    restarted after a stop, leaves the same tables as one clean run.  The
-    fact's ids refer to the dimension rows stored by this run.  ``fact_layout``
+    Every table is replaced as a whole (never appended), and all six are
+    published together once the last one is written: a run that stops earlier
+    changes nothing for readers, and the fact's ids always refer to the
+    dimension rows of the same build.  ``fact_layout``
     partitions or buckets the stored fact (for example
     ``PARTITIONED_BY_SHIP_DATE`` on large deliveries) and ``layouts`` sets the
     layout of any table by name (for example ``order_bucketing(n)``); by
@@ -336,41 +349,35 @@ def build_warehouse(spark: SparkSession, sources: SourceTables, namespace: str,
     # The dimensions are independent: submit their jobs side by side so that
     # small dimensions do not leave the cluster idle.
     with ThreadPoolExecutor(max_workers=len(dimensions)) as pool:
-        futures = [pool.submit(lambda n=name, b=build: store.replace(n, b(),
-                                                                     layout=layouts.get(n)))
-                   for name, build in dimensions.items()]
-        for future in futures:
-            future.result()
+        futures = [pool.submit(lambda n=name, b=build: store.write_version(
+            n, b(), layouts.get(n))) for name, build in dimensions.items()]
+        versions = dict(zip(dimensions, [future.result() for future in futures]))
+    stored = {name: store.open_version(version, WAREHOUSE_SCHEMAS[name])
+              for name, version in versions.items()}
     lineitem = sources["lineitem"]
-    skew = detect_load_skew(lineitem, store.table("dim_order_header"))
-    store.replace(
-        "fact_order_line",
-        build_fact_order_line(
-            lineitem,
-            store.table("dim_order_header"),
-            store.table("dim_part"),
-            store.table("dim_supplier"),
-            store.table("dim_customer"),
-            store.table("dim_date"),
-            skew=skew,
-        ),
-        layout=layouts.get("fact_order_line"),
-    )
-    return Warehouse(store, calendar_bounds, {t: s for t, s in _SOURCE_OF.items() if s}, skew)
+    skew = detect_load_skew(lineitem, stored["dim_order_header"])
+    fact = build_fact_order_line(lineitem, stored["dim_order_header"], stored["dim_part"],
+                                 stored["dim_supplier"], stored["dim_customer"],
+                                 stored["dim_date"], skew=skew)
+    versions["fact_order_line"] = store.write_version("fact_order_line", fact,
+                                                      layouts.get("fact_order_line"))
+    store.publish(versions, WAREHOUSE_SCHEMAS)
+    return Warehouse(store, calendar_bounds, skew, versions)
 
 
 def attach_warehouse(spark: SparkSession, namespace: str, location: str,
                      calendar_bounds: tuple[str, str] = DEFAULT_CALENDAR) -> Warehouse:
     """Open a warehouse stored earlier at ``location`` in this session's catalog.
 
-    Each table is registered at its newest complete version; all six must
-    exist.  Plain layouts only.
+    All tables are those of the newest published build.  Tables with a physical
+    layout need the catalog that holds them.
     """
     store = TableStore(spark, namespace, location)
     store.ensure_namespace()
-    for name in TABLES:
-        store.attach(name)
-    return Warehouse(store, calendar_bounds)
+    versions = store.newest_build()
+    for name, version in versions.items():
+        store.point(name, version, WAREHOUSE_SCHEMAS[name])
+    return Warehouse(store, calendar_bounds, versions=versions)
 
 
 def load_report(warehouse: Warehouse, sources: SourceTables) -> DataFrame:

@@ -2,9 +2,12 @@
 
 Each rebuild writes a table's rows to a fresh version folder and then points
 the catalog entry at it with ``ALTER TABLE ... SET LOCATION``.  Readers see the
-old rows or the new rows, never a half-written table, and a build that stops
-part-way leaves the catalog on the previous complete version.  Nothing is
-deleted: old versions stay for the owner of the location to expire.
+old rows or the new rows, never a half-written table.
+
+Tables that belong together are published as one build: all versions are written
+first, then one manifest names them.  Readers who open a build see its tables and
+no others, whatever is written meanwhile.  Nothing is deleted: old versions stay
+for the owner of the location to expire.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmetrics.sources.tables import conform
@@ -41,6 +45,9 @@ class Layout:
         return not self.partition_by and not (self.bucket_by and self.buckets)
 
 
+MANIFEST = "_builds"
+
+
 class TableStore:
     """A namespace of Parquet tables rooted at ``location``.
 
@@ -104,55 +111,76 @@ class TableStore:
         """
         if schema is not None:
             df = conform(df, schema)
-        if layout is not None and not layout.plain:
-            return self._replace_laid_out(name, df, layout)
-        path = self._new_version_path(name)
-        df.write.format(self.file_format).mode("errorifexists").save(path)
-        if self._is_view(name):
-            self.spark.sql(f"DROP VIEW {self.qualified(name)}")
-        if self.exists(name):
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{path}'")
-            self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
-        else:
-            self._register(name, df.schema, path)
+        self.point(name, self.write_version(name, df, layout), df.schema)
         return self.table(name)
 
-    def _is_view(self, name: str) -> bool:
-        if not self.exists(name):
-            return False
-        table = self.spark.catalog.getTable(f"{self.namespace}.{name}")
-        return table.tableType == "VIEW"
+    def write_version(self, name: str, df: DataFrame, layout: Layout | None = None) -> str:
+        """Write a new version of a table that nobody reads yet; returns where it is.
 
-    def _replace_laid_out(self, name: str, df: DataFrame, layout: Layout) -> DataFrame:
+        A plain version is a folder; one with a physical layout is a catalog
+        table of its own, marked by ``table:``.
+        """
         path = self._new_version_path(name)
+        if layout is None or layout.plain:
+            df.write.format(self.file_format).mode("errorifexists").save(path)
+            return path
         version = f"{name}__{path.rsplit('/', 1)[-1].replace('-', '_')}"
-        data = df
-        if layout.partition_by:
-            # One writer task per partition value keeps the file count near
-            # the number of partitions.
-            data = data.repartition(*layout.partition_by)
+        # Rebalancing keeps a partition value's rows in few files and splits large values.
+        data = df.hint("rebalance", *layout.partition_by) if layout.partition_by else df
         writer = data.write.format(self.file_format).option("path", path)
         if layout.partition_by:
             writer = writer.partitionBy(*layout.partition_by)
         if layout.bucket_by:
             writer = writer.bucketBy(layout.buckets, *layout.bucket_by).sortBy(*layout.bucket_by)
         writer.saveAsTable(f"{self.namespace}.{version}")
-        if self.exists(name) and not self._is_view(name):
-            # An external table: dropping the entry keeps its files.
-            self.spark.sql(f"DROP TABLE {self.qualified(name)}")
-        columns = ", ".join(_quote(c) for c in df.columns)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS "
-                       f"SELECT {columns} FROM {self.qualified(version)}")
-        return self.table(name)
+        return f"table:{version}"
 
-    def attach(self, name: str) -> DataFrame:
-        """Register ``name`` at its newest complete version folder and return it.
+    def open_version(self, version: str, schema: StructType) -> DataFrame:
+        """Rows of one version, with the columns of ``schema``."""
+        if version.startswith("table:"):
+            frame = self.spark.table(f"{self.namespace}.{version.removeprefix('table:')}")
+        else:
+            frame = self.spark.read.schema(schema).format(self.file_format).load(version)
+        return frame.select(*[F.col(f"`{f.name}`") for f in schema.fields])
+
+    def point(self, name: str, version: str, schema: StructType) -> None:
+        """Make the catalog's ``name`` show a version that has been written."""
+        if version.startswith("table:"):
+            if self.exists(name) and not self._is_view(name):
+                # An external table: dropping the entry keeps its files.
+                self.spark.sql(f"DROP TABLE {self.qualified(name)}")
+            columns = ", ".join(_quote(f.name) for f in schema.fields)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS SELECT {columns} "
+                           f"FROM {self.qualified(version.removeprefix('table:'))}")
+            return
+        if self._is_view(name):
+            self.spark.sql(f"DROP VIEW {self.qualified(name)}")
+        if self.exists(name):
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{version}'")
+            self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
+        else:
+            self._register(name, schema, version)
 
-        For a session whose catalog does not know the store's tables (a new
-        application on a session-scoped catalog).  A version is complete when
-        its write committed (it holds ``_SUCCESS``); the newest commit wins.
-        Plain tables only.
-        """
+    def publish(self, versions: dict[str, str], schemas: dict[str, StructType]) -> None:
+        """Record versions that belong together as the newest build, then show them in the catalog."""
+        rows = self.spark.createDataFrame(sorted(versions.items()), "name string, version string")
+        self.write_version(MANIFEST, rows.coalesce(1))
+        for name, version in versions.items():
+            self.point(name, version, schemas[name])
+
+    def newest_build(self) -> dict[str, str]:
+        """The versions of the newest published build."""
+        rows = self.spark.read.format(self.file_format).load(self._newest_version(MANIFEST)).collect()
+        return {r["name"]: r["version"] for r in rows}
+
+    def _is_view(self, name: str) -> bool:
+        if not self.exists(name):
+            return False
+        table = self.spark.catalog.getTable(f"{self.namespace}.{name}")
+        return table.tableType == "VIEW"
+
+    def _newest_version(self, name: str) -> str:
+        """The version folder of ``name`` that was committed last (it holds ``_SUCCESS``)."""
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         base = jvm.org.apache.hadoop.fs.Path(f"{self.location}/{name}")
@@ -168,13 +196,7 @@ class TableStore:
                         newest, newest_time = folder.toString(), committed
         if newest is None:
             raise FileNotFoundError(f"no complete version of {name!r} under {self.location}")
-        if self.exists(name):
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{newest}'")
-            self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
-        else:
-            schema = self.spark.read.format(self.file_format).load(newest).schema
-            self._register(name, schema, newest)
-        return self.table(name)
+        return newest
 
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows to an existing table, matching its columns by name."""

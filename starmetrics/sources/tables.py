@@ -54,6 +54,10 @@ class SourceTables:
         self.suffix = suffix
         self._frames: dict[str, DataFrame] = {}
 
+    def delivery(self, name: str) -> DataFrame:
+        """A later delivery of a source, stored beside it as ``{name}_delivery``."""
+        return load_source(self.spark, self.path(f"{name}_delivery"), name)
+
     def path(self, name: str) -> str:
         return f"{self.location}/{self.prefix}{name}{self.suffix}"
 

@@ -18,7 +18,9 @@ def test_upsert_keeps_ids_and_adds_new_rows_after_the_largest(spark, tmp_root):
     later["customer"].append({"c_custkey": 5, "c_name": "Fay", "c_address": "a",
                               "c_nationkey": 0, "c_phone": "10-5", "c_acctbal": D("1.00"),
                               "c_mktsegment": "RETAIL", "c_comment": "c"})
-    later["customer"].append({**later["customer"][0], "c_acctbal": D("6.00")})
+    for row in later["customer"]:
+        if row["c_custkey"] == 900:
+            row["c_acctbal"] = D("6.00")
     src1 = SourceTables(spark, write_sources(spark, first))
     src2 = SourceTables(spark, write_sources(spark, later))
     store = TableStore(spark, "wh_upsert", f"{tmp_root}/wh_upsert")
@@ -30,14 +32,15 @@ def test_upsert_keeps_ids_and_adds_new_rows_after_the_largest(spark, tmp_root):
     report = upsert_dimension_report(
         store, "dim_customer", build_dim_customer(src2["customer"], src2["nation"], src2["region"]))
     rows = report.collect()
-    kept = {tuple(r)[1:-1]: r.customer_id for r in rows if r.change == "kept"}
-    added = sorted((r.customer_key, r.customer_id) for r in rows if r.change == "added")
-    assert kept == before
-    assert added == [(5, 4), (900, 5)]
-    assert store.table("dim_customer").count() == 5
+    ids = {r.customer_id: r for r in rows}
+    assert len(ids) == len(rows)
+    assert {i: r.customer_key for i, r in ids.items() if r.change != "added"} == {
+        i: attrs[0] for attrs, i in before.items()}
+    assert [(r.customer_key, r.customer_id) for r in rows if r.change == "added"] == [(5, max(before.values()) + 1)]
+    assert [(r.customer_key, r.account_balance) for r in rows if r.change == "updated"] == [(900, D("6.00"))]
     again = upsert_dimension_report(
         store, "dim_customer", build_dim_customer(src2["customer"], src2["nation"], src2["region"]))
-    assert again.filter(F.col("change") == "added").count() == 0
+    assert again.filter(F.col("change") != "kept").count() == 0
 
 
 @pytest.mark.parametrize("scale", ["sf0.01"])

@@ -98,17 +98,17 @@ def test_rebuild_and_restart_give_the_same_tables(spark, sources, warehouse, tmp
     again = build_warehouse(spark, sources, "wh_small", f"{tmp_root}/wh_small")
     assert snapshot(again) == first
 
-    original = TableStore.replace
+    original = TableStore.write_version
 
-    def stop_at_fact(self, name, df, schema=None, **kwargs):
+    def stop_at_fact(self, name, *args):
         if name == "fact_order_line":
             raise RuntimeError("stopped")
-        return original(self, name, df, schema, **kwargs)
+        return original(self, name, *args)
 
-    monkeypatch.setattr(TableStore, "replace", stop_at_fact)
+    monkeypatch.setattr(TableStore, "write_version", stop_at_fact)
     with pytest.raises(RuntimeError):
         build_warehouse(spark, sources, "wh_restart", f"{tmp_root}/wh_restart")
-    monkeypatch.setattr(TableStore, "replace", original)
+    monkeypatch.setattr(TableStore, "write_version", original)
     restarted = build_warehouse(spark, sources, "wh_restart", f"{tmp_root}/wh_restart")
     assert snapshot(restarted) == first
 
@@ -178,3 +178,48 @@ def test_a_stored_warehouse_can_be_attached_again(spark, sources, warehouse, tmp
         spark.sql(f"DROP TABLE wh_small.{name}")
     attached = attach_warehouse(spark, "wh_small", f"{tmp_root}/wh_small")
     assert snapshot(attached) == before
+
+
+def test_a_stopped_rebuild_changes_nothing_for_readers(spark, tmp_root, monkeypatch):
+    from starmetrics.plans.warehouse import attach_warehouse
+
+    location = f"{tmp_root}/wh_stopped"
+    first = build_warehouse(spark, SourceTables(spark, write_sources(spark, small_sources())), "wh_stopped", location)
+    before = snapshot(first)
+    later = small_sources()
+    later["customer"].insert(0, {**later["customer"][0], "c_custkey": 1, "c_name": "New"})  # shifts every id
+    write = TableStore.write_version
+
+    def stop_at_the_fact(self, name, *args):
+        if name == "fact_order_line":
+            raise RuntimeError("stopped")
+        return write(self, name, *args)
+
+    monkeypatch.setattr(TableStore, "write_version", stop_at_the_fact)
+    delivery = SourceTables(spark, write_sources(spark, later))
+    with pytest.raises(RuntimeError, match="stopped"):
+        build_warehouse(spark, delivery, "wh_stopped", location)
+    monkeypatch.undo()
+    assert snapshot(first) == before == snapshot(attach_warehouse(spark, "wh_stopped", location))
+    second = build_warehouse(spark, delivery, "wh_stopped", location)
+    assert second.build != first.build
+    assert snapshot(first) == before != snapshot(second) == snapshot(attach_warehouse(spark, "wh_stopped", location))
+
+
+def test_jobs_read_a_stored_warehouse_without_sources(spark, warehouse, tmp_root):
+    from starmetrics import jobs
+
+    jobs.open_stored_warehouse(spark, "/no/such/folder", f"{tmp_root}/wh_small", "wh_small")
+    assert jobs.warehouse_row_counts(spark, "/no/such/folder").count() == 6
+
+
+def test_identical_records_of_a_hot_order_spread_over_the_salts(spark, sources, warehouse):
+    from starmetrics.plans.warehouse import LoadSkew, fact_rows
+
+    line = sources["lineitem"].where("l_orderkey = 100 and l_partkey = 1 and l_suppkey = 1").limit(1)
+    copies = line.crossJoin(spark.range(5000)).drop("id")
+    dims = [warehouse.table(t) for t in ("dim_order_header", "dim_part", "dim_supplier", "dim_customer", "dim_date")]
+    plain, salted = (fact_rows(copies, *dims, skew=skew) for skew in (LoadSkew(), LoadSkew(orders=(100,), parts=(1,))))
+    assert salted.count() == plain.count() >= 5000
+    assert "_line_salt" in salted._jdf.queryExecution().optimizedPlan().toString()
+    assert "_line_salt" not in salted.columns
