@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from math import exp, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -51,13 +52,19 @@ def size_bands(percent: int) -> list[tuple[int, int, int]]:
     """Largest set size of each band, parts to cut the hash space into, and parts to spare.
 
     Sets that reach the similarity are in the same band or in neighbouring ones.
+    As many parts are spared as the smallest of them is likely to leave empty.
     """
-    bands, top = [], 1
+    bands, least, below, top = [], 1, 1, 1
     while top < 1 << 40:
-        most = 2 * top * (100 - percent) // (100 + percent)
-        spare = (3 * most + 50) // 100
-        bands.append((top, most + 1 + spare, spare))
-        top = max(top + 1, top * 100 // percent)
+        parts, spare = 2 * top * (100 - percent) // (100 + percent) + 1, 0
+        for _ in range(40):
+            empty = (parts + spare) * exp(-least / (parts + spare))
+            spare = max(round(empty + sqrt(empty) - 0.7), 0)
+            if spare > 2 * parts:  # so low a similarity leaves most parts empty
+                spare = 0
+                break
+        bands.append((top, parts + spare, spare))
+        least, below, top = below + 1, top, max(top + 1, top * 100 // percent)
     return bands
 
 
