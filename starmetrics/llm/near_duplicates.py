@@ -31,6 +31,7 @@ from starmetrics.llm.storage import stored
 WORDS = byte_values(np.array([b not in (32, 9, 10, 11, 12, 13) for b in range(256)]))
 _SKETCH_WORDS = 8
 _SPLITS = 8
+_ROWS = 1000  # described at a time, which bounds a task's memory
 
 
 def shingle_sets(texts: list[bytes], n: int) -> Iterator[np.ndarray]:
@@ -108,8 +109,9 @@ def sketch(elements: np.ndarray) -> np.ndarray:
 def _describe(n: int, percent: int):
     """Per document: set size, key of the set, sketch, and signatures (once per set and batch)."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes, keys, sketches, found, seen = [], [], [], [], set()
+        for batch, seen in ((whole.slice(i, _ROWS), seen) for whole in batches for seen in [set()]
+                            for i in range(0, whole.num_rows, _ROWS)):
+            sizes, keys, sketches, found = [], [], [], []
             for elements in shingle_sets(utf8(batch.column(1)), n):
                 key = int(mix(mix(elements ^ np.uint64(0x5851F42D4C957F2D)).sum(keepdims=True)).view(np.int64)[0])
                 new = len(elements) > 0 and key not in seen
