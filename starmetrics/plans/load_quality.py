@@ -108,22 +108,26 @@ def reconciliation(outcomes: DataFrame, fact: DataFrame) -> DataFrame:
 
 
 def calendar_coverage(dim_date: DataFrame, orders: DataFrame, lineitem: DataFrame) -> DataFrame:
-    """``column_name, outside_rows``: non-null source dates the calendar does not cover."""
-    days = bounded_broadcast(dim_date.select(F.col("date_key").alias("_day")).distinct())
+    """``column_name, outside_rows``: non-null source dates the calendar does not cover.
 
-    def count_outside(df: DataFrame, col: str) -> DataFrame:
-        present = df.select(col).filter(F.col(col).isNotNull())
-        missing = present.join(days, F.col(col) == F.col("_day"), "left_anti")
-        return missing.agg(F.count(F.lit(1)).cast("bigint").alias("outside_rows")).select(
-            F.lit(col).alias("column_name"), "outside_rows")
-
-    parts = [count_outside(orders, "o_orderdate")] + [
-        count_outside(lineitem, c) for c in ("l_shipdate", "l_commitdate", "l_receiptdate")
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    Each source is read once and counted by date before the calendar is joined,
+    so the join sees one row per column and date.
+    """
+    days = bounded_broadcast(dim_date.select(F.col("date_key").alias("_day")).distinct())
+    columns = {"o_orderdate": orders, "l_shipdate": lineitem, "l_commitdate": lineitem, "l_receiptdate": lineitem}
+
+    def count_by_date(df: DataFrame) -> DataFrame:
+        dates = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("_date"))
+                          for c, source in columns.items() if source is df])
+        return (df.select(F.explode(dates).alias("_d")).select("_d.*").filter(F.col("_date").isNotNull())
+                .groupBy("column_name", "_date").agg(F.count(F.lit(1)).alias("_n")))
+
+    outside = (count_by_date(orders).unionByName(count_by_date(lineitem))
+               .join(days, F.col("_date") == F.col("_day"), "left_anti")
+               .groupBy("column_name").agg(F.sum("_n").alias("_n")))
+    every = dim_date.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return F.broadcast(every).join(outside, "column_name", "left").select(
+        "column_name", F.coalesce("_n", F.lit(0)).cast("bigint").alias("outside_rows"))
 
 
 def late_arrival_profile(lineitem: DataFrame, on_time_days: int = 3) -> DataFrame:
