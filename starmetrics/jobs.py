@@ -20,7 +20,7 @@ from starmetrics.operators.audits import (
     foreign_key_violations,
     primary_key_summary,
 )
-from starmetrics.plans import event_metrics, load_quality, order_metrics, star_reports
+from starmetrics.plans import business_reports, event_metrics, load_quality, order_metrics, star_reports
 from starmetrics.plans.dimension_upsert import upsert_dimension_report
 from starmetrics.plans.warehouse import (
     DEFAULT_CALENDAR,
@@ -419,6 +419,43 @@ by_order_priority = _slice("Order Priority")
 by_clerk_name = _slice("Clerk Name")
 
 
+# -- sales, purchasing and logistics ---------------------------------------------
+def metric_subtotals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and net amount by customer region, nation and ship year, with subtotals and a total."""
+    return business_reports.sales_subtotals(warehouse_for(spark, source_dir))
+
+
+def supplier_delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share, delay and value of each supplier's lines received after their commit date."""
+    return business_reports.supplier_delivery_performance(warehouse_for(spark, source_dir))
+
+
+def brand_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Brands that are ordered together, and how much more often than chance."""
+    return business_reports.brand_affinity(warehouse_for(spark, source_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers by the year of their first order, followed through the later years."""
+    return business_reports.customer_cohort_retention(warehouse_for(spark, source_dir).table("dim_order_header"))
+
+
+def current_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every order line once, in its latest delivered version."""
+    return business_reports.current_order_lines(sources(spark, source_dir)["lineitem"])
+
+
+def stored_warehouse_in_transit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Goods in transit at each month end, reported by a second session from a stored warehouse.
+
+    The calendar runs to the end of 1999, so that receipts of the last orders are on it.
+    """
+    calendar = ("1992-01-01", "1999-12-31")
+    built = warehouse_for(spark, source_dir, calendar)
+    later = attach_warehouse(spark.newSession(), built.store.namespace, built.store.location, calendar)
+    return business_reports.goods_in_transit(later)
+
+
 # -- incremental and streaming loads ---------------------------------------------
 def customer_dimension_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh a customer dimension from the later delivery src_customer_delivery.
