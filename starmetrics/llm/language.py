@@ -93,9 +93,15 @@ def train(docs: DataFrame, labelled: DataFrame, per_language: int = 500) -> Lang
     ``labelled`` holds ``doc_id`` and ``lang``, both not null, of the documents
     to learn from.  The bound keeps the sample small enough for one process.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = (labelled.select("doc_id", "lang").where("doc_id is not null and lang is not null")
-              .withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= per_language).drop("nth"))
+    known = labelled.select("doc_id", "lang", F.xxhash64("doc_id").alias("hash")).where("doc_id is not null and lang is not null")
+    # The hash range that twice as many ids of a language fall into keeps all others out of the shuffle;
+    # the counts, like the model, have one row per language.
+    counts = known.groupBy("lang").agg(F.count("*").alias("n"))
+    near = known.join(F.broadcast(counts), "lang").where(
+        F.col("hash") / 2.0 ** 64 + 0.5 <= (2 * per_language + 100) / F.col("n"))
+    order = Window.partitionBy("lang").orderBy("hash", "doc_id")
+    sample = (near.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= per_language)
+              .select("doc_id", "lang"))
     rows = (docs.select("doc_id", "text").where("text is not null")
             .join(F.broadcast(sample), "doc_id").select("doc_id", "lang", "text").collect())
     if not rows:
