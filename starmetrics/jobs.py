@@ -20,8 +20,17 @@ from starmetrics.operators.audits import (
     foreign_key_violations,
     primary_key_summary,
 )
-from starmetrics.plans import business_reports, event_metrics, load_quality, order_metrics, star_reports
+from starmetrics.plans import (
+    business_reports,
+    deliveries,
+    event_metrics,
+    load_quality,
+    order_metrics,
+    star_reports,
+    view_store,
+)
 from starmetrics.plans.dimension_upsert import upsert_dimension_report
+from starmetrics.plans.metrics import Dimension
 from starmetrics.plans.warehouse import (
     DEFAULT_CALENDAR,
     TABLES,
@@ -35,6 +44,7 @@ from starmetrics.plans.warehouse import (
     build_warehouse,
     customer_rows,
     load_report,
+    with_empty_fact,
 )
 from starmetrics.session import shared_dir
 from starmetrics.sources.catalog import TableStore
@@ -456,6 +466,19 @@ def stored_warehouse_in_transit(spark: SparkSession, source_dir: str) -> DataFra
     return business_reports.goods_in_transit(later)
 
 
+def metric_view_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the order view by name, replace it by one with more years, and list what a later session opens."""
+    place = f"{workspace(spark, source_dir)}/views"
+    namespace = f"starmetrics_views_{_namespace_tag(spark, source_dir)}"
+    view = order_metrics.order_metric_view(extended=False)
+    store = TableStore(spark, namespace, place)
+    view_store.save_view(store, "orders", view)
+    view_store.save_view(store, "orders", view.with_dimensions(
+        Dimension("Commit Year", "commit_date.year"), Dimension("Receipt Year", "receipt_date.year")))
+    opened = view_store.open_view(TableStore(spark.newSession(), namespace, place), "orders")
+    return view_store.dimension_contents(opened.bind(warehouse_for(spark, source_dir).tables()))
+
+
 # -- incremental and streaming loads ---------------------------------------------
 def customer_dimension_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh a customer dimension from the later delivery src_customer_delivery.
@@ -472,6 +495,14 @@ def customer_dimension_upsert(spark: SparkSession, source_dir: str) -> DataFrame
         store, "dim_customer", customer_rows(src.delivery("customer"), src["nation"], src["region"]))
 
 
+def fact_delivery_append(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append the order lines year by year as they arrived, and report the fact after each delivery."""
+    growing = with_empty_fact(warehouse_for(spark, source_dir),
+                              f"starmetrics_deliveries_{_namespace_tag(spark, source_dir)}",
+                              f"{workspace(spark, source_dir)}/deliveries")
+    return deliveries.append_by_arrival_year(growing, sources(spark, source_dir)["lineitem"])
+
+
 def fact_stream_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream src_lineitem into a fact table through the stored dimensions."""
     wh = warehouse_for(spark, source_dir)

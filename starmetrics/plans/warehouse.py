@@ -288,6 +288,13 @@ class Warehouse:
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in TABLES}
 
+    def append_lines(self, lineitem: DataFrame) -> None:
+        """Load a further delivery of order lines into the stored fact; rows already there stay."""
+        self.store.append("fact_order_line", build_fact_order_line(
+            lineitem, *map(self.table, ("dim_order_header", "dim_part", "dim_supplier", "dim_customer", "dim_date")),
+            skew=self.skew))
+        self._frames.pop("fact_order_line", None)
+
 
 # Source read for each stored table's ``source_rows``; the calendar has none.
 _SOURCE_OF = {
@@ -365,6 +372,16 @@ def build_warehouse(spark: SparkSession, sources: SourceTables, namespace: str,
     return Warehouse(store, calendar_bounds, skew, versions)
 
 
+def with_empty_fact(warehouse: Warehouse, namespace: str, location: str) -> Warehouse:
+    """A new warehouse on the stored dimensions of another, with a fact of its own that has no rows yet."""
+    store = TableStore(warehouse.spark, namespace, location)
+    store.ensure_namespace()
+    nothing = warehouse.spark.createDataFrame([], WAREHOUSE_SCHEMAS["fact_order_line"])
+    versions = {**warehouse.versions, "fact_order_line": store.write_version("fact_order_line", nothing)}
+    store.publish(versions, WAREHOUSE_SCHEMAS)
+    return Warehouse(store, warehouse.calendar, warehouse.skew, versions)
+
+
 def attach_warehouse(spark: SparkSession, namespace: str, location: str,
                      calendar_bounds: tuple[str, str] = DEFAULT_CALENDAR) -> Warehouse:
     """Open a warehouse stored earlier at ``location`` in this session's catalog.

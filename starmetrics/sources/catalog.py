@@ -173,6 +173,10 @@ class TableStore:
         rows = self.spark.read.format(self.file_format).load(self._newest_version(MANIFEST)).collect()
         return {r["name"]: r["version"] for r in rows}
 
+    def newest(self, name: str, schema: StructType) -> DataFrame:
+        """Rows of the table's newest plain version, also one that another session stored."""
+        return self.open_version(self._newest_version(name), schema)
+
     def _is_view(self, name: str) -> bool:
         if not self.exists(name):
             return False
@@ -185,15 +189,15 @@ class TableStore:
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         base = jvm.org.apache.hadoop.fs.Path(f"{self.location}/{name}")
         fs = base.getFileSystem(conf)
-        newest, newest_time = None, -1
+        newest, newest_order = None, (-1, "")
         if fs.exists(base):
             for status in fs.listStatus(base):
                 folder = status.getPath()
                 marker = jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")
                 if status.isDirectory() and folder.getName().startswith("v-") and fs.exists(marker):
-                    committed = fs.getFileStatus(marker).getModificationTime()
-                    if committed > newest_time:
-                        newest, newest_time = folder.toString(), committed
+                    order = (fs.getFileStatus(marker).getModificationTime(), folder.getName())
+                    if order > newest_order:
+                        newest, newest_order = folder.toString(), order
         if newest is None:
             raise FileNotFoundError(f"no complete version of {name!r} under {self.location}")
         return newest
