@@ -17,11 +17,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+# Scripts, styles and comments run to the end of the page if nothing ends them.  Other elements that hold no
+# page text count only up to their own end tag, so that a forgotten one does not take the article with it.
+_OPEN = r"(?=[\s/>])(?!(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>)"
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
-    r"|<(?P<skip>script|style|noscript|template|svg|math|iframe|object|textarea|select|button|title)\b.*?(?:</(?P=skip)\s*>|\Z)"
+    rf"|<(?P<code>script|style){_OPEN}.*?(?:</(?P=code)\s*>|\Z)"
+    rf"|<(?P<plain>title|textarea|iframe){_OPEN}(?:(?!<(?P=plain)[\s/>]).)*?</(?P=plain)\s*>"
     r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>|[^>]*(?:>|\Z))",
     re.S | re.I)
+_HIDDEN = set("script style title textarea iframe noscript template svg math object select button".split())
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q "
               "s samp small span strike strong sub sup time tt u var wbr".split())
@@ -127,13 +132,31 @@ def grow(rows: np.ndarray, depth: int = 6) -> Node:
     return Node(leaf.main, best[1], float(best[2]), grow(rows[low], depth - 1), grow(rows[~low], depth - 1))
 
 
+def hidden_elements(tags: list[re.Match]) -> dict[int, int]:
+    """Positions of the start and end tags of all closed elements that hold no page text."""
+    opened: dict[str, list[int]] = {}
+    closed = {}
+    for i, m in enumerate(tags):
+        tag = (m["tag"] or "").lower()
+        if tag not in _HIDDEN:
+            continue
+        if m["end"]:
+            if opened.get(tag):
+                closed[opened[tag].pop()] = i
+        elif not m["attributes"].endswith("/>"):
+            opened.setdefault(tag, []).append(i)
+    return closed
+
+
 def blocks(page: str) -> Iterator[tuple[str, int, int, bool, bool]]:
     """Text, words, words in links, and whether in an aside or an article, of each block in page order."""
     stack: list[tuple[str, bool, bool]] = []
     parts: list[str] = []
     linked: list[str] = []
     in_link = aside = article = False
-    at = 0
+    at = shown = 0
+    tags = list(_TAG.finditer(page))
+    hidden = hidden_elements(tags)
 
     def close() -> Iterator[tuple[str, int, int, bool, bool]]:
         words = html.unescape("".join(parts)).split()
@@ -142,7 +165,9 @@ def blocks(page: str) -> Iterator[tuple[str, int, int, bool, bool]]:
         parts.clear()
         linked.clear()
 
-    for m in _TAG.finditer(page):
+    for i, m in enumerate(tags):
+        if i < shown:
+            continue
         text = page[at:m.start()]
         at = m.end()
         if text:
@@ -150,7 +175,10 @@ def blocks(page: str) -> Iterator[tuple[str, int, int, bool, bool]]:
             if in_link:
                 linked.append(text)
         tag = (m["tag"] or "").lower()
-        if not tag:
+        if i in hidden:
+            shown = hidden[i] + 1
+            at = tags[hidden[i]].end()
+        if not tag or tag in _HIDDEN:
             continue
         if tag in _INLINE:
             if tag == "a":

@@ -4,9 +4,10 @@ import hashlib
 import json
 
 import numpy as np
+import pytest
 
 from starmetrics.llm.fingerprints import compare_with_successors, fingerprint, likeness, to_text
-from starmetrics.llm.main_text import LABELLED_BLOCKS, extract_main_text, grow
+from starmetrics.llm.main_text import LABELLED_BLOCKS, extract_main_text, grow, main_text
 from starmetrics.llm.tool_calls import format_tool_calls
 
 PAGE = """<!doctype html><html><head><title>Site</title><style>p{}</style></head><body class="has-sidebar">
@@ -32,6 +33,18 @@ def test_main_text(spark):
     assert got.limit(0).count() == 0
 
 
+@pytest.mark.parametrize("before, after", [
+    ('<svg class="a"/>', ""), ("<svg-icon></svg-icon>", ""), ("<button>", ""), ("<button>", "<button>Share</button>"),
+    ("<object data='a>b' />", "<object></object>"), ("<iframe src=x>", "<iframe src=y></iframe>"), ("<title>", ""),
+    ("<svg><svg><text>Drawn</text></svg><text>Drawn</text></svg>", ""), ("<title>The <script> tag</title>", ""),
+    ("<script>if (a</b/>1) '<svg>'</script>", "<style>p{}"), ("<select><option>One</select>", "<!-- <p>Left out")])
+def test_elements_without_text_leave_the_article(before, after):
+    """Made-up pages, some with tags left open."""
+    text = "The article has a sentence of some length, and nothing around it."
+    page = f"<body>{before}<article><p>{text}</p></article>{after}</body>"
+    assert main_text(page, grow(np.array(LABELLED_BLOCKS))) == text
+
+
 def test_fingerprints_of_texts_edits_and_successors(spark):
     texts = [None, "", "x", "some words, and more words", "naïve café " * 40, "some words, and more words", "abc def " * 9000, "é" * 9]
     docs = spark.createDataFrame([(i * 7, t, "f") for i, t in enumerate(texts)], "doc_id bigint, text string, fingerprint string")
