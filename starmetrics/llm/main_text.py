@@ -39,6 +39,8 @@ _ASIDE_NAMES = re.compile(
     r"|side-?bar|nav\w*|menu|breadcrumbs?|pagination|pager|foot\w*|masthead|site-?header|top-?bar|toolbar"
     r"|comments?|respond|repl(?:y|ies)|disqus|share|sharing|social|related|recommend\w*|newsletter|subscri\w*|signup|login"
     r"|search|widget|complementary|contentinfo|copyright|legal|disclaimer|tags|author-?box)(?:$|[\s_-])", re.I)
+# Words in the names of articles that are replies to another one, or point to it.
+_REPLY_NAMES = re.compile(r"(?:^|[\s_-])(?:comments?|repl(?:y|ies)|related|recommend\w*|sponsor\w*|promo\w*)(?:$|[\s_-])", re.I)
 
 FEATURES = ("words", "link_share", "words_before", "link_share_before", "words_after", "link_share_after",
             "aside", "article")
@@ -149,11 +151,16 @@ def hidden_elements(tags: list[re.Match]) -> dict[int, int]:
 
 
 def blocks(page: str) -> Iterator[tuple[str, int, int, bool, bool]]:
-    """Text, words, words in links, and whether in an aside or an article, of each block in page order."""
-    stack: list[tuple[str, bool, bool]] = []
+    """Text, words, words in links, and whether in an aside or an article, of each block in page order.
+
+    A container can be an aside by its tag or only by its name.  The name may be
+    that of a wrapper around the whole page, so a main or article in it counts as
+    such again, other than replies: articles within an article or named so.
+    """
+    stack: list[tuple[str, bool, bool, bool]] = []
     parts: list[str] = []
     linked: list[str] = []
-    in_link = aside = article = False
+    in_link = aside = named_aside = article = False
     at = shown = 0
     tags = list(_TAG.finditer(page))
     hidden = hidden_elements(tags)
@@ -161,7 +168,7 @@ def blocks(page: str) -> Iterator[tuple[str, int, int, bool, bool]]:
     def close() -> Iterator[tuple[str, int, int, bool, bool]]:
         words = html.unescape("".join(parts)).split()
         if words:
-            yield " ".join(words), len(words), len(html.unescape(" ".join(linked)).split()), aside, article
+            yield " ".join(words), len(words), len(html.unescape(" ".join(linked)).split()), aside or named_aside, article
         parts.clear()
         linked.clear()
 
@@ -192,13 +199,18 @@ def blocks(page: str) -> Iterator[tuple[str, int, int, bool, bool]]:
             continue
         if not m["end"]:
             names = " ".join("".join(n) for n in _NAMES.findall(m["attributes"])) if "=" in m["attributes"] else ""
-            stack.append((tag, aside, article))
+            reply = tag == "article" and named_aside and (
+                any(open_tag == "article" for open_tag, *_ in stack) or bool(_REPLY_NAMES.search(names)))
+            stack.append((tag, aside, named_aside, article))
             article = article or tag in _MAIN
-            aside = (aside or tag in _ASIDE or tag == "header" and not article
-                     or tag not in _MAIN and bool(names) and bool(_ASIDE_NAMES.search(names)))
-        elif any(tag == open_tag for open_tag, _, _ in stack):
+            aside = aside or tag in _ASIDE or tag == "header" and not article
+            if tag not in _MAIN:
+                named_aside = named_aside or bool(names) and bool(_ASIDE_NAMES.search(names))
+            elif not reply:
+                named_aside = False
+        elif any(tag == open_tag for open_tag, *_ in stack):
             while True:
-                open_tag, aside, article = stack.pop()
+                open_tag, aside, named_aside, article = stack.pop()
                 if open_tag == tag:
                     break
     parts.append(page[at:])

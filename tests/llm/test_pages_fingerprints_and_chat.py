@@ -45,6 +45,18 @@ def test_elements_without_text_leave_the_article(before, after):
     assert main_text(page, grow(np.array(LABELLED_BLOCKS))) == text
 
 
+def test_wrappers_named_like_an_aside_keep_the_article():
+    """Made-up pages."""
+    tree, text = grow(np.array(LABELLED_BLOCKS)), "The article has a sentence of some length, and nothing around it."
+    comment = '<article class="comment-body"><p>I have read this with great interest, thank you very much!</p></article>'
+    for tag in ("main", "article"):
+        inner = f"<{tag}><p>{text}</p></{tag}>"
+        around = f'<div class="sidebar"><p>{text}</p></div><div id="comments">{comment}</div>'
+        assert main_text(f'<div class="content-sidebar-wrap">{inner}{around}</div>', tree) == text
+        assert main_text(f'<main><div class="social search">{inner}</div></main>{around}', tree) == text
+        assert main_text(f"<aside>{inner}</aside>", tree) == ""
+
+
 def test_fingerprints_of_texts_edits_and_successors(spark):
     texts = [None, "", "x", "some words, and more words", "naïve café " * 40, "some words, and more words", "abc def " * 9000, "é" * 9]
     docs = spark.createDataFrame([(i * 7, t, "f") for i, t in enumerate(texts)], "doc_id bigint, text string, fingerprint string")
