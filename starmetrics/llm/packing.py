@@ -24,6 +24,8 @@ from starmetrics.llm.storage import stored
 
 # How byte_bpe_50k splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Taken whole wherever a text contains it.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 PIECES = ("doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, "
           "part int, nth bigint")
 
@@ -35,7 +37,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def encoder(ranks: dict[bytes, int]) -> tiktoken.Encoding:
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
 def token_pieces(docs: DataFrame, ranks_path: str, capacity: int, end_id: int = 0) -> DataFrame:
@@ -52,7 +54,7 @@ def token_pieces(docs: DataFrame, ranks_path: str, capacity: int, end_id: int =
             encoding = encoding or encoder(sent.value)
             rows = []
             for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
-                ids = np.array([*encoding.encode_ordinary(text or ""), end_id], "<u4")
+                ids = np.array([*encoding.encode(text or "", allowed_special="all"), end_id], "<u4")
                 ends = range(len(ids) % capacity or capacity, len(ids) + 1, capacity)
                 start = 0
                 for piece, end in enumerate(ends):

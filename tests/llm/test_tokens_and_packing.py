@@ -13,7 +13,8 @@ from starmetrics.llm.packing import pack, plan_sequences
 from starmetrics.llm.token_counts import WORD, WORD_END, LongestMatch, count_tokens, read_vocabulary
 
 FOLDER = os.environ["TOKENIZER_DIR"]
-TEXTS = [None, "", " ", "It's 42 naïve cafés…", "a" * 5000, "word " * 3000, "\n\n  x\t\ty ", "日本語 ½ ² Ⅷ <|endoftext|>", "short", "short"]
+TEXTS = [None, "", " ", "It's 42 naïve cafés…", "a" * 5000, "word " * 3000, "\n\n  x\t\ty ", "日本語 ½ ² Ⅷ <|endoftext|>", "short", "short",
+         "a <|endoftext|><|endoftext|>  b<|endoftext|> \n<|endoftext|", "  <|endoftext|>  "]
 
 
 def docs(spark, texts=TEXTS):
@@ -22,7 +23,6 @@ def docs(spark, texts=TEXTS):
 
 def test_pieces_hold_the_tokens_and_fill_sequences_without_gaps(spark):
     tokenizer = Tokenizer.from_file(f"{FOLDER}/byte_bpe_50k.json")
-    tokenizer.encode_special_tokens = True
     rows = pack(docs(spark)).collect()
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for r in rows:
