@@ -129,12 +129,17 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id") -> D
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents, all columns as they are, whose language can be told."""
+    """The documents, all columns as they are, whose language can be told.
+
+    A model that had no languages to learn from leaves every text with a letter.
+    """
+    learned = model.languages != [UNDETERMINED]
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, _ = sent.value.predict(utf8(batch.column(batch.schema.names.index("text"))))
-            yield batch.filter(pa.array([n != UNDETERMINED for n in names], pa.bool_()))
+            texts = utf8(batch.column(batch.schema.names.index("text")))
+            known = [n != UNDETERMINED for n in sent.value.predict(texts)[0]] if learned else map(has_letter, texts)
+            yield batch.filter(pa.array(known, pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

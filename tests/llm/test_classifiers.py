@@ -3,7 +3,9 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_known_languages
 from starmetrics.llm import language, toxicity
 from starmetrics.llm.queries import languages, toxicity_scores
 
@@ -48,6 +50,9 @@ def test_odd_texts(spark, odd):
 def test_nothing_to_learn_from(spark, odd):
     model = language.train(odd.limit(0), odd.limit(0))
     assert {r.lang_pred for r in language.identify(odd, model).collect()} == {"und"}
+    unlabelled = odd.withColumn("lang", F.lit(None).cast("string"))
+    kept = keep_known_languages(spark, unlabelled, "")
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 4, 6, 6]
     machine = toxicity.train(odd, spark.createDataFrame([], "doc_id bigint, toxic int"))
     assert toxicity.score(odd, machine).count() == len(ODD)
     assert toxicity.score(odd.limit(0), machine).count() == 0
