@@ -232,11 +232,23 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, similarity: float = 0.8)
 
 
 def drop_near_duplicates(docs: DataFrame, n: int = 5, similarity: float = 0.8) -> DataFrame:
-    """The documents, in their own columns, with one document, the least id, left of each group.
+    """The documents, in their own columns, with exactly one left of each group.
 
-    Rows without an id stay, as do texts without words; repeated rows of one id
-    stay or go together.
+    The least id stays, rows without an id come last, and a hash of the row
+    decides among equal ids.  Texts without words are in no group and all stay.
     """
-    groups = near_duplicate_groups(docs, n, similarity)
-    gone = stored(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_gone")).distinct())
-    return docs.join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
+    row = F.xxhash64(*docs.columns).alias("_row")
+    groups = near_duplicate_groups(docs.select(row.alias("doc_id"), "text"), n, similarity).where("n_shingles > 0")
+    members = stored(groups.groupBy(F.col("doc_id").alias("_row"))
+                     .agg(F.first("component_id").alias("group"), F.count("*").alias("times"))
+                     .join(docs.select(row, "doc_id").distinct(), "_row"))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    first = stored(members.groupBy("group").agg(F.min(order).alias("least")).select("least._row"))
+    gone = stored(members.join(first, "_row", "left_anti").select("_row"))
+    repeated = stored(members.where("times > 1").join(first, "_row", "left_semi").select("_row"))
+    rows = docs.select("*", row)
+    kept = rows.join(gone, "_row", "left_anti")
+    if not repeated.isEmpty():
+        once = rows.dropDuplicates(["_row"]).join(repeated, "_row", "left_semi")
+        kept = kept.join(repeated, "_row", "left_anti").unionByName(once)
+    return kept.select(*docs.columns)

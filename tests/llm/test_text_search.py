@@ -74,7 +74,16 @@ def test_one_document_of_each_group_stays(docs):
     kept = drop_near_duplicates(docs)
     assert kept.schema == docs.schema
     expected = {i for i, (_, c) in linked(documents(), 5, 80).items() if i == c}
-    assert {r.doc_id for r in kept.collect()} == expected
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(expected)
+
+
+def test_repeated_and_unnamed_rows_leave_one_of_each_group(spark):
+    """Made-up texts."""
+    a, b, c = ("one two three four five six", "red green blue black white grey", "up down left right in out")
+    rows = [(1, a), (1, a), (2, a), (None, a), (None, b), (None, b), (2, c), (5, c), (7, None), (7, None)]
+    frame = spark.createDataFrame([(i, t, "en", 0, "a", 1) for i, t in rows], SCHEMA).repartition(3)
+    got = [(r.doc_id, r.text) for r in drop_near_duplicates(frame).collect()]
+    assert sorted(got, key=str) == sorted([(1, a), (None, b), (2, c), (7, None), (7, None)], key=str)
 
 
 def test_repeats_equal_brute_force(docs):
