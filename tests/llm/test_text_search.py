@@ -108,7 +108,8 @@ def test_texts_without_repeats_keep_their_columns(docs, spark):
     assert [r.text for r in remove_repeats(unnamed).collect()] == ["y" * 300] * 2
 
 
-def test_benchmark_words_equal_brute_force(docs, spark):
+@pytest.mark.parametrize("max_bytes", [64 << 20, 200])
+def test_benchmark_words_equal_brute_force(docs, spark, max_bytes):
     texts = dict(documents())
     items = [(7, " ".join(texts[60].split()[5:40]).upper()), (70, " ".join(texts[60].split()[20:60])), (8, "two, words!"),
              (9, None), (10, "..."), (None, "one")]
@@ -128,12 +129,13 @@ def test_benchmark_words_equal_brute_force(docs, spark):
                     hit.update(range(k, k + size))
                     found |= items_here
         expected[i] = (len(w), len(hit), sorted(found))
-    got = {r.doc_id: (r.n_words, r.n_hit, list(r["items"])) for r in find_benchmark_text(docs, benchmark).collect()}
+    got = {r.doc_id: (r.n_words, r.n_hit, list(r["items"])) for r in find_benchmark_text(docs, benchmark, max_bytes=max_bytes).collect()}
     assert got == expected and sum(h > 0 for _, h, _ in got.values()) > 1
-    clean = remove_benchmark_text(docs, benchmark)
+    clean = remove_benchmark_text(docs, benchmark, max_bytes=max_bytes)
+    assert max_bytes > 200 or {tuple(r) for r in clean.collect()} == {tuple(r) for r in remove_benchmark_text(docs, benchmark).collect()}
     changed = {r.doc_id for r in clean.collect() if r.text != texts[r.doc_id]}
     assert changed == {i for i, (_, h, _) in expected.items() if h}
-    whole = remove_benchmark_text(docs, benchmark, drop_documents=True)
+    whole = remove_benchmark_text(docs, benchmark, max_bytes=max_bytes, drop_documents=True)
     assert {r.doc_id for r in whole.collect()} == set(texts) - changed
 
 
