@@ -82,19 +82,19 @@ def format_tool_calls(messages: DataFrame, schemas: dict[str, dict[str, Any]]) -
     and ``uses`` (ids of calls whose results the arguments need).  An assistant row
     with a ``call_id`` is a call, a tool row its result; both are joined by
     conversation and id.  The first call of an id counts, by turn and then
-    arguments.  Rows without a conversation are left out.
+    arguments.  Rows without a conversation are linked with nothing.
 
     Returns ``conv_id, ready, depth, turn`` (sort by these: calls follow what they
     use, results follow their call), ``role, status`` and ``message``.  ``status``
     is ``ok``, or what is wrong: ``no result``, ``no call``, ``repeated call``,
-    ``unknown tool``, ``circular``, or the first problem with the arguments.
+    ``unknown tool``, ``circular``, ``no conversation``, or the first problem with the arguments.
     """
-    rows = messages.where("conv_id is not null").select(
+    rows = messages.select(
         "conv_id", F.coalesce("turn", F.lit(0)).cast("bigint").alias("turn"), "role", "text", "call_id", "tool", "arguments",
         F.coalesce("uses", F.array().cast("array<string>")).alias("uses"))
     is_call = F.coalesce((F.col("role") == "assistant") & F.col("call_id").isNotNull(), F.lit(False))
     is_result = F.coalesce((F.col("role") == "tool") & F.col("call_id").isNotNull(), F.lit(False))
-    first = (rows.where(is_call).groupBy("conv_id", "call_id")
+    first = (rows.where(is_call & F.col("conv_id").isNotNull()).groupBy("conv_id", "call_id")
              .agg(F.min(F.struct("turn", "arguments", "tool", "uses")).alias("c")).select("conv_id", "call_id", "c.*"))
     answered = rows.where(is_result).select("conv_id", "call_id").distinct().withColumn("answered", F.lit(True))
     calls = (_ordered_calls(first).join(first.select("conv_id", "call_id", F.col("turn").alias("call_turn"),
@@ -104,7 +104,7 @@ def format_tool_calls(messages: DataFrame, schemas: dict[str, dict[str, Any]]) -
               .withColumn("link", F.when(F.col("kind") != "plain", F.col("call_id")))
               .join(calls.withColumnRenamed("call_id", "link"), ["conv_id", "link"], "left"))
     repeated = (F.col("turn") != F.col("call_turn")) | ~F.col("arguments").eqNullSafe(F.col("call_arguments"))
-    status = (F.when(F.col("kind") == "plain", "ok").when(F.col("called").isNull(), "no call")
+    status = (F.when(F.col("conv_id").isNull(), "no conversation").when(F.col("kind") == "plain", "ok").when(F.col("called").isNull(), "no call")
               .when(F.col("kind") == "result", "ok").when(repeated, "repeated call")
               .when(F.col("ready").isNull(), "circular").when(F.col("answered").isNull(), "no result").otherwise("ok"))
     step = F.coalesce(F.col("depth") * 2 + F.when(F.col("kind") == "result", 1).otherwise(0), F.lit(0))

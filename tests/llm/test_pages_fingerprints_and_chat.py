@@ -90,12 +90,15 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
         (1, 4, "tool", "?", "nobody", None, None, None),
         call(5, "bad", '{"a": true}'), call(5, "broken", "{"), call(5, "odd", "{}", None, "sing"), call(5, "lonely", '{"a": 1}'),
         call(6, "x", '{"a": 1}', ["y"]), call(6, "y", '{"a": 1}', ["x"]), call(7, "first", '{"a": 9}'),
-        (None, None, None, None, None, None, None, None), (2, None, None, None, None, None, None, None),
+        (None, None, None, None, None, None, None, None), (None, 1, "user", "Hi", None, None, None, None),
+        (None, 2, "assistant", None, "lost", "add", '{"a": 1}', None), (None, 3, "tool", "1", "lost", None, None, None), (2, None, None, None, None, None, None, None),
     ]
     frame = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string, call_id string, tool string, "
                                         "arguments string, uses array<string>")
     got = format_tool_calls(frame, SCHEMAS).orderBy("conv_id", "ready", "depth", "turn").collect()
-    assert len(got) == len(rows) - 1
+    assert len(got) == len(rows)
+    assert [r.status for r in got if r.conv_id is None] == ["no conversation"] * 4
+    got = [r for r in got if r.conv_id is not None]
     ids = [m.get("tool_call_id") or m["tool_calls"][0]["id"] for m in (json.loads(r.message) for r in got) if len(m) > 2 or "tool_calls" in m]
     assert ids.index("first") < ids.index("second")
     status = {(json.loads(r.message).get("tool_calls") or [{"id": None}])[0]["id"]: r.status for r in got if r.turn != 7}
