@@ -11,6 +11,7 @@ from starmetrics.llm import language, toxicity
 from starmetrics.llm.decontamination import find_benchmark_text
 from starmetrics.llm.fingerprints import compare_with_successors
 from starmetrics.llm.main_text import extract_main_text
+from starmetrics.llm.mixing import source_mix
 from starmetrics.llm.near_duplicates import near_duplicate_groups
 from starmetrics.llm.packing import pack
 from starmetrics.llm.repeats import without_repeats
@@ -76,3 +77,9 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = _table(spark, folder, "documents"), _id_class(3) == 1
     model = language.train(docs, docs.where(~held_out))
     return language.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def source_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Mix the sources of all documents to target weights; at most two copies of a document."""
+    mix = source_mix(_table(spark, folder, "documents"), weights=(5, 2, 1), share=1.5, most=2)
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken"))
