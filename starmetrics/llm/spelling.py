@@ -9,40 +9,66 @@ leave out gives a signature, equal signatures are joined, and the edit is verifi
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+from collections.abc import Iterator
 from itertools import combinations
-from string import ascii_lowercase, ascii_uppercase
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmetrics.llm.batches import list_array
+from starmetrics.llm.hashing import mix
 from starmetrics.llm.storage import stored
 
-LETTERS = "[A-Za-zÀ-ÿ]+"
+LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
 _PARTS = 7
+_LEFT_OUT = [(p,) for p in range(_PARTS)] + list(combinations(range(_PARTS), 2))
 
 
-def count_words(docs: DataFrame, shortest: int, rarest: int) -> DataFrame:
-    """``word`` and its occurrences ``n`` over the whole texts; A-Z count as a-z, other letters stay.
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words and their occurrences in each batch of texts."""
+    for batch in batches:
+        runs, words = Counter(), Counter()
+        for text in batch.column(0):
+            runs.update(LETTERS.findall(text.as_py() or ""))
+        for run, n in runs.items():
+            words[run.encode().lower().decode()] += n  # bytes know no letters but A-Z
+        yield pa.RecordBatch.from_arrays([pa.array(words.keys(), pa.string()), pa.array(words.values(), pa.int64())],
+                                         names=["word", "n"])
 
-    Runs of letters are counted as written before they are lower-cased, so that
-    each spelling is lower-cased once.
-    """
-    runs = docs.select(F.explode(F.regexp_extract_all("text", F.lit(LETTERS), F.lit(0))).alias("run")).groupBy("run").count()
-    return runs.groupBy(F.translate("run", ascii_uppercase, ascii_lowercase).alias("word")).agg(F.sum("count").alias("n")).where(
-        (F.char_length("word") >= shortest) & (F.col("n") >= rarest))
 
+def count_words(docs: DataFrame, shortest: int, rarest: int) -> DataFrame:
+    """``word`` and its occurrences ``n`` over the whole texts; A-Z count as a-z, other letters stay."""
+    counts = docs.select("text").mapInArrow(_count, "word string, n bigint").where(F.char_length("word") >= shortest)
+    return counts.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= rarest)
 
-def _signatures() -> F.Column:
-    """Hashes of which words one edit apart share at least one."""
-    part = lambda p: F.array_join(F.filter("letters", lambda c: F.ascii(c) % _PARTS == p), "")
-    parts, length = [part(p) for p in range(_PARTS)], F.size("letters")
 
-    def agreeing(left_out: tuple[int, ...], longer: F.Column) -> F.Column:
-        kept = [parts[p] for p in range(_PARTS) if p not in left_out]
-        return F.xxhash64(F.lit(repr(left_out)), longer, *kept)
+def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add hashes of which words one edit apart share at least one.
 
-    return F.array(*[agreeing(pair, length) for pair in combinations(range(_PARTS), 2)],
-                   *[agreeing((p,), longer) for p in range(_PARTS) for longer in (length, length + 1)])
+    The letters of a part are hashed by the sum of a random number for each, so that
+    leaving out a part is a subtraction.
+    """
+    for batch in batches:
+        lengths = pc.utf8_length(batch.column(0)).to_numpy(zero_copy_only=False).astype(np.uint64)
+        letters = np.frombuffer("".join(batch.column(0).to_pylist()).encode("utf-32-le"), np.uint32).astype(np.uint64)
+        ends, values = np.cumsum(lengths).astype(np.int64), mix(letters)
+        parts = []
+        for part in range(_PARTS):
+            sums = np.r_[np.uint64(0), np.cumsum(np.where(letters % np.uint64(_PARTS) == part, values, np.uint64(0)))]
+            parts.append(np.diff(sums[np.r_[0, ends]]))
+        signed = []
+        for number, left_out in enumerate(_LEFT_OUT):
+            kept = sum(parts) - sum(parts[p] for p in left_out)
+            for longer in (lengths, lengths + np.uint64(1)) if len(left_out) == 1 else (lengths,):
+                signed.append(mix(kept + mix(longer * np.uint64(len(_LEFT_OUT)) + np.uint64(number))))
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns, list_array(np.stack(signed, 1).ravel().view(np.int64), np.full(len(lengths), len(signed)))],
+            names=["word", "n", "signatures"])
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -50,10 +76,13 @@ def near_words(words: DataFrame) -> DataFrame:
 
     Returns ``word``, ``n``, ``near`` and ``near_n``, each pair in both directions.
     """
-    letters = F.array_sort(F.filter(F.split("word", ""), lambda c: c != ""))
-    signed = stored(words.withColumn("letters", letters).select(F.explode(_signatures()).alias("signature"), "word", "n"))
+    signed = stored(words.select("word", "n").mapInArrow(_sign, "word string, n bigint, signatures array<bigint>"))
+    signed = signed.select(F.explode("signatures").alias("signature"), "word", "n")
+    # One edit leaves the first or the last half of the shorter word as it was, which is quicker to see.
+    half = "least(char_length(a.word), char_length(b.word)) div 2"
     pairs = signed.alias("a").join(signed.alias("b"), "signature").where(
-        "a.word < b.word and levenshtein(a.word, b.word, 1) = 1").select(
+        f"a.word < b.word and (left(a.word, {half}) = left(b.word, {half}) or right(a.word, {half}) = right(b.word, {half})) "
+        "and levenshtein(a.word, b.word, 1) = 1").select(
         F.struct("a.word", "a.n").alias("a"), F.struct("b.word", "b.n").alias("b")).distinct()
     return pairs.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("p")
                         ).select("p.a.word", "p.a.n", F.col("p.b.word").alias("near"), F.col("p.b.n").alias("near_n"))
