@@ -3,8 +3,9 @@
 Words that differ by one letter have nearly the same letters.  Seen as a binary
 vector over its letters, a word changes in one place when a letter is inserted or
 deleted and in two when one is replaced.  The alphabet is dealt into parts; such
-words then agree on all parts but one, or all but two.  Each choice of the parts to
-leave out gives a signature, equal signatures are joined, and the edit is verified.
+words then agree on all parts but one, or all but two.  An edit also leaves the first or the
+last half of the shorter word as it was.  Each choice of the parts to leave out and
+the half to keep gives a signature; equal ones are joined and the edit is verified.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from starmetrics.llm.hashing import mix
 from starmetrics.llm.storage import stored
 
 LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
-_PARTS = 7
+_PARTS = 4
 _LEFT_OUT = [(p,) for p in range(_PARTS)] + list(combinations(range(_PARTS), 2))
 
 
@@ -47,6 +48,11 @@ def count_words(docs: DataFrame, shortest: int, rarest: int) -> DataFrame:
     return counts.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= rarest)
 
 
+def _sums(values: np.ndarray) -> np.ndarray:
+    """Sums of all before each position; differences of them are sums of runs."""
+    return np.r_[np.uint64(0), np.cumsum(values, dtype=np.uint64)]
+
+
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add hashes of which words one edit apart share at least one.
 
@@ -54,18 +60,22 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     leaving out a part is a subtraction.
     """
     for batch in batches:
-        lengths = pc.utf8_length(batch.column(0)).to_numpy(zero_copy_only=False).astype(np.uint64)
+        lengths = pc.utf8_length(batch.column(0)).to_numpy(zero_copy_only=False).astype(np.int64)
         letters = np.frombuffer("".join(batch.column(0).to_pylist()).encode("utf-32-le"), np.uint32).astype(np.uint64)
-        ends, values = np.cumsum(lengths).astype(np.int64), mix(letters)
-        parts = []
-        for part in range(_PARTS):
-            sums = np.r_[np.uint64(0), np.cumsum(np.where(letters % np.uint64(_PARTS) == part, values, np.uint64(0)))]
-            parts.append(np.diff(sums[np.r_[0, ends]]))
+        edges = np.r_[0, np.cumsum(lengths)]
+        start, end, at = edges[:-1], edges[1:], np.arange(len(letters))
+        in_part = [_sums(np.where(letters % np.uint64(_PARTS) == part, mix(letters), np.uint64(0))) for part in range(_PARTS)]
+        parts = [sums[end] - sums[start] for sums in in_part]
+        from_start, to_end = (_sums(mix(letters + (np.abs(at - np.repeat(edge, lengths)).astype(np.uint64) << np.uint64(32))))
+                              for edge in (start, end))
         signed = []
         for number, left_out in enumerate(_LEFT_OUT):
             kept = sum(parts) - sum(parts[p] for p in left_out)
-            for longer in (lengths, lengths + np.uint64(1)) if len(left_out) == 1 else (lengths,):
-                signed.append(mix(kept + mix(longer * np.uint64(len(_LEFT_OUT)) + np.uint64(number))))
+            for longer in (lengths, lengths + 1) if len(left_out) == 1 else (lengths,):
+                half = (longer - (len(left_out) == 1)) // 2
+                case = mix((longer * len(_LEFT_OUT) + number).astype(np.uint64))
+                signed += [mix(mix(kept + case) + from_start[start + half] - from_start[start]),
+                           mix(mix(kept - case) + to_end[end] - to_end[end - half])]
         yield pa.RecordBatch.from_arrays(
             [*batch.columns, list_array(np.stack(signed, 1).ravel().view(np.int64), np.full(len(lengths), len(signed)))],
             names=["word", "n", "signatures"])
@@ -78,11 +88,8 @@ def near_words(words: DataFrame) -> DataFrame:
     """
     signed = stored(words.select("word", "n").mapInArrow(_sign, "word string, n bigint, signatures array<bigint>"))
     signed = signed.select(F.explode("signatures").alias("signature"), "word", "n")
-    # One edit leaves the first or the last half of the shorter word as it was, which is quicker to see.
-    half = "least(char_length(a.word), char_length(b.word)) div 2"
     pairs = signed.alias("a").join(signed.alias("b"), "signature").where(
-        f"a.word < b.word and (left(a.word, {half}) = left(b.word, {half}) or right(a.word, {half}) = right(b.word, {half})) "
-        "and levenshtein(a.word, b.word, 1) = 1").select(
+        "a.word < b.word and levenshtein(a.word, b.word, 1) = 1").select(
         F.struct("a.word", "a.n").alias("a"), F.struct("b.word", "b.n").alias("b")).distinct()
     return pairs.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("p")
                         ).select("p.a.word", "p.a.n", F.col("p.b.word").alias("near"), F.col("p.b.n").alias("near_n"))
