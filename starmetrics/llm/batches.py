@@ -6,10 +6,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 JOINED_BYTES = 1 << 18
 
 
+def plainly_named(docs: DataFrame) -> DataFrame:
+    """The same columns; those that text operators do not use get names that clash with nothing."""
+    used = ("doc_id", "text", "n_chars")
+    return docs.toDF(*[c if c in used else f"column{i}" for i, c in enumerate(docs.columns)])
+
+
 def utf8(texts: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of each text; a null is an empty text."""
     kind = pa.large_binary() if pa.types.is_large_string(texts.type) else pa.binary()

@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmetrics.llm.batches import joined, list_array, utf8
+from starmetrics.llm.batches import joined, list_array, plainly_named, utf8
 from starmetrics.llm.hashing import byte_values, window_hashes, word_hashes
 from starmetrics.llm.storage import stored
 
@@ -205,6 +205,7 @@ def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, n: int = 10, ma
     is such a column, counts the rest); with ``drop_documents`` a document with
     any hit goes as a whole.  Other documents stay as they are, nulls included.
     """
+    given, docs = docs.columns, plainly_named(docs)
     searched, index = _with_hits(docs, benchmark, n, max_bytes)
     names = docs.columns
 
@@ -224,7 +225,7 @@ def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, n: int = 10, ma
                 batch = with_texts(batch, {i: without_spans(texts[i], spans) for i, spans in cut.items()})
             yield batch
 
-    return searched.mapInArrow(clean, docs.schema)
+    return searched.mapInArrow(clean, docs.schema).toDF(*given)
 
 
 def without_spans(text: bytes, spans: list[tuple[int, int]]) -> bytes:

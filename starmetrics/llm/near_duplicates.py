@@ -6,8 +6,8 @@ differ.  Cut the hash space into more parts than that, and similar sets agree
 on a whole part, whose contents are their common signature.
 
 Equal sets are one node throughout.  Within each group of sets that share a
-signature, all are compared with the first; linked ones form components, and only
-sets of different components are then compared with each other.  A bit sketch
+signature, all are compared with the most typical one; linked ones form components,
+and only sets outside its component are then compared with the others.  A bit sketch
 that bounds the difference from below rejects most candidates without their sets.
 """
 
@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmetrics.llm.batches import joined, list_array, utf8
+from starmetrics.llm.batches import joined, list_array, plainly_named, utf8
 from starmetrics.llm.components import components
 from starmetrics.llm.hashing import byte_values, mix, window_hashes, word_hashes
 from starmetrics.llm.storage import stored
@@ -146,6 +146,18 @@ def _with_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["signature", "first", "key"])
 
 
+def _by_most_typical(shared: DataFrame) -> DataFrame:
+    """Groups around the set that shares most signatures: each further set of a signature beside its ``first``.
+
+    Copies with edits of their own are nearer to the text they come from than to
+    each other, and that text shares more signatures than any of them.
+    """
+    both = shared.select("signature", F.explode(F.array_distinct(F.array("first", "key"))).alias("key")).distinct()
+    typical = both.groupBy("key").agg(F.count("*").alias("n"))
+    first = both.join(typical, "key").groupBy("signature").agg(F.max(F.struct("n", "key"))["key"].alias("first"))
+    return both.join(first, "signature").where("key <> first").select("first", "key").distinct()
+
+
 def _may_reach(percent: int) -> F.Column:
     """Whether sizes and sketches of columns x and y allow the similarity."""
     differ = sum((F.bit_count(F.col("x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i])) for i in range(_SKETCH_WORDS)),
@@ -162,7 +174,7 @@ def _verified(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, n: int, perce
                     .join(nodes, "key").select("key", "doc_id"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(i, _ROWS) for whole in batches for i in range(0, whole.num_rows, _ROWS)):
             found = list(shingle_sets(utf8(batch.column(1)), n))
             if found:
                 yield pa.RecordBatch.from_arrays(
@@ -199,23 +211,23 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, similarity: float = 0.8)
                     .mapInArrow(_with_first, "signature bigint, first bigint, key bigint"))
 
     described_nodes = nodes.select("key", F.struct("n_shingles", "sketch").alias("about"))
-    pairs = (shared.select("first", "key").distinct()
-             .join(described_nodes.withColumnsRenamed({"key": "first", "about": "x"}), "first")
+    groups = stored(_by_most_typical(shared))
+    pairs = (groups.join(described_nodes.withColumnsRenamed({"key": "first", "about": "x"}), "first")
              .join(described_nodes.withColumnRenamed("about", "y"), "key")
              .where(_may_reach(percent)).select(F.col("first").alias("a"), F.col("key").alias("b")))
     links = stored(_verified(docs, nodes, pairs, n, percent))
     roots = components(links)
 
-    # Members of each signature with their components; those outside the first one's component against all others.
+    # Members of each group with their components; those outside the first one's component against all others.
     about = stored(described_nodes.join(roots.withColumnRenamed("node", "key"), "key", "left")
                    .select("key", "about", F.coalesce("root", "key").alias("root")))
-    members = shared.join(about, "key").join(
+    members = groups.join(about, "key").join(
         about.select(F.col("key").alias("first"), F.col("root").alias("first_root")), "first")
     outside = members.where("root <> first_root").select(
-        "signature", F.col("key").alias("a"), F.col("root").alias("a_root"), F.col("about").alias("x"))
-    inside = members.select("signature", F.col("key").alias("b"), F.col("root").alias("b_root"),
+        "first", F.col("key").alias("a"), F.col("root").alias("a_root"), F.col("about").alias("x"))
+    inside = members.select("first", F.col("key").alias("b"), F.col("root").alias("b_root"),
                             (F.col("root") != F.col("first_root")).alias("b_outside"), F.col("about").alias("y"))
-    rest = (outside.join(inside, "signature")
+    rest = (outside.join(inside, "first")
             .where((F.col("a_root") != F.col("b_root")) & (~F.col("b_outside") | (F.col("a") < F.col("b"))) & _may_reach(percent))
             .select("a", "b"))
     more = _verified(docs, nodes, rest, n, percent)
@@ -237,7 +249,8 @@ def drop_near_duplicates(docs: DataFrame, n: int = 5, similarity: float = 0.8) -
     The least id stays, rows without an id come last, and a hash of the row
     decides among equal ids.  Texts without words are in no group and all stay.
     """
-    row = F.xxhash64(*docs.columns).alias("_row")
+    names, docs = docs.columns, plainly_named(docs)
+    row = F.xxhash64(*[F.to_json(c) if "map<" in kind else F.col(c) for c, kind in docs.dtypes]).alias("_row")
     groups = near_duplicate_groups(docs.select(row.alias("doc_id"), "text"), n, similarity).where("n_shingles > 0")
     members = stored(groups.groupBy(F.col("doc_id").alias("_row"))
                      .agg(F.first("component_id").alias("group"), F.count("*").alias("times"))
@@ -251,4 +264,4 @@ def drop_near_duplicates(docs: DataFrame, n: int = 5, similarity: float = 0.8) -
     if not repeated.isEmpty():
         once = rows.dropDuplicates(["_row"]).join(repeated, "_row", "left_semi")
         kept = kept.join(repeated, "_row", "left_anti").unionByName(once)
-    return kept.select(*docs.columns)
+    return kept.select(*docs.columns).toDF(*names)

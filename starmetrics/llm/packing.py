@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -26,6 +27,8 @@ from starmetrics.llm.storage import stored
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Taken whole wherever a text contains it.
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
+# Longer runs of white space exceed the stack of the expression above.
+_LONG_BLANK = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
 PIECES = ("doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, "
           "part int, nth bigint")
 
@@ -40,6 +43,20 @@ def encoder(ranks: dict[bytes, int]) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
+def encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """Token ids of a text, also of one with very long white space.
+
+    All of such a run is one piece, but for the last character where more text follows.
+    """
+    ids, at = [], 0
+    for blank in _LONG_BLANK.finditer(text):
+        end = blank.end() - (blank.end() < len(text))
+        ids += encoding.encode(text[at:blank.start()], allowed_special="all")
+        ids += encoding._encode_single_piece(text[blank.start():end])
+        at = end
+    return ids + encoding.encode(text[at:], allowed_special="all") if at else encoding.encode(text, allowed_special="all")
+
+
 def token_pieces(docs: DataFrame, ranks_path: str, capacity: int, end_id: int = 0) -> DataFrame:
     """Tokens of every text plus an end id, cut where they exceed the capacity.
 
@@ -54,7 +71,7 @@ def token_pieces(docs: DataFrame, ranks_path: str, capacity: int, end_id: int =
             encoding = encoding or encoder(sent.value)
             rows = []
             for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
-                ids = np.array([*encoding.encode(text or "", allowed_special="all"), end_id], "<u4")
+                ids = np.array([*encode(encoding, text or ""), end_id], "<u4")
                 ends = range(len(ids) % capacity or capacity, len(ids) + 1, capacity)
                 start = 0
                 for piece, end in enumerate(ends):

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmetrics.llm.batches import joined, utf8
+from starmetrics.llm.batches import joined, plainly_named, utf8
 from starmetrics.llm.decontamination import with_texts, without_spans
 from starmetrics.llm.hashing import rolling_hashes, span_hashes
 from starmetrics.llm.storage import stored
@@ -263,6 +263,7 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
 
     Cuts keep to whole characters: a character that is cut in part goes.
     """
+    names, docs = docs.columns, plainly_named(docs)
     columns = docs.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -273,4 +274,4 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
             yield with_texts(batch.select(columns), changed)
 
     return (_named(docs).join(repeated_spans(docs, length), "doc_id", "left").mapInArrow(cut, docs.schema)
-            .union(docs.where("doc_id is null")))
+            .union(docs.where("doc_id is null"))).toDF(*names)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from typing import Any
 
@@ -12,15 +13,18 @@ from pyspark.sql import functions as F
 
 from starmetrics.llm.storage import stored
 
+_HALF_PAIR = re.compile("[\ud800-\udfff]")
 _TYPES: dict[str, Any] = {"object": dict, "array": list, "string": str, "boolean": bool, "null": type(None),
                           "integer": int, "number": (int, float)}
 
 
 def problems(value: Any, schema: dict[str, Any], at: str = "arguments") -> Iterator[str]:
     """What in a JSON value breaks a JSON schema (type, enum, properties, required, additionalProperties, items)."""
-    kind = schema.get("type")
-    if kind and (not isinstance(value, _TYPES[kind]) or isinstance(value, bool) and kind in ("integer", "number")):
-        yield f"{at} is not of type {kind}"
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(isinstance(value, _TYPES[kind]) and not (isinstance(value, bool) and kind in ("integer", "number"))
+                         for kind in kinds):
+        yield f"{at} is not of type {' or '.join(kinds)}"
         return
     if "enum" in schema and value not in schema["enum"]:
         yield f"{at} is not one of the allowed values"
@@ -38,8 +42,24 @@ def problems(value: Any, schema: dict[str, Any], at: str = "arguments") -> Itera
 
 
 def canonical(value: Any) -> str:
-    """JSON with sorted keys and no blanks, so equal values are equal strings."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    """JSON with sorted keys and no blanks, so equal values are equal strings.
+
+    Half a surrogate pair, which UTF-8 cannot hold, becomes a replacement character.
+    """
+    return _HALF_PAIR.sub("\ufffd", json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False))
+
+
+def _parsed(arguments: str) -> Any:
+    """A JSON value that can be written again; ValueError for anything else, NaN and infinity included."""
+    def refuse(constant: str) -> None:
+        raise ValueError(constant)
+
+    try:
+        value = json.loads(arguments, parse_constant=refuse)
+        json.dumps([value, value])  # a value at the limit of nesting could be read but not written
+        return value
+    except RecursionError:
+        raise ValueError("nested too deeply") from None
 
 
 def _ordered_calls(calls: DataFrame) -> DataFrame:
@@ -121,7 +141,7 @@ def format_tool_calls(messages: DataFrame, schemas: dict[str, dict[str, Any]]) -
                     message["tool_call_id"] = call_id
                 elif kind == "call":
                     try:
-                        value = json.loads(arguments or "{}")
+                        value = _parsed(arguments or "{}")
                         wrong = next(problems(value, schemas[tool]), None) if tool in schemas else "unknown tool"
                     except ValueError:
                         value, wrong = arguments, "arguments are not JSON"

@@ -108,3 +108,19 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert '{"content":null,"role":"assistant","tool_calls":[{"arguments":{"a":1,"b":[1,2.5]},"id":"second","name":"add"}]}' in [
         r.message for r in got]
     assert format_tool_calls(frame.limit(0), SCHEMAS).count() == 0
+
+
+def test_odd_arguments_of_tool_calls_stop_nothing(spark):
+    """Made-up arguments: half an emoji, very deep nesting, not a number, and a value that may be null."""
+    schemas = {"say": {"type": "object", "properties": {"to": {"type": ["string", "null"]}}}}
+    deep = '{"to":' * 100_000 + "1" + "}" * 100_000
+    arguments = ['{"to": "\\ud83d"}', deep, '{"to": NaN}', '{"to": null}', '{"to": 1}']
+    rows = [(1, i, role, None, str(i), "say", a if role == "assistant" else None, None)
+            for i, a in enumerate(arguments) for role in ("assistant", "tool")]
+    frame = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string, call_id string, tool string, "
+                                        "arguments string, uses array<string>")
+    got = {r.turn: r for r in format_tool_calls(frame, schemas).where("role = 'assistant'").collect()}
+    assert [got[i].status for i in range(5)] == ["ok", "arguments are not JSON", "arguments are not JSON", "ok",
+                                                 "arguments.to is not of type string or null"]
+    assert json.loads(got[0].message)["tool_calls"][0]["arguments"] == {"to": "�"}
+    assert json.loads(got[2].message)["tool_calls"][0]["arguments"] == '{"to": NaN}'

@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmetrics.llm.decontamination import find_benchmark_text, remove_benchmark_text
 from starmetrics.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -139,6 +140,23 @@ def test_benchmark_words_equal_brute_force(docs, spark, max_bytes):
     assert {r.doc_id for r in whole.collect()} == set(texts) - changed
 
 
+@pytest.mark.parametrize("max_bytes", [64 << 20, 20])
+def test_stages_keep_columns_of_any_name_and_type(spark, max_bytes):
+    """Made-up texts: two near copies, and a passage that is also in the benchmark."""
+    passage = " ".join(f"word{i}" for i in range(40))
+    rows = [(1, {"k": 1}, passage, 1, "a"), (2, {"k": 2}, passage + " end", 2, "b"), (3, None, "other text " + passage[:150], 3, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, _row map<string,int>, text string, `_key.x` int, _spans string").withColumn(
+        "_hits", F.lit(1))
+    benchmark = spark.createDataFrame([(1, passage[:90]), (2, "nothing of this is in any text")], "item_id bigint, text string")
+    kept = drop_near_duplicates(docs)
+    assert kept.schema == docs.schema and {r.doc_id for r in kept.collect()} == {1, 3}
+    clean = remove_repeats(docs)
+    assert clean.schema == docs.schema and {r.doc_id: r[3] for r in clean.collect()} == {1: 1, 2: 2, 3: 3}
+    clean = remove_benchmark_text(docs, benchmark, max_bytes=max_bytes)
+    assert clean.schema == docs.schema and {(r.doc_id, r._spans) for r in clean.collect()} == {(1, "a"), (2, "b"), (3, None)}
+    assert all("word1 " not in r.text for r in clean.collect())
+
+
 def test_empty_tables(docs, spark):
     none = docs.limit(0)
     benchmark = spark.createDataFrame([], "item_id bigint, text string")

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from starmetrics.llm.packing import pack, plan_sequences
+from starmetrics.llm.packing import encode, encoder, pack, plan_sequences, read_ranks
 from starmetrics.llm.token_counts import WORD, WORD_END, LongestMatch, count_tokens, read_vocabulary
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -46,6 +46,12 @@ def test_pieces_hold_the_tokens_and_fill_sequences_without_gaps(spark):
     assert pack(docs(spark, [])).count() == 0
 
 
+def test_very_long_white_space_has_the_tokens_of_the_tokenizer():
+    tokenizer, encoding = Tokenizer.from_file(f"{FOLDER}/byte_bpe_50k.json"), encoder(read_ranks(f"{FOLDER}/byte_bpe_50k.tiktoken"))
+    for text in (" " * 1_000_000, "a" + "\n" * 1_000_000 + "b  c", "x  " + " \t" * 60_000 + " word \n" + " " * 100_000 + "<|endoftext|> "):
+        assert encode(encoding, text) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_plans_use_every_piece_and_few_sequences():
     rng = random.Random(2)
     for n, longest in ((1, 10), (30, 100), (500, 100), (5000, 60)):
