@@ -504,12 +504,19 @@ def fact_delivery_append(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_stream_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stream src_lineitem into a fact table through the stored dimensions."""
-    wh = warehouse_for(spark, source_dir)
-    root = f"{workspace(spark, source_dir)}/stream-load/{wh.build}"
+    """Stream src_lineitem into the fact of a warehouse that starts without lines, and return the fact.
+
+    A later call goes on where the last one stopped.
+    """
+    built = warehouse_for(spark, source_dir)
+    root = f"{workspace(spark, source_dir)}/stream-load/{built.build}"
+    name = f"starmetrics_stream_{_namespace_tag(spark, source_dir)}_{built.build}"
+    try:
+        growing = attach_warehouse(spark, name, f"{root}/warehouse")
+    except FileNotFoundError:
+        growing = with_empty_fact(built, name, f"{root}/warehouse")
     return fact_stream.run_fact_stream_load(
-        spark, wh, sources(spark, source_dir).path("lineitem"), f"{root}/fact_order_line",
-        f"{root}/lineitem_quarantine", f"{root}/_checkpoint")
+        spark, growing, sources(spark, source_dir).path("lineitem"), f"{root}/lineitem_quarantine", f"{root}/_checkpoint")
 
 
 def streaming_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -517,5 +524,5 @@ def streaming_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = warehouse_for(spark, source_dir)
     root = f"{workspace(spark, source_dir)}/stream-daily/{wh.build}"
     return fact_stream.run_daily_revenue(
-        spark, wh, sources(spark, source_dir).path("lineitem"), f"{root}/updates",
+        spark, wh, sources(spark, source_dir).path("lineitem"), f"{root}/totals",
         f"{root}/_checkpoint")

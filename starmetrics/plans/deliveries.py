@@ -20,7 +20,7 @@ def append_by_arrival_year(warehouse: Warehouse, lineitem: DataFrame) -> DataFra
     arrivals = lineitem.groupBy(F.year("l_ingest_ts").alias("year")).count().orderBy("year").collect()
     for year, records in arrivals:
         warehouse.append_lines(lineitem.where(
-            f"l_ingest_ts >= timestamp_ntz'{year:04d}-01-01' and l_ingest_ts < timestamp_ntz'{year + 1:04d}-01-01'"))
+            f"l_ingest_ts >= timestamp_ntz'{year:04d}-01-01' and l_ingest_ts < timestamp_ntz'{year + 1:04d}-01-01'"), f"arrivals of {year}")
         lines, orders, net = bind_order_metrics(warehouse.tables()).query(
             measures=["Total Line Items", "Total Orders", "Total Net Amount"]).first()
         report.append((year, records, lines - before, lines, orders, net or 0))

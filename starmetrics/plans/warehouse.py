@@ -34,7 +34,7 @@ from starmetrics.functions import amounts, calendar
 from starmetrics.operators.lookups import lookup_dates, lookup_key, with_geography
 from starmetrics.operators.skew import hot_keys
 from starmetrics.operators.surrogate_keys import with_surrogate_key
-from starmetrics.sources.catalog import Layout, TableStore
+from starmetrics.sources.catalog import Build, Layout, TableStore
 from starmetrics.sources.schemas import MONEY, RATE, WAREHOUSE_SCHEMAS
 from starmetrics.sources.tables import SourceTables, conform
 
@@ -267,13 +267,13 @@ class Warehouse:
     store: TableStore
     calendar: tuple[str, str] = DEFAULT_CALENDAR
     skew: LoadSkew | None = None
-    versions: dict[str, str] = field(default_factory=dict)
+    stored: Build = field(default_factory=lambda: Build({}))
     _frames: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     @property
     def build(self) -> str:
         """A name for this build, different for every build of a location."""
-        return hashlib.sha1(repr(sorted(self.versions.items())).encode()).hexdigest()[:12]
+        return hashlib.sha1(repr([self.stored.versions[name] for name in DIMENSIONS]).encode()).hexdigest()[:12]
 
     @property
     def spark(self) -> SparkSession:
@@ -282,17 +282,39 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         """The table as this build stored it, also while a later build replaces it."""
         if name not in self._frames:
-            self._frames[name] = self.store.open_version(self.versions[name], WAREHOUSE_SCHEMAS[name])
+            version, *appended = self.stored.parts(name)
+            self._frames[name] = self.store.open_version(version, WAREHOUSE_SCHEMAS[name], *appended)
         return self._frames[name]
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in TABLES}
 
-    def append_lines(self, lineitem: DataFrame) -> None:
-        """Load a further delivery of order lines into the stored fact; rows already there stay."""
-        self.store.append("fact_order_line", build_fact_order_line(
+    def append_lines(self, lineitem: DataFrame, batch: str) -> None:
+        """Load a further delivery of order lines into the stored fact; rows already there stay.
+
+        ``batch`` names the delivery: loading it again adds nothing.
+        """
+        self.append_facts(build_fact_order_line(
             lineitem, *map(self.table, ("dim_order_header", "dim_part", "dim_supplier", "dim_customer", "dim_date")),
-            skew=self.skew))
+            skew=self.skew), batch)
+
+    def append_facts(self, rows: DataFrame, batch: str) -> None:
+        """Add fact rows, looked up in this build's dimensions, unless their batch is there already."""
+        self._must_be_newest()
+        self._show(self.store.append("fact_order_line", rows, batch, WAREHOUSE_SCHEMAS))
+
+    def merge_appended(self, layout: Layout | None = None) -> None:
+        """Rewrite the fact and its many appended batches as one table; none of them can be loaded again."""
+        self._must_be_newest()
+        self._show(self.store.merge_batches("fact_order_line", WAREHOUSE_SCHEMAS, layout))
+
+    def _must_be_newest(self) -> None:
+        newest = self.store.newest_build().versions
+        if any(newest[name] != self.stored.versions[name] for name in DIMENSIONS):
+            raise RuntimeError("a later build has replaced this warehouse; attach it again before appending")
+
+    def _show(self, build: Build) -> None:
+        self.stored = build
         self._frames.pop("fact_order_line", None)
 
 
@@ -368,8 +390,9 @@ def build_warehouse(spark: SparkSession, sources: SourceTables, namespace: str,
                                  stored["dim_date"], skew=skew)
     versions["fact_order_line"] = store.write_version("fact_order_line", fact,
                                                       layouts.get("fact_order_line"))
-    store.publish(versions, WAREHOUSE_SCHEMAS)
-    return Warehouse(store, calendar_bounds, skew, versions)
+    build = Build(versions)
+    store.publish(build, WAREHOUSE_SCHEMAS)
+    return Warehouse(store, calendar_bounds, skew, build)
 
 
 def with_empty_fact(warehouse: Warehouse, namespace: str, location: str) -> Warehouse:
@@ -377,9 +400,9 @@ def with_empty_fact(warehouse: Warehouse, namespace: str, location: str) -> Ware
     store = TableStore(warehouse.spark, namespace, location)
     store.ensure_namespace()
     nothing = warehouse.spark.createDataFrame([], WAREHOUSE_SCHEMAS["fact_order_line"])
-    versions = {**warehouse.versions, "fact_order_line": store.write_version("fact_order_line", nothing)}
-    store.publish(versions, WAREHOUSE_SCHEMAS)
-    return Warehouse(store, warehouse.calendar, warehouse.skew, versions)
+    build = Build({**warehouse.stored.versions, "fact_order_line": store.write_version("fact_order_line", nothing)})
+    store.publish(build, WAREHOUSE_SCHEMAS)
+    return Warehouse(store, warehouse.calendar, warehouse.skew, build)
 
 
 def attach_warehouse(spark: SparkSession, namespace: str, location: str,
@@ -391,10 +414,11 @@ def attach_warehouse(spark: SparkSession, namespace: str, location: str,
     """
     store = TableStore(spark, namespace, location)
     store.ensure_namespace()
-    versions = store.newest_build()
-    for name, version in versions.items():
-        store.point(name, version, WAREHOUSE_SCHEMAS[name])
-    return Warehouse(store, calendar_bounds, versions=versions)
+    build = store.newest_build()
+    for name in build.versions:
+        version, *appended = build.parts(name)
+        store.point(name, version, WAREHOUSE_SCHEMAS[name], *appended)
+    return Warehouse(store, calendar_bounds, stored=build)
 
 
 def load_report(warehouse: Warehouse, sources: SourceTables) -> DataFrame:

@@ -6,7 +6,10 @@ old rows or the new rows, never a half-written table.
 
 Tables that belong together are published as one build: all versions are written
 first, then one manifest names them.  Readers who open a build see its tables and
-no others, whatever is written meanwhile.  Nothing is deleted: old versions stay
+no others, whatever is written meanwhile.  The manifest is also the log of appended
+batches: each is written on its own and counts once its name is in the manifest, so
+a batch that is delivered or retried again adds nothing.  One session at a time
+publishes to a location.  Nothing is deleted: old versions stay
 for the owner of the location to expire.
 """
 
@@ -15,7 +18,8 @@ from __future__ import annotations
 import threading
 import time
 import uuid
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +50,19 @@ class Layout:
 
 
 MANIFEST = "_builds"
+_MANIFEST_SCHEMA = "name string, version string, batch string"
+
+
+@dataclass
+class Build:
+    """Versions of tables that belong together, and the batches appended to each table since."""
+
+    versions: dict[str, str]
+    batches: dict[str, dict[str, str | None]] = field(default_factory=dict)
+
+    def parts(self, name: str) -> list[str]:
+        """Everything the table's rows are in; merged batches are in its version."""
+        return [self.versions[name], *filter(None, self.batches.get(name, {}).values())]
 
 
 class TableStore:
@@ -135,23 +152,25 @@ class TableStore:
         writer.saveAsTable(f"{self.namespace}.{version}")
         return f"table:{version}"
 
-    def open_version(self, version: str, schema: StructType) -> DataFrame:
-        """Rows of one version, with the columns of ``schema``."""
-        if version.startswith("table:"):
-            frame = self.spark.table(f"{self.namespace}.{version.removeprefix('table:')}")
-        else:
-            frame = self.spark.read.schema(schema).format(self.file_format).load(version)
-        return frame.select(*[F.col(f"`{f.name}`") for f in schema.fields])
-
-    def point(self, name: str, version: str, schema: StructType) -> None:
-        """Make the catalog's ``name`` show a version that has been written."""
-        if version.startswith("table:"):
+    def open_version(self, version: str, schema: StructType, *appended: str) -> DataFrame:
+        """Rows of one version and of batches appended to it, with the columns of ``schema``."""
+        columns = [F.col(f"`{f.name}`") for f in schema.fields]
+        if not version.startswith("table:"):
+            return self.spark.read.schema(schema).format(self.file_format).load([version, *appended]).select(*columns)
+        frame = self.spark.table(f"{self.namespace}.{version.removeprefix('table:')}").select(*columns)
+        return frame.union(self.open_version(appended[0], schema, *appended[1:])) if appended else frame
+
+    def point(self, name: str, version: str, schema: StructType, *appended: str) -> None:
+        """Make the catalog's ``name`` show a version that has been written, and batches appended to it."""
+        if version.startswith("table:") or appended:
             if self.exists(name) and not self._is_view(name):
                 # An external table: dropping the entry keeps its files.
                 self.spark.sql(f"DROP TABLE {self.qualified(name)}")
             columns = ", ".join(_quote(f.name) for f in schema.fields)
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS SELECT {columns} "
-                           f"FROM {self.qualified(version.removeprefix('table:'))}")
+            sources = [self.qualified(part.removeprefix("table:")) if part.startswith("table:")
+                       else f"{self.file_format}.{_quote(part)}" for part in (version, *appended)]
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS "
+                           + " UNION ALL ".join(f"SELECT {columns} FROM {source}" for source in sources))
             return
         if self._is_view(name):
             self.spark.sql(f"DROP VIEW {self.qualified(name)}")
@@ -161,17 +180,25 @@ class TableStore:
         else:
             self._register(name, schema, version)
 
-    def publish(self, versions: dict[str, str], schemas: dict[str, StructType]) -> None:
-        """Record versions that belong together as the newest build, then show them in the catalog."""
-        rows = self.spark.createDataFrame(sorted(versions.items()), "name string, version string")
-        self.write_version(MANIFEST, rows.coalesce(1))
-        for name, version in versions.items():
-            self.point(name, version, schemas[name])
-
-    def newest_build(self) -> dict[str, str]:
-        """The versions of the newest published build."""
-        rows = self.spark.read.format(self.file_format).load(self._newest_version(MANIFEST)).collect()
-        return {r["name"]: r["version"] for r in rows}
+    def publish(self, build: Build, schemas: dict[str, StructType], changed: Iterable[str] | None = None) -> None:
+        """Record a build as the newest one, then show its (changed) tables in the catalog."""
+        rows = [(name, version, None) for name, version in build.versions.items()]
+        rows += [(name, version, batch) for name, log in build.batches.items() for batch, version in log.items()]
+        self.write_version(MANIFEST, self.spark.createDataFrame(rows, _MANIFEST_SCHEMA).coalesce(1))
+        for name in build.versions if changed is None else changed:
+            version, *appended = build.parts(name)
+            self.point(name, version, schemas[name], *appended)
+
+    def newest_build(self) -> Build:
+        """The newest published build, with all batches appended to it."""
+        manifest = self.spark.read.schema(_MANIFEST_SCHEMA).format(self.file_format).load(self._newest_version(MANIFEST))
+        build = Build({})
+        for name, version, batch in manifest.collect():
+            if batch is None:
+                build.versions[name] = version
+            else:
+                build.batches.setdefault(name, {})[batch] = version
+        return build
 
     def newest(self, name: str, schema: StructType) -> DataFrame:
         """Rows of the table's newest plain version, also one that another session stored."""
@@ -202,10 +229,28 @@ class TableStore:
             raise FileNotFoundError(f"no complete version of {name!r} under {self.location}")
         return newest
 
-    def append(self, name: str, df: DataFrame) -> None:
-        """Append rows to an existing table, matching its columns by name."""
-        target = self.table(name)
-        df.select(*target.columns).write.insertInto(f"{self.namespace}.{name}")
+    def append(self, name: str, df: DataFrame, batch: str, schemas: dict[str, StructType]) -> Build:
+        """Append rows to a table of the newest build under the name of their batch.
+
+        Columns are matched by name.  A batch that was appended before adds
+        nothing, and one that is stopped half-way leaves nothing to be seen.
+        Returns the newest build.
+        """
+        build = self.newest_build()
+        log = build.batches.setdefault(name, {})
+        if batch not in log:
+            log[batch] = self.write_version(f"{name}_batches", conform(df, schemas[name]))
+            self.publish(build, schemas, [name])
+        return build
+
+    def merge_batches(self, name: str, schemas: dict[str, StructType], layout: Layout | None = None) -> Build:
+        """Write a table and all batches appended to it as one new version; the batches stay in the log."""
+        build = self.newest_build()
+        build.versions[name] = self.write_version(
+            name, self.open_version(build.versions[name], schemas[name], *build.parts(name)[1:]), layout)
+        build.batches[name] = dict.fromkeys(build.batches.get(name, {}))
+        self.publish(build, schemas, [name])
+        return build
 
     def table(self, name: str) -> DataFrame:
         return self.spark.table(f"{self.namespace}.{name}")

@@ -5,17 +5,18 @@ arrival (file) order by the file stream source.  Two jobs use them:
 
 * **Fact stream load** - each micro-batch goes through the same seven lookups
   as the batch fact load, against the stored dimensions restricted to the
-  batch's keys, and is appended to the fact; records that fail a lookup go
-  to the quarantine.  Outputs are
-  written per batch id, and a replayed batch rewrites its own folder, so
-  together with the checkpointed offsets a stop and restart neither loses nor
-  repeats rows.  Late records load like any other; corrections are appended.
+  batch's keys, and is appended to the warehouse's ``fact_order_line``, where
+  metric queries find it; records that fail a lookup go to the quarantine.  The
+  warehouse logs each batch by checkpoint and number, and a batch that is
+  replayed adds nothing, so together with the checkpointed offsets a stop and
+  restart neither loses nor repeats rows.  Late records load like any other;
+  corrections are appended.
 
 * **Daily revenue** - a stateful streaming aggregation keeps, per ship date
   and order, the line count and net amount.  Each batch emits the changed
-  (date, order) totals; the per-day result takes the latest total of every
-  pair and sums them, so distinct orders per day are exact and late records
-  revise earlier days.  No watermark is set, so no late record is dropped;
+  (date, order) totals and publishes the totals of the days they belong to, from
+  the latest of every pair, so distinct orders per day are exact, late records
+  revise earlier days, and ``read_daily_revenue`` shows the days at any time.  No watermark is set, so no late record is dropped;
   the state grows with the number of (date, order) pairs and is spread over
   the state store partitions.
 """
@@ -31,7 +32,7 @@ from starmetrics.plans import load_quality
 from starmetrics.operators.lookups import bounded_broadcast
 from starmetrics.operators.skew import hot_keys
 from starmetrics.plans.warehouse import LoadSkew, Warehouse, build_fact_order_line, fact_rows
-from starmetrics.sources.schemas import SOURCE_SCHEMAS, WAREHOUSE_SCHEMAS
+from starmetrics.sources.schemas import SOURCE_SCHEMAS
 from starmetrics.sources.tables import conform
 
 BATCH_COLUMN = "batch_id"
@@ -99,8 +100,8 @@ def _batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
 
 
-def fact_batch_writer(warehouse: Warehouse, fact_path: str, quarantine_path: str):
-    """The ``foreachBatch`` function of the fact stream load.
+def fact_batch_writer(warehouse: Warehouse, stream: str, quarantine_path: str):
+    """The ``foreachBatch`` function of the fact stream load; ``stream`` names it in the warehouse's log.
 
     Hot ordering customers are taken from the warehouse build (or sampled
     once from the order header); hot parts, suppliers and orders are sampled
@@ -121,13 +122,13 @@ def fact_batch_writer(warehouse: Warehouse, fact_path: str, quarantine_path: str
             fact = build_fact_order_line(batch, dims_now["dim_order_header"],
                                          dims_now["dim_part"], dims_now["dim_supplier"],
                                          dims_now["dim_customer"], dims_now["dim_date"], skew=skew)
-            fact.write.mode("overwrite").parquet(_batch_path(fact_path, batch_id))
             outcomes = load_quality.line_outcomes(batch, dims_now["dim_order_header"],
                                                  dims_now["dim_part"], dims_now["dim_supplier"],
                                                  dims_now["dim_customer"], dims_now["dim_date"],
                                                  skew=skew)
             load_quality.quarantine(outcomes).write.mode("overwrite").parquet(
                 _batch_path(quarantine_path, batch_id))
+            warehouse.append_facts(fact, f"{stream}#{batch_id}")
         finally:
             batch.unpersist()
 
@@ -135,13 +136,12 @@ def fact_batch_writer(warehouse: Warehouse, fact_path: str, quarantine_path: str
 
 
 def start_fact_stream_load(spark: SparkSession, warehouse: Warehouse, landing: str,
-                           fact_path: str, quarantine_path: str, checkpoint: str,
-                           available_now: bool = True, max_files_per_trigger: int | None = None,
-                           processing_time: str | None = None):
-    """Start the fact stream load; returns the ``StreamingQuery``."""
+                           quarantine_path: str, checkpoint: str, available_now: bool = True,
+                           max_files_per_trigger: int | None = None, processing_time: str | None = None):
+    """Start loading arriving records into the warehouse's fact; returns the ``StreamingQuery``."""
     writer = (
         lineitem_stream(spark, landing, max_files_per_trigger).writeStream
-        .foreachBatch(fact_batch_writer(warehouse, fact_path, quarantine_path))
+        .foreachBatch(fact_batch_writer(warehouse, checkpoint, quarantine_path))
         .option("checkpointLocation", checkpoint)
     )
     if available_now:
@@ -151,36 +151,29 @@ def start_fact_stream_load(spark: SparkSession, warehouse: Warehouse, landing: s
     return writer.start()
 
 
-def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Rows written by a batch writer, without the batch column; empty if none yet."""
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows written by a batch writer; empty if there are none yet."""
     try:
-        frame = spark.read.parquet(path)
+        frame = spark.read.schema(schema).parquet(path)
     except Exception as exc:  # no batch written yet
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+        if "PATH_NOT_FOUND" in str(exc):
             return spark.createDataFrame([], schema)
         raise
-    return frame.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    return frame
 
 
-def read_stream_fact(spark: SparkSession, fact_path: str) -> DataFrame:
-    return read_batches(spark, fact_path, WAREHOUSE_SCHEMAS["fact_order_line"])
-
-
-def run_fact_stream_load(spark: SparkSession, warehouse: Warehouse, landing: str,
-                         fact_path: str, quarantine_path: str, checkpoint: str,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Consume everything available, then return the appended fact rows."""
-    query = start_fact_stream_load(spark, warehouse, landing, fact_path, quarantine_path,
-                                   checkpoint, max_files_per_trigger=max_files_per_trigger)
-    query.awaitTermination()
-    return read_stream_fact(spark, fact_path)
+def run_fact_stream_load(spark: SparkSession, warehouse: Warehouse, landing: str, quarantine_path: str,
+                         checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Consume everything available, then return the warehouse's fact."""
+    start_fact_stream_load(spark, warehouse, landing, quarantine_path, checkpoint,
+                           max_files_per_trigger=max_files_per_trigger).awaitTermination()
+    return warehouse.table("fact_order_line")
 
 
 # -- daily revenue -----------------------------------------------------------------
-UPDATE_SCHEMA = (
-    "ship_date date, order_header_id bigint, line_items bigint, net_amount decimal(28,2), "
-    f"{BATCH_COLUMN} bigint"
-)
+UPDATES = f"ship_date date, order_header_id bigint, line_items bigint, net_amount decimal(28,2), {BATCH_COLUMN} bigint"
+DAYS = ("ship_date date, total_line_items bigint, total_net_amount decimal(28,2), total_orders bigint, "
+        f"{BATCH_COLUMN} bigint")
 
 
 def daily_pairs(stream: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -196,14 +189,23 @@ def daily_pairs(stream: DataFrame, warehouse: Warehouse) -> DataFrame:
         F.count(F.lit(1)).alias("line_items"), F.sum("net_amount").alias("net_amount"))
 
 
-def start_daily_revenue(spark: SparkSession, warehouse: Warehouse, landing: str,
-                        updates_path: str, checkpoint: str, available_now: bool = True,
-                        max_files_per_trigger: int | None = None,
+def start_daily_revenue(spark: SparkSession, warehouse: Warehouse, landing: str, output: str, checkpoint: str,
+                        available_now: bool = True, max_files_per_trigger: int | None = None,
                         processing_time: str | None = None):
     """Start the stateful per-day aggregation; returns the ``StreamingQuery``."""
+    updates, days = f"{output}/updates", f"{output}/days"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(updates_path, batch_id))
+        # In date order, so that the days of a later batch are found without reading the others.
+        batch.repartitionByRange("ship_date").sortWithinPartitions("ship_date").write.mode("overwrite").parquet(
+            _batch_path(updates, batch_id))
+        written = read_batches(spark, updates, UPDATES)
+        changed = written.where(F.col(BATCH_COLUMN) == batch_id).select("ship_date").distinct()
+        first, last = changed.agg(F.min("ship_date"), F.max("ship_date")).first()
+        if first is not None:
+            # At most one row per day of the calendar.
+            touched = written.where(F.col("ship_date").between(first, last)).join(F.broadcast(changed), "ship_date")
+            daily_revenue(touched).write.mode("overwrite").parquet(_batch_path(days, batch_id))
 
     writer = (
         daily_pairs(lineitem_stream(spark, landing, max_files_per_trigger), warehouse)
@@ -229,18 +231,17 @@ def daily_revenue(updates: DataFrame) -> DataFrame:
     )
 
 
-def run_daily_revenue(spark: SparkSession, warehouse: Warehouse, landing: str,
-                      updates_path: str, checkpoint: str,
+def read_daily_revenue(spark: SparkSession, output: str) -> DataFrame:
+    """The totals of every day as of the last finished batch, also while the stream runs."""
+    totals = ("total_line_items", "total_net_amount", "total_orders")
+    latest = read_batches(spark, f"{output}/days", DAYS).groupBy("ship_date").agg(
+        F.max_by(F.struct(*totals), BATCH_COLUMN).alias("_v"))
+    return latest.select("ship_date", *[F.col(f"_v.{c}").alias(c) for c in totals])
+
+
+def run_daily_revenue(spark: SparkSession, warehouse: Warehouse, landing: str, output: str, checkpoint: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Consume everything available, then return the per-day totals."""
-    query = start_daily_revenue(spark, warehouse, landing, updates_path, checkpoint,
-                                max_files_per_trigger=max_files_per_trigger)
-    query.awaitTermination()
-    try:
-        updates = spark.read.parquet(updates_path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            updates = spark.createDataFrame([], UPDATE_SCHEMA)
-        else:
-            raise
-    return daily_revenue(updates)
+    start_daily_revenue(spark, warehouse, landing, output, checkpoint,
+                        max_files_per_trigger=max_files_per_trigger).awaitTermination()
+    return read_daily_revenue(spark, output)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmetrics import jobs
 from starmetrics.plans import order_metrics
-from starmetrics.sources.catalog import TableStore
+from starmetrics.sources.catalog import Build, TableStore
 from starmetrics.sources.schemas import WAREHOUSE_SCHEMAS
 from starmetrics.sources.tables import conform, rename
 from tests.conftest import data_root
@@ -21,9 +21,14 @@ def test_create_append_and_replace_tables(spark, tmp_root):
     store.create_table("dim_supplier", schema)  # exists already: nothing happens
     assert store.table("dim_supplier").count() == 0
     rows = spark.createDataFrame([(1, 10, "S", "1", Decimal("1.00"), "N", "R")], schema)
-    store.append("dim_supplier", rows.select(*reversed(rows.columns)))
-    store.append("dim_supplier", rows)
-    assert store.table("dim_supplier").count() == 2
+    store.publish(Build({"dim_supplier": store.write_version("dim_supplier", rows)}), WAREHOUSE_SCHEMAS)
+    for batch in ("monday", "tuesday", "monday"):  # the first one is delivered again
+        store.append("dim_supplier", rows.select(*reversed(rows.columns)), batch, WAREHOUSE_SCHEMAS)
+    assert store.table("dim_supplier").count() == 3
+    store.merge_batches("dim_supplier", WAREHOUSE_SCHEMAS)
+    build = store.append("dim_supplier", rows, "tuesday", WAREHOUSE_SCHEMAS)
+    assert build.parts("dim_supplier") == [build.versions["dim_supplier"]]
+    assert store.table("dim_supplier").count() == 3
     assert store.table("dim_supplier").columns == [f.name for f in schema.fields]
     store.replace("dim_supplier", rows)
     assert store.table("dim_supplier").count() == 1
