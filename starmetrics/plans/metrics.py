@@ -288,12 +288,13 @@ class MetricView:
             collect(m)
         return [m for m in self.measures if m.name in needed]
 
-    def bind(self, tables: Mapping[str, DataFrame]) -> BoundMetricView:
+    def bind(self, tables: Mapping[str, DataFrame], ordered_by: str | None = None,
+             large: Iterable[str] = ()) -> BoundMetricView:
         """Attach DataFrames to the source and joined table names."""
         missing = [t for t in {self.source, *(j.source for j in self.joins)} if t not in tables]
         if missing:
             raise MetricViewError(f"view {self.name!r} needs tables {sorted(missing)}")
-        return BoundMetricView(self, dict(tables))
+        return BoundMetricView(self, dict(tables), ordered_by, frozenset(large))
 
 
 @dataclass(frozen=True)
@@ -306,6 +307,8 @@ class Selected:
 class BoundMetricView:
     view: MetricView
     tables: dict[str, DataFrame] = field(default_factory=dict)
+    ordered_by: str | None = None  # source column whose order the stored rows follow
+    large: frozenset[str] = frozenset()  # joined tables that are too many rows to broadcast
 
     # -- joins ------------------------------------------------------------
     def _aliases_in(self, texts: Iterable[str]) -> set[str]:
@@ -363,7 +366,7 @@ class BoundMetricView:
         display_names: bool = False,
         formatted: bool = False,
         ratio_type: str = "double",
-        pre_aggregate: bool = False,
+        pre_aggregate: bool | None = None,
     ) -> DataFrame:
         """Evaluate ``measures`` grouped by ``dimensions``.
 
@@ -375,7 +378,9 @@ class BoundMetricView:
         ``"exact"`` keeps Spark's decimal arithmetic.  ``pre_aggregate``
         aggregates the source to the grain of the join keys before joining
         (see ``_pre_aggregated``) when the measures allow it; results are the
-        same.
+        same.  By default it does so before joins with ``large`` tables.  A filter
+        on the table that the rows' stored order refers to becomes a range of
+        that order, so that other rows are not read.
         """
         dims = self._select(dimensions, "dimension", labels, display_names)
         meas = self._select(measures, "measure", labels, display_names)
@@ -385,11 +390,13 @@ class BoundMetricView:
                  + [m.expr for m in bases])
         aliases = self._aliases_in(texts)
         internal = {m.name: f"__m{i}" for i, m in enumerate(self.view.measures)}
+        if pre_aggregate is None:
+            pre_aggregate = any(j.name in aliases and j.source in self.large for j in self.view.joins)
         plan = (self._decompose(bases, aliases, dims, filter_dims) if pre_aggregate else None)
+        source = self._in_range(where)
         if plan is not None:
-            source, aggs = self._pre_aggregated(plan, bases, internal)
+            source, aggs = self._pre_aggregated(source, plan, bases, internal)
         else:
-            source = self.tables[self.view.source]
             aggs = [F.expr(m.expr).alias(internal[m.name]) for m in bases]
         frame = self._joined(aliases, source, [d.expr for d in filter_dims])
 
@@ -438,6 +445,30 @@ class BoundMetricView:
     def measure_formats(self) -> dict[str, Format | None]:
         return {m.name: m.format for m in self.view.measures}
 
+    # -- stored order ---------------------------------------------------------
+    def _in_range(self, where) -> DataFrame:
+        """The source, limited to the part of its stored order that the filters can leave."""
+        source = self.tables[self.view.source]
+        join = next((j for j in self.view.joins if self.ordered_by and (on := _SIMPLE_ON.match(j.on))
+                     and on.groups()[:3] == ("source", self.ordered_by, j.name)), None)
+        if join is None or where is None:
+            return source
+        key, table = _SIMPLE_ON.match(join.on).group(4), self.tables[join.source]
+        for part in [{k: v} for k, v in where.items()] if isinstance(where, Mapping) else [where]:
+            predicates, dims = self._filters(part)
+            columns = {d.expr.strip().removeprefix(f"{join.name}."): self._filter_column(d) for d in dims}
+            if not dims or not set(columns) <= set(table.columns) or any(
+                    not d.expr.strip().startswith(f"{join.name}.") for d in dims):
+                continue
+            values = table.select(key, *[F.col(c).alias(name) for c, name in columns.items()])
+            # Rows that match nothing in the table have nulls there; a filter that takes them leaves no range.
+            nothing = values.sparkSession.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in values.schema])
+            first, last, unmatched = values.union(nothing).where(predicates[0]).agg(
+                F.min(key), F.max(key), F.count_if(F.col(key).isNull())).first()
+            if not unmatched:
+                source = source.where(F.col(self.ordered_by).between(F.lit(first), F.lit(last)))
+        return source
+
     # -- eager aggregation --------------------------------------------------
     def _decompose(self, bases, aliases, dims, filter_dims):
         """How to pre-aggregate the source, or None if a measure or join does not allow it.
@@ -485,10 +516,9 @@ class BoundMetricView:
                 return None
         return keys, parts
 
-    def _pre_aggregated(self, plan, bases, internal):
+    def _pre_aggregated(self, source, plan, bases, internal):
         """The source grouped by the plan's keys, and the final aggregates over it."""
         keys, parts = plan
-        source = self.tables[self.view.source]
         partial, final = [], []
         for m in bases:
             kind, column = parts[m.name]

@@ -78,8 +78,11 @@ def order_metric_view(extended: bool = True) -> MetricView:
 
 
 def bind_order_metrics(tables: dict[str, DataFrame]) -> BoundMetricView:
-    """Bind the view to a star schema: the six warehouse tables by name."""
-    return order_metric_view().bind(tables)
+    """Bind the view to a star schema: the six warehouse tables by name.
+
+    Lines are stored in the order of their ship dates; there are nearly as many order headers as lines.
+    """
+    return order_metric_view().bind(tables, ordered_by="ship_date_id", large=["dim_order_header"])
 
 
 def regional_revenue(view: BoundMetricView, year: int = 1997) -> DataFrame:

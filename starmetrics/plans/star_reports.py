@@ -36,11 +36,11 @@ def quarterly_sales(warehouse: Warehouse, year: int = 1997, limit: int = 20) ->
     One ship year; sorted by quarter, then net amount descending, then region
     and nation, and cut to the first ``limit`` rows.
     """
-    fact = warehouse.table("fact_order_line")
-    calendar = bounded_broadcast(
-        warehouse.table("dim_date").filter(F.col("year") == year)
-        .select("date_id", "year", "quarter")
-    )
+    days = warehouse.table("dim_date").filter(F.col("year") == year).select("date_id", "year", "quarter")
+    # Lines are stored in date order, so the range keeps other years from being read.
+    first, last = days.agg(F.min("date_id"), F.max("date_id")).first()
+    fact = warehouse.table("fact_order_line").where(F.col("ship_date_id").between(F.lit(first), F.lit(last)))
+    calendar = bounded_broadcast(days)
     customers = warehouse.table("dim_customer").select("customer_id", "region", "nation")
     joined = (
         fact.select("ship_date_id", "customer_id", "net_amount", "quantity", "order_header_id")

@@ -301,12 +301,12 @@ class Warehouse:
     def append_facts(self, rows: DataFrame, batch: str) -> None:
         """Add fact rows, looked up in this build's dimensions, unless their batch is there already."""
         self._must_be_newest()
-        self._show(self.store.append("fact_order_line", rows, batch, WAREHOUSE_SCHEMAS))
+        self._show(self.store.append("fact_order_line", rows, batch, WAREHOUSE_SCHEMAS, IN_DATE_ORDER))
 
     def merge_appended(self, layout: Layout | None = None) -> None:
         """Rewrite the fact and its many appended batches as one table; none of them can be loaded again."""
         self._must_be_newest()
-        self._show(self.store.merge_batches("fact_order_line", WAREHOUSE_SCHEMAS, layout))
+        self._show(self.store.merge_batches("fact_order_line", WAREHOUSE_SCHEMAS, layout or IN_DATE_ORDER))
 
     def _must_be_newest(self) -> None:
         newest = self.store.newest_build().versions
@@ -329,6 +329,10 @@ _SOURCE_OF = {
 }
 
 
+# Lines in the order of their ship dates within each file: a query over some days
+# skips the row groups and pages of all others, and the load needs no further shuffle.
+IN_DATE_ORDER = Layout(sort_by=("ship_date_id",))
+
 # Fact layout for large deliveries: one partition per ship day, so queries
 # that filter the ship-date calendar (a ship year, a month) read only the
 # matching days through dynamic partition pruning.
@@ -359,9 +363,9 @@ def build_warehouse(spark: SparkSession, sources: SourceTables, namespace: str,
     partitions or buckets the stored fact (for example
     ``PARTITIONED_BY_SHIP_DATE`` on large deliveries) and ``layouts`` sets the
     layout of any table by name (for example ``order_bucketing(n)``); by
-    default every table is plain.
+    default the fact is in date order and every other table plain.
     """
-    layouts = dict(layouts or {})
+    layouts = {"fact_order_line": IN_DATE_ORDER, **(layouts or {})}
     if fact_layout is not None:
         layouts["fact_order_line"] = fact_layout
     store = TableStore(spark, namespace, location)

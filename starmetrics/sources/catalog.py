@@ -38,11 +38,12 @@ def _ddl(schema: StructType) -> str:
 
 @dataclass(frozen=True)
 class Layout:
-    """Physical layout of a stored table: partition columns and buckets."""
+    """Physical layout of a stored table: partition columns, buckets, and the order of rows in each file."""
 
     partition_by: tuple[str, ...] = ()
     bucket_by: tuple[str, ...] = ()
     buckets: int = 0
+    sort_by: tuple[str, ...] = ()
 
     @property
     def plain(self) -> bool:
@@ -50,6 +51,7 @@ class Layout:
 
 
 MANIFEST = "_builds"
+SORTED_BLOCK = 16 << 20  # bytes of a row group in files whose order lets scans skip some
 _MANIFEST_SCHEMA = "name string, version string, batch string"
 
 
@@ -139,7 +141,10 @@ class TableStore:
         """
         path = self._new_version_path(name)
         if layout is None or layout.plain:
-            df.write.format(self.file_format).mode("errorifexists").save(path)
+            writer = df.write
+            if layout and layout.sort_by:
+                writer = df.sortWithinPartitions(*layout.sort_by).write.option("parquet.block.size", SORTED_BLOCK)
+            writer.format(self.file_format).mode("errorifexists").save(path)
             return path
         version = f"{name}__{path.rsplit('/', 1)[-1].replace('-', '_')}"
         # Rebalancing keeps a partition value's rows in few files and splits large values.
@@ -229,7 +234,8 @@ class TableStore:
             raise FileNotFoundError(f"no complete version of {name!r} under {self.location}")
         return newest
 
-    def append(self, name: str, df: DataFrame, batch: str, schemas: dict[str, StructType]) -> Build:
+    def append(self, name: str, df: DataFrame, batch: str, schemas: dict[str, StructType],
+               layout: Layout | None = None) -> Build:
         """Append rows to a table of the newest build under the name of their batch.
 
         Columns are matched by name.  A batch that was appended before adds
@@ -239,7 +245,7 @@ class TableStore:
         build = self.newest_build()
         log = build.batches.setdefault(name, {})
         if batch not in log:
-            log[batch] = self.write_version(f"{name}_batches", conform(df, schemas[name]))
+            log[batch] = self.write_version(f"{name}_batches", conform(df, schemas[name]), layout)
             self.publish(build, schemas, [name])
         return build
 

@@ -4,11 +4,13 @@ from decimal import Decimal
 
 import pytest
 
+from starmetrics import jobs
 from starmetrics.plans import order_metrics
 from starmetrics.plans.metrics import Dimension, Measure, MetricView, MetricViewError
 from starmetrics.plans.warehouse import build_warehouse
 from starmetrics.sources.tables import SourceTables
 from tests.builders import geography, line, write_sources
+from tests.conftest import data_root
 
 D = Decimal
 
@@ -159,3 +161,27 @@ measures:
     for where in ("`Country` = 'fr'", {"Country": "fr"}):
         assert sorted(tuple(r) for r in bound.query(["Town"], ["Total"], where=where).collect()) == [("Lyon", 5), ("Metz", 7)]
     assert [tuple(r) for r in bound.query([], ["Total"], where={"Town": "Metz"}).collect()] == [(16,)]
+
+
+def test_a_filter_on_ship_dates_reads_only_their_range_of_lines(spark):
+    view = order_metrics.bind_order_metrics(jobs.warehouse_for(spark, f"{data_root()}/sf0.001").tables())
+    measures = ["Total Line Items", "Total Net Amount"]
+    everything = {r.ship_year: (r.total_line_items, r.total_net_amount) for r in view.query(["Ship Year"], measures).collect()}
+    for where in ({"Ship Year": 1995}, "`Ship Year` = 1995"):
+        query = view.query(measures=measures, where=where)
+        # Day numbers from the first day of 1992.
+        assert "GreaterThanOrEqual(ship_date_id,1097), LessThanOrEqual(ship_date_id,1461)" in _plan(query)
+        assert tuple(query.first()) == everything[1995]
+    assert view.query(measures=measures, where={"Ship Year": 1812}).first()[0] == 0
+    for where in ("`Ship Year` IS NULL OR `Ship Year` = 1995", "`Ship Year` = 1995 OR `Line Number` = 1"):
+        assert "ThanOrEqual(ship_date_id" not in _plan(view.query(measures=measures, where=where))
+    fact = view.tables["fact_order_line"]
+    days = [r.ship_date_id for r in spark.read.parquet(fact.inputFiles()[0]).collect()]
+    assert days == sorted(days)
+
+
+def test_lines_are_aggregated_before_a_join_with_order_headers(view):
+    plan = _plan(view.query(["Order Status"], ["Total Net Amount"]))
+    scan, join = plan.index("fact_order_line"), plan.index("Join")
+    assert "HashAggregate" in plan[join:scan]
+    assert "HashAggregate" not in _plan(view.query(["Ship Year"], ["Total Net Amount"])).split("Join")[1].split("fact_order_line")[0]
