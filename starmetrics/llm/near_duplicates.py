@@ -106,29 +106,42 @@ def sketch(elements: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def _describe(n: int, percent: int):
-    """Per document: set size, key of the set, sketch, and signatures (once per set and batch)."""
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch.slice(i, _ROWS) for i in range(0, batch.num_rows, _ROWS))
+
+
+def set_key(elements: np.ndarray) -> int:
+    """A hash of a whole set."""
+    return int(mix(mix(elements ^ np.uint64(0x5851F42D4C957F2D)).sum(keepdims=True)).view(np.int64)[0])
+
+
+def _describe(n: int):
+    """Per document: set size, key of the set, and sketch."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, seen in ((whole.slice(i, _ROWS), seen) for whole in batches for seen in [set()]
-                            for i in range(0, whole.num_rows, _ROWS)):
-            sizes, keys, sketches, found = [], [], [], []
-            for elements in shingle_sets(utf8(batch.column(1)), n):
-                key = int(mix(mix(elements ^ np.uint64(0x5851F42D4C957F2D)).sum(keepdims=True)).view(np.int64)[0])
-                new = len(elements) > 0 and key not in seen
-                seen.add(key)
-                sizes.append(len(elements))
-                keys.append(key)
-                sketches.append(sketch(elements))
-                found.append(signatures(elements, percent).view(np.int64) if new else np.zeros(0, np.int64))
-            if keys:
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
-                     list_array(np.concatenate(sketches), np.full(len(keys), _SKETCH_WORDS)),
-                     list_array(np.concatenate(found), np.array([len(f) for f in found]))],
-                    names=["doc_id", "n_shingles", "key", "sketch", "signatures"])
+        for batch in _slices(batches):
+            found = [(len(elements), set_key(elements), sketch(elements)) for elements in shingle_sets(utf8(batch.column(1)), n)]
+            sizes, keys, sketches = zip(*found)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
+                 list_array(np.concatenate(sketches), np.full(len(keys), _SKETCH_WORDS))],
+                names=["doc_id", "n_shingles", "key", "sketch"])
     return describe
 
 
+def _sign(n: int, percent: int):
+    """Key and signatures of each set; copies that follow each other closely are signed once."""
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches):
+            found = {set_key(elements): signatures(elements, percent).view(np.int64)
+                     for elements in shingle_sets(utf8(batch.column(0)), n) if len(elements)}
+            if found:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([*found], pa.int64()), list_array(np.concatenate([*found.values()]), np.array([*map(len, found.values())]))],
+                    names=["key", "signatures"])
+    return sign
+
+
 def _with_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of rows sorted by signature and key: each further key of a signature, beside its first."""
     last_signature = last_key = first_key = None
@@ -174,7 +187,7 @@ def _verified(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, n: int, perce
                     .join(nodes, "key").select("key", "doc_id"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole.slice(i, _ROWS) for whole in batches for i in range(0, whole.num_rows, _ROWS)):
+        for batch in _slices(batches):
             found = list(shingle_sets(utf8(batch.column(1)), n))
             if found:
                 yield pa.RecordBatch.from_arrays(
@@ -202,11 +215,13 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, similarity: float = 0.8)
     """
     percent = round(similarity * 100)
     described = stored(docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        _describe(n, percent), "doc_id bigint, n_shingles bigint, key bigint, sketch array<bigint>, signatures array<bigint>"))
+        _describe(n), "doc_id bigint, n_shingles bigint, key bigint, sketch array<bigint>"))
     filled = described.where("n_shingles > 0")
     nodes = stored(filled.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
                                              F.first("sketch").alias("sketch")))
-    shared = stored(filled.select(F.explode("signatures").alias("signature"), "key").repartition("signature")
+    # Signatures take far more room than all else, so they go straight into the shuffle instead of a table.
+    signed = docs.select("text").mapInArrow(_sign(n, percent), "key bigint, signatures array<bigint>")
+    shared = stored(signed.select(F.explode("signatures").alias("signature"), "key").repartition("signature")
                     .sortWithinPartitions("signature", "key")
                     .mapInArrow(_with_first, "signature bigint, first bigint, key bigint"))
 
