@@ -6,11 +6,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 JOINED_BYTES = 1 << 18
 
 
+def use_small_batches(spark: SparkSession, rows: int = 2000) -> None:
+    """Let the session send at most this many rows at a time to Python.
+
+    Spark's default of 10,000 suits short rows; with whole documents, a batch and
+    its copies take hundreds of megabytes of every executor.  A lower setting stays.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= rows:
+        spark.conf.set(setting, rows)
+
+
 def plainly_named(docs: DataFrame) -> DataFrame:
     """The same columns; those that text operators do not use get names that clash with nothing."""
     used = ("doc_id", "text", "n_chars")
