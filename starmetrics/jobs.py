@@ -119,7 +119,8 @@ def open_stored_warehouse(spark: SparkSession, source_dir: str, location: str, n
 
 
 def _view(spark: SparkSession, source_dir: str):
-    return order_metrics.bind_order_metrics(warehouse_for(spark, source_dir).tables())
+    wh = warehouse_for(spark, source_dir)
+    return order_metrics.bind_order_metrics(wh.tables(), wh.rollups(order_metrics.STORED_GRAINS))
 
 
 def _outcomes(spark: SparkSession, source_dir: str) -> DataFrame:

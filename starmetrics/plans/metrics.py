@@ -33,8 +33,10 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from starmetrics.functions.formats import Format, format_measure
+from starmetrics.plans.rollups import Parts, Rollups, merged, mergeable_ids
 
 _MEASURE_REF = re.compile(r"MEASURE\(\s*`([^`]+)`\s*\)", re.IGNORECASE)
 _BACKTICKED = re.compile(r"`([^`]+)`")
@@ -289,12 +291,12 @@ class MetricView:
         return [m for m in self.measures if m.name in needed]
 
     def bind(self, tables: Mapping[str, DataFrame], ordered_by: str | None = None,
-             large: Iterable[str] = ()) -> BoundMetricView:
+             large: Iterable[str] = (), rollups: Rollups | None = None) -> BoundMetricView:
         """Attach DataFrames to the source and joined table names."""
         missing = [t for t in {self.source, *(j.source for j in self.joins)} if t not in tables]
         if missing:
             raise MetricViewError(f"view {self.name!r} needs tables {sorted(missing)}")
-        return BoundMetricView(self, dict(tables), ordered_by, frozenset(large))
+        return BoundMetricView(self, dict(tables), ordered_by, frozenset(large), rollups)
 
 
 @dataclass(frozen=True)
@@ -309,6 +311,7 @@ class BoundMetricView:
     tables: dict[str, DataFrame] = field(default_factory=dict)
     ordered_by: str | None = None  # source column whose order the stored rows follow
     large: frozenset[str] = frozenset()  # joined tables that are too many rows to broadcast
+    rollups: Rollups | None = None  # stored aggregates that may answer a request
 
     # -- joins ------------------------------------------------------------
     def _aliases_in(self, texts: Iterable[str]) -> set[str]:
@@ -380,7 +383,8 @@ class BoundMetricView:
         (see ``_pre_aggregated``) when the measures allow it; results are the
         same.  By default it does so before joins with ``large`` tables.  A filter
         on the table that the rows' stored order refers to becomes a range of
-        that order, so that other rows are not read.
+        that order, so that other rows are not read.  A request that a stored
+        aggregate answers reads no source rows, unless ``pre_aggregate`` is given.
         """
         dims = self._select(dimensions, "dimension", labels, display_names)
         meas = self._select(measures, "measure", labels, display_names)
@@ -390,25 +394,34 @@ class BoundMetricView:
                  + [m.expr for m in bases])
         aliases = self._aliases_in(texts)
         internal = {m.name: f"__m{i}" for i, m in enumerate(self.view.measures)}
-        if pre_aggregate is None:
-            pre_aggregate = any(j.name in aliases and j.source in self.large for j in self.view.joins)
-        plan = (self._decompose(bases, aliases, dims, filter_dims) if pre_aggregate else None)
-        source = self._in_range(where)
-        if plan is not None:
-            source, aggs = self._pre_aggregated(source, plan, bases, internal)
+        parts = self._parts(bases) if self.rollups and bases and pre_aggregate is None else None
+        rollup = parts and self.rollups.smallest(self, [*(s.field for s in dims), *filter_dims], parts)
+        if rollup:
+            frame, column_of = rollup
         else:
-            aggs = [F.expr(m.expr).alias(internal[m.name]) for m in bases]
-        frame = self._joined(aliases, source, [d.expr for d in filter_dims])
+            column_of = {d.name: d.expr for d in self.view.dimensions}
+            if pre_aggregate is None:
+                pre_aggregate = any(j.name in aliases and j.source in self.large for j in self.view.joins)
+            plan = (self._decompose(bases, aliases, dims, filter_dims) if pre_aggregate else None)
+            source = self._in_range(where)
+            if plan is not None:
+                source, aggs = self._pre_aggregated(source, plan, bases, internal)
+            else:
+                aggs = [F.expr(m.expr).alias(internal[m.name]) for m in bases]
+            frame = self._joined(aliases, source, [d.expr for d in filter_dims])
 
-        dim_cols = {f"__d{i}": F.expr(s.field.expr) for i, s in enumerate(dims)}
-        filter_cols = {self._filter_column(d): F.expr(d.expr) for d in filter_dims}
+        dim_cols = {f"__d{i}": F.expr(column_of[s.field.name]) for i, s in enumerate(dims)}
+        filter_cols = {self._filter_column(d): F.expr(column_of[d.name]) for d in filter_dims}
         if dim_cols or filter_cols:
             frame = frame.select("*", *[c.alias(n) for n, c in {**dim_cols, **filter_cols}.items()])
         for predicate in filters:
             frame = frame.filter(predicate)
 
-        grouped = frame.groupBy(*dim_cols.keys())
-        result = grouped.agg(*aggs) if aggs else grouped.agg(F.count(F.lit(1)).alias("__n"))
+        if rollup:
+            result = merged(frame, dim_cols, parts, internal, {m.name: self._type_of(m) for m in bases})
+        else:
+            grouped = frame.groupBy(*dim_cols.keys())
+            result = grouped.agg(*aggs) if aggs else grouped.agg(F.count(F.lit(1)).alias("__n"))
 
         evaluated = {m.name for m in bases}
         for m in self._derived_order([s.field for s in meas]):
@@ -442,9 +455,6 @@ class BoundMetricView:
             labelled = labelled.select(*cols)
         return labelled
 
-    def measure_formats(self) -> dict[str, Format | None]:
-        return {m.name: m.format for m in self.view.measures}
-
     # -- stored order ---------------------------------------------------------
     def _in_range(self, where) -> DataFrame:
         """The source, limited to the part of its stored order that the filters can leave."""
@@ -476,13 +486,21 @@ class BoundMetricView:
         Returns ``(keys, parts)``: the source columns to group by and, per
         base measure, its kind and column.
         """
-        source_cols = set(self.tables[self.view.source].columns)
-        keys: list[str] = []
+        fields = [s.field for s in dims] + list(filter_dims)
+        keys, parts = self.source_keys(fields, aliases), self._parts(bases)
+        if keys is None or parts is None:
+            return None
+        distinct = [column for kind, column in parts.values() if kind == "count_distinct"]
+        return list(dict.fromkeys([*keys, *distinct])), parts
 
-        def add(col):
-            if col not in keys:
-                keys.append(col)
+    def source_keys(self, dimensions: Iterable[Dimension], aliases: set[str] | None = None) -> list[str] | None:
+        """The source columns that decide the dimensions: join keys and the dimensions that are columns.
 
+        None if a join or an expression is not that simple.
+        """
+        source_cols = set(self.tables[self.view.source].columns)
+        aliases = self._aliases_in([d.expr for d in dimensions]) if aliases is None else aliases
+        keys: list[str] = []
         for join in self.view.joins:
             if join.name not in aliases:
                 continue
@@ -494,27 +512,49 @@ class BoundMetricView:
             dim_side = right if left[0] == "source" else left
             if fact_side[0] != "source" or dim_side[0] != join.name:
                 return None
-            add(fact_side[1])
-        for d in [s.field for s in dims] + list(filter_dims):
+            keys.append(fact_side[1])
+        for d in dimensions:
             if _IDENT.match(d.expr) and d.expr in source_cols:
-                add(d.expr)
+                keys.append(d.expr)
             elif not any(d.expr.strip().startswith(f"{a}.") for a in aliases):
                 return None
+        return list(dict.fromkeys(keys))
+
+    def _parts(self, measures: Iterable[Measure]) -> Parts | None:
+        """How each measure is merged from parts: its kind and column; None if one can't be."""
+        source_cols = set(self.tables[self.view.source].columns)
         parts = {}
-        for m in bases:
-            for kind, pattern in _DECOMPOSABLE.items():
-                found = pattern.match(m.expr)
-                if found:
-                    column = found.group(1) if found.groups() else None
-                    if column is not None and column not in source_cols:
-                        return None
-                    parts[m.name] = (kind, column)
-                    if kind == "count_distinct":
-                        add(column)
-                    break
-            else:
+        for m in measures:
+            found = next(((kind, match) for kind, pattern in _DECOMPOSABLE.items() if (match := pattern.match(m.expr))), None)
+            column = found[1].group(1) if found and found[1].groups() else None
+            if found is None or column is not None and column not in source_cols:
                 return None
-        return keys, parts
+            parts[m.name] = (found[0], column)
+        return parts
+
+    # -- stored aggregates ----------------------------------------------------
+    def mergeable(self) -> Parts:
+        """All measures that stored aggregates hold; distinct values of one column of whole numbers."""
+        schema, out, ids = self.tables[self.view.source].schema, {}, None
+        for m in self.view.measures:
+            for name, (kind, column) in (self._parts([m]) or {}).items():
+                if kind == "count_distinct":
+                    if not mergeable_ids(schema[column].dataType) or ids not in (None, column):
+                        continue
+                    ids = column
+                out[name] = (kind, column)
+        return out
+
+    def joined(self, dimensions: Iterable[Dimension], source: DataFrame) -> DataFrame:
+        """Rows that hold the source's columns, with the tables joined that the dimensions need."""
+        return self._joined(self._aliases_in([d.expr for d in dimensions]), source)
+
+    def joins_large(self, dimensions: Iterable[Dimension]) -> bool:
+        used = self._aliases_in([d.expr for d in dimensions])
+        return any(j.name in used and j.source in self.large for j in self.view.joins)
+
+    def _type_of(self, measure: Measure) -> DataType:
+        return self.tables[self.view.source].agg(F.expr(measure.expr)).schema.fields[0].dataType
 
     def _pre_aggregated(self, source, plan, bases, internal):
         """The source grouped by the plan's keys, and the final aggregates over it."""
@@ -523,7 +563,7 @@ class BoundMetricView:
         for m in bases:
             kind, column = parts[m.name]
             name = internal[m.name]
-            direct_type = source.agg(F.expr(m.expr)).schema.fields[0].dataType
+            direct_type = self._type_of(m)
             if kind == "sum":
                 partial.append(F.sum(column).alias(f"{name}_s"))
                 final.append(F.sum(f"{name}_s").cast(direct_type).alias(name))

@@ -13,6 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from starmetrics.plans.metrics import BoundMetricView, Dimension, Measure, MetricView
+from starmetrics.plans.rollups import Rollups
 
 VIEW_FILE = Path(__file__).with_name("order_metrics.yaml")
 
@@ -69,6 +70,28 @@ EXTRA_MEASURES = (
 )
 
 
+# Dimensions of stored aggregates, small ones first.  None has more than about 200 combinations of
+# values, so that each of its bitmaps of order ids stands for hundreds of lines.
+STORED_GRAINS = (
+    ("Line Number",),
+    ("Ship Weekday", "Ship Is Weekend"),
+    ("Customer Region", "Ship Is Weekend"),
+    ("Customer Region", "Customer Nation"),
+    ("Supplier Region", "Supplier Nation"),
+    ("Brand",),
+    ("Customer Region", "Ship Year"),
+    ("Market Segment", "Ship Year"),
+    ("Container",),
+    ("Commit Year", "Receipt Year"),
+    ("Part Size",),
+    ("Market Segment", "Order Status", "Order Priority"),
+    ("Ship Year", "Ship Quarter", "Ship Month"),
+    ("Part Type",),
+    ("Brand", "Ship Year"),
+    ("Ship Mode", "Ship Year", "Ship Quarter"),
+)
+
+
 def order_metric_view(extended: bool = True) -> MetricView:
     """The declared view, plus the extra fields when ``extended``."""
     view = MetricView.from_yaml(VIEW_FILE.read_text(), name="order_metrics")
@@ -77,12 +100,12 @@ def order_metric_view(extended: bool = True) -> MetricView:
     return view
 
 
-def bind_order_metrics(tables: dict[str, DataFrame]) -> BoundMetricView:
-    """Bind the view to a star schema: the six warehouse tables by name.
+def bind_order_metrics(tables: dict[str, DataFrame], rollups: Rollups | None = None) -> BoundMetricView:
+    """Bind the view to a star schema: the six warehouse tables by name, and their stored aggregates.
 
     Lines are stored in the order of their ship dates; there are nearly as many order headers as lines.
     """
-    return order_metric_view().bind(tables, ordered_by="ship_date_id", large=["dim_order_header"])
+    return order_metric_view().bind(tables, ordered_by="ship_date_id", large=["dim_order_header"], rollups=rollups)
 
 
 def regional_revenue(view: BoundMetricView, year: int = 1997) -> DataFrame:

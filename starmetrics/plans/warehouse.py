@@ -34,6 +34,7 @@ from starmetrics.functions import amounts, calendar
 from starmetrics.operators.lookups import lookup_dates, lookup_key, with_geography
 from starmetrics.operators.skew import hot_keys
 from starmetrics.operators.surrogate_keys import with_surrogate_key
+from starmetrics.plans.rollups import Rollups
 from starmetrics.sources.catalog import Build, Layout, TableStore
 from starmetrics.sources.schemas import MONEY, RATE, WAREHOUSE_SCHEMAS
 from starmetrics.sources.tables import SourceTables, conform
@@ -269,6 +270,7 @@ class Warehouse:
     skew: LoadSkew | None = None
     stored: Build = field(default_factory=lambda: Build({}))
     _frames: dict[str, DataFrame] = field(default_factory=dict, repr=False)
+    _rollups: dict[tuple, Rollups] = field(default_factory=dict, repr=False)
 
     @property
     def build(self) -> str:
@@ -289,6 +291,11 @@ class Warehouse:
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in TABLES}
 
+    def rollups(self, grains: tuple[tuple[str, ...], ...]) -> Rollups:
+        """Aggregates of these tables by the dimensions of a metric view; appended lines call for new ones."""
+        made_from = tuple(part for name in TABLES for part in self.stored.parts(name))
+        return self._rollups.setdefault((made_from, grains), Rollups(self.store, made_from, grains))
+
     def append_lines(self, lineitem: DataFrame, batch: str) -> None:
         """Load a further delivery of order lines into the stored fact; rows already there stay.
 

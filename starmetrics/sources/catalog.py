@@ -196,7 +196,7 @@ class TableStore:
 
     def newest_build(self) -> Build:
         """The newest published build, with all batches appended to it."""
-        manifest = self.spark.read.schema(_MANIFEST_SCHEMA).format(self.file_format).load(self._newest_version(MANIFEST))
+        manifest = self.spark.read.schema(_MANIFEST_SCHEMA).format(self.file_format).load(self.newest_version(MANIFEST))
         build = Build({})
         for name, version, batch in manifest.collect():
             if batch is None:
@@ -207,7 +207,7 @@ class TableStore:
 
     def newest(self, name: str, schema: StructType) -> DataFrame:
         """Rows of the table's newest plain version, also one that another session stored."""
-        return self.open_version(self._newest_version(name), schema)
+        return self.open_version(self.newest_version(name), schema)
 
     def _is_view(self, name: str) -> bool:
         if not self.exists(name):
@@ -215,7 +215,7 @@ class TableStore:
         table = self.spark.catalog.getTable(f"{self.namespace}.{name}")
         return table.tableType == "VIEW"
 
-    def _newest_version(self, name: str) -> str:
+    def newest_version(self, name: str) -> str:
         """The version folder of ``name`` that was committed last (it holds ``_SUCCESS``)."""
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
