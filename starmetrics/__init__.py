@@ -10,7 +10,7 @@ it at cluster scale.
 Subpackages:
 
 * ``sources``   - declared source schemas, typed reads, catalog tables and writes
-* ``functions`` - column expressions: line amounts, calendar parts, ratios, formats
+* ``functions`` - column expressions: line amounts, calendar parts, formats
 * ``operators`` - reusable relational operators: surrogate keys, lookups, audits
 * ``plans``     - the warehouse build, load checks, star reports and metric views
 * ``streaming`` - continuous fact loading and streaming daily revenue

@@ -1 +1 @@
-"""Column expressions: line amounts, calendar parts, ratios and display formats."""
+"""Column expressions: line amounts, calendar parts and display formats."""

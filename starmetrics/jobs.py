@@ -118,6 +118,25 @@ def open_stored_warehouse(spark: SparkSession, source_dir: str, location: str, n
     return opened
 
 
+def build_named_warehouse(spark: SparkSession, source_dir: str, location: str, namespace: str,
+                          calendar=DEFAULT_CALENDAR) -> DataFrame:
+    """Build the star schema in a chosen place, for this application's jobs and for later ones.
+
+    Returns source and loaded rows of every table.
+    """
+    src = sources(spark, source_dir, refresh=True)
+    built = build_warehouse(spark, src, namespace, location, tuple(calendar))
+    with _LOCK:
+        _WAREHOUSES[(spark.sparkContext.applicationId, source_dir.rstrip("/"), DEFAULT_CALENDAR)] = built
+    return load_report(built, src)
+
+
+def metric_query(spark: SparkSession, source_dir: str, dimensions=(), measures=(), where: str | None = None,
+                 order_by=(), limit: int | None = None) -> DataFrame:
+    """Any measures by any dimensions of the order metric view."""
+    return _view(spark, source_dir).query(dimensions, measures, where, order_by, limit)
+
+
 def _view(spark: SparkSession, source_dir: str):
     wh = warehouse_for(spark, source_dir)
     return order_metrics.bind_order_metrics(wh.tables(), wh.rollups(order_metrics.STORED_GRAINS))

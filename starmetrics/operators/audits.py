@@ -14,16 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def primary_key_violations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Key values that are null in any column or held by two or more rows.
-
-    Returns ``columns..., row_count``.
-    """
-    counts = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("row_count"))
-    nulls = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in columns])
-    return counts.filter(nulls | (F.col("row_count") > 1))
-
-
 def primary_key_summary(table_name: str, df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row: ``table_name, null_keys, repeated_values, surplus_rows``."""
     nulls = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in columns])
@@ -56,27 +46,46 @@ def foreign_key_violations(child: DataFrame,
                            constraints: Mapping[str, tuple[str, DataFrame, str]]) -> DataFrame:
     """``constraint_name, orphan_rows`` for each ``{name: (column, parent, parent_key)}``.
 
-    One pass over the child: each row becomes one ``(constraint, key)`` pair
-    per constraint, the pairs are counted (map-side first, so hot keys
-    collapse), and one anti-join against the tagged parent keys finds the
-    orphans.  Keys are compared as ``bigint``.
+    Surrogate ids are numbered without gaps, which one aggregate over each parent
+    confirms.  An id then has a parent exactly if it lies between the least and the
+    largest, so a single scan of the child finds the orphans and shuffles no keys.
+    Only constraints whose parent ids do have gaps are looked up by an anti-join.
+    Keys are compared as ``bigint``; null keys are no orphans.
     """
     spark = child.sparkSession
-    pairs = child.select(F.explode(F.array(*[
-        F.struct(F.lit(name).alias("constraint_name"), F.col(column).cast("bigint").alias("_fk"))
-        for name, (column, _, _) in constraints.items()
-    ])).alias("_p")).select("_p.*").filter(F.col("_fk").isNotNull())
-    counted = pairs.groupBy("constraint_name", "_fk").agg(F.count(F.lit(1)).alias("_n"))
-    parents = reduce(DataFrame.unionAll, [
-        parent.select(F.lit(name).alias("constraint_name"),
-                      F.col(parent_key).cast("bigint").alias("_fk"))
-        for name, (_, parent, parent_key) in constraints.items()
-    ]).distinct()
-    orphans = counted.join(parents, ["constraint_name", "_fk"], "left_anti").groupBy(
-        "constraint_name").agg(F.sum("_n").alias("_orphans"))
-    names = spark.createDataFrame([(n, i) for i, n in enumerate(constraints)],
-                                  "constraint_name string, _pos int")
-    return (F.broadcast(names).join(orphans, "constraint_name", "left")
-            .select("constraint_name",
-                    F.coalesce("_orphans", F.lit(0)).cast("bigint").alias("orphan_rows"), "_pos")
+    parents = {(id(parent), key): parent.select(F.col(key).cast("bigint").alias("id")) for _, parent, key in constraints.values()}
+    spans = reduce(DataFrame.union, [
+        keys.agg(F.lit(i).alias("i"), F.min("id"), F.max("id"), F.count_distinct("id")) for i, keys in enumerate(parents.values())])
+    found = {i: (first, last, n) for i, first, last, n in spans.collect()}
+    span_of = {place: found[i] for i, place in enumerate(parents)}
+    orphans, gaps = {}, {}
+    for name, (column, parent, key) in constraints.items():
+        first, last, n = span_of[id(parent), key]
+        if n == 0:
+            orphans[name] = F.col(column).isNotNull()
+        elif last - first + 1 == n:
+            orphans[name] = ~F.col(column).cast("bigint").between(first, last)
+        else:
+            gaps[name] = (column, parents[id(parent), key])
+    counts = [_looked_up(child, gaps)] if gaps else []
+    if orphans:
+        counts.append(child.agg(*[F.count_if(orphan).alias(name) for name, orphan in orphans.items()]).select(F.explode(F.array(*[
+            F.struct(F.lit(name).alias("constraint_name"), F.col(f"`{name}`").alias("orphan_rows")) for name in orphans
+        ])).alias("o")).select("o.*"))
+    names = spark.createDataFrame([(n, i) for i, n in enumerate(constraints)], "constraint_name string, _pos int")
+    return (names.join(reduce(DataFrame.union, counts), "constraint_name", "left")
+            .select("constraint_name", F.coalesce("orphan_rows", F.lit(0)).cast("bigint").alias("orphan_rows"), "_pos")
             .orderBy("_pos").drop("_pos"))
+
+
+def _looked_up(child: DataFrame, constraints: Mapping[str, tuple[str, DataFrame]]) -> DataFrame:
+    """Orphans of each ``{name: (column, parent ids)}``: keys are counted first, so that hot ones collapse."""
+    pairs = child.select(F.explode(F.array(*[
+        F.struct(F.lit(name).alias("constraint_name"), F.col(column).cast("bigint").alias("id"))
+        for name, (column, _) in constraints.items()
+    ])).alias("_p")).select("_p.*").where("id IS NOT NULL")
+    counted = pairs.groupBy("constraint_name", "id").agg(F.count("*").alias("n"))
+    parents = reduce(DataFrame.union, [keys.select(F.lit(name).alias("constraint_name"), "id")
+                                       for name, (_, keys) in constraints.items()])
+    return (counted.join(parents, ["constraint_name", "id"], "left_anti")
+            .groupBy("constraint_name").agg(F.sum("n").alias("orphan_rows")))

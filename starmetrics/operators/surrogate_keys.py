@@ -81,8 +81,3 @@ def with_surrogate_key(
         (F.col("_sk_offset") + F.col("_sk_row") + F.lit(start)).cast("bigint").alias(id_col),
         *columns,
     )
-
-
-def next_key(df: DataFrame, id_col: str) -> DataFrame:
-    """One-row frame holding the first id after the largest in ``df`` (1 if empty)."""
-    return df.agg((F.coalesce(F.max(id_col), F.lit(0)) + 1).cast("bigint").alias("next_id"))

@@ -33,3 +33,20 @@ def test_command_line_runs_a_job(spark, capsys, tmp_root):
     out = f"{tmp_root}/cli-output"
     main(["warehouse_row_counts", f"{data_root()}/sf0.001", "--output", out])
     assert spark.read.parquet(out).count() == 6
+
+
+def test_command_line_builds_in_a_named_place_and_answers_questions(spark, capsys, tmp_root):
+    from starmetrics.__main__ import main
+    from starmetrics.plans.warehouse import attach_warehouse
+    from tests.builders import small_sources, write_sources
+
+    folder, place = write_sources(spark, small_sources()), f"{tmp_root}/named"
+    main(["warehouse_build", folder, "--warehouse", f"named_sales={place}", "--calendar", "1990-01-01", "1999-12-31"])
+    assert "fact_order_line" in capsys.readouterr().out
+    later = attach_warehouse(spark.newSession(), "named_sales", place)
+    assert later.table("dim_date").count() == 3652
+    assert spark.table("named_sales.fact_order_line").count() == later.table("fact_order_line").count() > 0
+    out = f"{tmp_root}/question"
+    main(["metric_query", folder, "--warehouse", f"named_sales={place}", "--dimensions", "Ship Year", "--measures", "line item count",
+          "--where", "`Ship Year` = 1998", "--order-by", "ship_year", "--limit", "3", "--output", out])
+    assert [tuple(r) for r in spark.read.parquet(out).collect()] == [(1998, 1)]

@@ -223,3 +223,13 @@ def test_identical_records_of_a_hot_order_spread_over_the_salts(spark, sources,
     assert salted.count() == plain.count() >= 5000
     assert "_line_salt" in salted._jdf.queryExecution().optimizedPlan().toString()
     assert "_line_salt" not in salted.columns
+
+
+def test_foreign_keys_of_parents_with_gaps_repeats_or_no_rows(spark):
+    lines = spark.createDataFrame([(1, 1), (3, 3), (4, 9), (None, 3), (0, None)], "a int, b int")
+    parents = {"gap": [1, 2, 4], "full": [2, 1, 3, 4, 4], "empty": []}
+    frames = {name: spark.createDataFrame([(i,) for i in ids], "id bigint") for name, ids in parents.items()}
+    found = foreign_key_violations(lines, {f"{column}_{name}": (column, frame, "id")
+                                           for name, frame in frames.items() for column in "ab"})
+    assert [tuple(r) for r in found.collect()] == [
+        ("a_gap", 2), ("b_gap", 3), ("a_full", 1), ("b_full", 1), ("a_empty", 4), ("b_empty", 4)]
