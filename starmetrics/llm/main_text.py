@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -35,16 +36,19 @@ _MAIN = {"article", "main"}
 _ASIDE = {"nav", "footer", "aside", "form", "menu", "dialog"}
 # Words in class, id and role that name what stands around an article.
 _ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay"
-    r"|side-?bar|nav\w*|menu|breadcrumbs?|pagination|pager|foot\w*|masthead|site-?header|top-?bar|toolbar"
-    r"|comments?|respond|repl(?:y|ies)|disqus|share|sharing|social|related|recommend\w*|newsletter|subscri\w*|signup|login"
-    r"|search|widget|complementary|contentinfo|copyright|legal|disclaimer|tags|author-?box)(?:$|[\s_-])", re.I)
+    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notices?|popup|modal|overlay"
+    r"|side-?bar|nav|navbar|navigation|menu|breadcrumbs?|pagination|pager|footer|masthead|site-?header|top-?bar|toolbar"
+    r"|comments?|respond|repl(?:y|ies)|disqus|newsletter|subscribe|signup|login|complementary|contentinfo|copyright)(?:$|[\s_-])", re.I)
+# Words that name such parts as well as parts of an article ("related work", "share price"): the text has to tell.
+_UNSURE_NAMES = re.compile(
+    r"(?:^|[\s_-])(?:alert|nav\w*|foot\w*|share|sharing|social|related|recommend\w*|subscri\w*|search|widget|legal|disclaimer"
+    r"|tags|author-?box)(?:$|[\s_-])", re.I)
 # Words in the names of articles that are replies to another one, or point to it.
 _REPLY_NAMES = re.compile(r"(?:^|[\s_-])(?:comments?|repl(?:y|ies)|related|recommend\w*|sponsor\w*|promo\w*)(?:$|[\s_-])", re.I)
 
 FEATURES = ("words", "link_share", "words_before", "link_share_before", "words_after", "link_share_after",
             "aside", "article")
-# Labelled blocks: the features above, then 1 for main text.
+# Labelled blocks: the features above, then 1 for main text.  An aside of 0.5 is one by an ambiguous name only.
 LABELLED_BLOCKS = (
     (120, 0.00, 60, 0.00, 80, 0.00, 0, 1, 1),
     (45, 0.05, 120, 0.00, 30, 0.00, 0, 1, 1),
@@ -63,7 +67,15 @@ LABELLED_BLOCKS = (
     (18, 0.00, 20, 0.00, 1, 1.00, 0, 1, 1),
     (6, 0.50, 2, 1.00, 1, 1.00, 0, 1, 1),
     (33, 0.00, 40, 0.00, 3, 1.00, 0, 1, 1),
+    (8, 0.00, 60, 0.00, 0, 0.00, 0, 1, 1),
+    (2, 1.00, 33, 0.00, 2, 1.00, 0, 1, 1),
+    (2, 1.00, 2, 1.00, 33, 0.00, 0, 1, 1),
+    (5, 1.00, 3, 1.00, 4, 1.00, 0, 1, 1),
+    (1, 1.00, 1, 1.00, 0, 0.00, 0, 1, 1),
+    (1, 1.00, 50, 0.00, 60, 0.00, 0, 1, 1),
+    (12, 0.80, 5, 0.90, 2, 1.00, 0, 1, 1),
     (90, 0.00, 40, 0.00, 50, 0.00, 0, 0, 1),
+    (40, 0.40, 60, 0.00, 50, 0.10, 0, 0, 1),
     (35, 0.10, 70, 0.00, 60, 0.05, 0, 0, 1),
     (22, 0.00, 3, 1.00, 65, 0.00, 0, 0, 1),
     (60, 0.02, 10, 0.00, 4, 1.00, 0, 0, 1),
@@ -75,12 +87,12 @@ LABELLED_BLOCKS = (
     (14, 0.00, 2, 1.00, 9, 0.00, 1, 0, 0),
     (25, 0.00, 70, 0.00, 0, 0.00, 1, 0, 0),
     (80, 0.00, 60, 0.00, 50, 0.00, 1, 0, 0),
-    (40, 0.00, 90, 0.00, 35, 0.00, 1, 1, 0),
-    (11, 0.30, 80, 0.00, 90, 0.00, 1, 1, 0),
-    (6, 0.00, 45, 0.00, 20, 0.00, 1, 1, 0),
-    (3, 1.00, 40, 0.00, 2, 1.00, 1, 1, 0),
-    (1, 1.00, 1, 1.00, 1, 1.00, 1, 1, 0),
-    (8, 0.90, 5, 0.80, 60, 0.00, 1, 1, 0),
+    (40, 0.00, 90, 0.00, 35, 0.00, 1, 0, 0),
+    (11, 0.30, 80, 0.00, 90, 0.00, 1, 0, 0),
+    (6, 0.00, 45, 0.00, 20, 0.00, 1, 0, 0),
+    (3, 1.00, 40, 0.00, 2, 1.00, 1, 0, 0),
+    (1, 1.00, 1, 1.00, 1, 1.00, 1, 0, 0),
+    (8, 0.90, 5, 0.80, 60, 0.00, 1, 0, 0),
     (3, 1.00, 2, 1.00, 4, 1.00, 0, 0, 0),
     (2, 1.00, 0, 0.00, 2, 1.00, 0, 0, 0),
     (1, 1.00, 2, 1.00, 60, 0.00, 0, 0, 0),
@@ -93,6 +105,26 @@ LABELLED_BLOCKS = (
     (6, 0.00, 5, 0.90, 0, 0.00, 0, 0, 0),
     (3, 0.00, 3, 0.00, 2, 1.00, 0, 0, 0),
     (12, 0.70, 50, 0.00, 8, 0.80, 0, 0, 0),
+    (40, 0.00, 60, 0.00, 50, 0.00, 0.5, 0, 1),
+    (2, 0.00, 50, 0.00, 45, 0.00, 0.5, 0, 1),
+    (25, 0.10, 2, 0.00, 30, 0.00, 0.5, 0, 1),
+    (5, 0.00, 40, 0.00, 6, 0.00, 0.5, 0, 1),
+    (70, 0.00, 2, 0.00, 0, 0.00, 0.5, 0, 1),
+    (60, 0.05, 80, 0.00, 3, 1.00, 0.5, 0, 1),
+    (9, 0.00, 1, 0.00, 1, 0.00, 0.5, 0, 1),
+    (5, 0.00, 40, 0.00, 0, 0.00, 0.5, 0, 1),
+    (4, 0.00, 33, 0.00, 3, 0.00, 0.5, 0, 1),
+    (50, 0.00, 60, 0.00, 40, 0.00, 0.5, 0, 1),
+    (12, 0.00, 4, 1.00, 25, 0.00, 0.5, 0, 1),
+    (3, 1.00, 50, 0.00, 4, 1.00, 0.5, 0, 0),
+    (1, 1.00, 1, 1.00, 1, 1.00, 0.5, 0, 0),
+    (6, 0.80, 8, 1.00, 60, 0.00, 0.5, 0, 0),
+    (8, 1.00, 2, 0.00, 7, 1.00, 0.5, 0, 0),
+    (1, 1.00, 1, 1.00, 0, 0.00, 0.5, 0, 0),
+    (2, 1.00, 3, 1.00, 60, 0.00, 0.5, 0, 0),
+    (2, 0.00, 60, 0.00, 1, 1.00, 0.5, 0, 0),
+    (3, 0.00, 35, 0.00, 8, 1.00, 0.5, 0, 0),
+    (5, 0.00, 2, 1.00, 3, 1.00, 0.5, 0, 0),
 )
 
 
@@ -150,25 +182,27 @@ def hidden_elements(tags: list[re.Match]) -> dict[int, int]:
     return closed
 
 
-def blocks(page: str) -> Iterator[tuple[str, int, int, bool, bool]]:
-    """Text, words, words in links, and whether in an aside or an article, of each block in page order.
+def blocks(page: str) -> Iterator[tuple[str, int, int, float, bool]]:
+    """Text, words, words in links, and whether in an aside or plainly in an article, of each block in page order.
 
-    A container can be an aside by its tag or only by its name.  The name may be
+    A container can be an aside by its tag or only by its name, where ambiguous names count half.  The name may be
     that of a wrapper around the whole page, so a main or article in it counts as
     such again, other than replies: articles within an article or named so.
     """
-    stack: list[tuple[str, bool, bool, bool]] = []
+    stack: list[tuple[str, bool, float, bool]] = []
     parts: list[str] = []
     linked: list[str] = []
-    in_link = aside = named_aside = article = False
+    in_link = aside = article = False
+    named_aside = 0.0
     at = shown = 0
+    open_tags: Counter[str] = Counter()
     tags = list(_TAG.finditer(page))
     hidden = hidden_elements(tags)
 
-    def close() -> Iterator[tuple[str, int, int, bool, bool]]:
+    def close() -> Iterator[tuple[str, int, int, float, bool]]:
         words = html.unescape("".join(parts)).split()
         if words:
-            yield " ".join(words), len(words), len(html.unescape(" ".join(linked)).split()), aside or named_aside, article
+            yield " ".join(words), len(words), len(html.unescape(" ".join(linked)).split()), 1.0 if aside else named_aside, article and not (aside or named_aside)
         parts.clear()
         linked.clear()
 
@@ -200,17 +234,20 @@ def blocks(page: str) -> Iterator[tuple[str, int, int, bool, bool]]:
         if not m["end"]:
             names = " ".join("".join(n) for n in _NAMES.findall(m["attributes"])) if "=" in m["attributes"] else ""
             reply = tag == "article" and named_aside and (
-                any(open_tag == "article" for open_tag, *_ in stack) or bool(_REPLY_NAMES.search(names)))
+                open_tags["article"] > 0 or bool(_REPLY_NAMES.search(names)))
             stack.append((tag, aside, named_aside, article))
+            open_tags[tag] += 1
             article = article or tag in _MAIN
             aside = aside or tag in _ASIDE or tag == "header" and not article
             if tag not in _MAIN:
-                named_aside = named_aside or bool(names) and bool(_ASIDE_NAMES.search(names))
+                named = 1.0 if _ASIDE_NAMES.search(names) else 0.5 if _UNSURE_NAMES.search(names) else 0.0
+                named_aside = max(named_aside, named)
             elif not reply:
-                named_aside = False
-        elif any(tag == open_tag for open_tag, *_ in stack):
+                named_aside = 0.0
+        elif open_tags[tag]:
             while True:
                 open_tag, aside, named_aside, article = stack.pop()
+                open_tags[open_tag] -= 1
                 if open_tag == tag:
                     break
     parts.append(page[at:])

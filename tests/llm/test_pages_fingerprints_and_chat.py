@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import time
 
 import numpy as np
 import pytest
@@ -57,6 +58,39 @@ def test_wrappers_named_like_an_aside_keep_the_article():
         assert main_text(f"<aside>{inner}</aside>", tree) == ""
 
 
+@pytest.mark.parametrize("part, kept", [
+    ('<section class="related-work"><h2>Related work</h2><p>TEXT</p></section>', "Related work\n\nTEXT"),
+    ('<div class="share-price"><p>The share price fell.</p></div>', "The share price fell."),
+    ('<div class="legal"><p>The court has ruled.</p></div>', "The court has ruled."),
+    ("<ul><li><a href=x>First source</a></li><li><a href=y>Second</a></li></ul>", "First source\n\nSecond"),
+    ("<h2>Part</h2>", "Part"),
+    ('<div class="related"><h3>Related articles</h3><ul><li><a href=x>Other news</a></li><li><a href=x>More</a></li></ul></div>', ""),
+    ('<div class="share"><span>Share this</span><ul><li><a href=x>Mail</a></li></ul></div>', ""),
+    ('<div class="newsletter"><p>TEXT</p></div>', "")])
+@pytest.mark.parametrize("last", [False, True])
+def test_parts_with_ambiguous_names_are_told_apart_by_their_text(part, kept, last):
+    """Made-up pages: the same names stand on parts of an article and on what surrounds it."""
+    text = "The article has a sentence of some length, and then it goes on with another one."
+    after = "" if last else f"<p>{text}</p>"
+    page = f"<article><p>{text}</p>{part.replace('TEXT', text)}{after}</article>"
+    expected = [text, *([kept.replace("TEXT", text)] if kept else []), *([text] if after else [])]
+    assert main_text(page, grow(np.array(LABELLED_BLOCKS))) == "\n\n".join(expected)
+
+
+def test_pages_without_an_article_element_keep_headings():
+    """Made-up page."""
+    text = "The page has a sentence of some length, and then it goes on with another one."
+    page = f"<div><ul><li><a href=x>Home</a></li></ul><h2>Part</h2><p>{text}</p><h2>End</h2><p>{text}</p></div><footer>Site</footer>"
+    assert main_text(page, grow(np.array(LABELLED_BLOCKS))) == f"Part\n\n{text}\n\nEnd\n\n{text}"
+
+
+def test_many_open_and_stray_tags_take_linear_time():
+    """Made-up page of over a megabyte."""
+    started = time.process_time()
+    assert main_text("<article>" + "<section><p>word</p></table>" * 40_000, grow(np.array(LABELLED_BLOCKS))).startswith("word\n\nword")
+    assert time.process_time() - started < 10
+
+
 def test_fingerprints_of_texts_edits_and_successors(spark):
     texts = [None, "", "x", "some words, and more words", "naïve café " * 40, "some words, and more words", "abc def " * 9000, "é" * 9]
     docs = spark.createDataFrame([(i * 7, t, "f") for i, t in enumerate(texts)], "doc_id bigint, text string, fingerprint string")
