@@ -418,7 +418,7 @@ class BoundMetricView:
             frame = frame.filter(predicate)
 
         if rollup:
-            result = merged(frame, dim_cols, parts, internal, {m.name: self._type_of(m) for m in bases})
+            result = merged(frame, dim_cols, parts, internal, self._types(bases))
         else:
             grouped = frame.groupBy(*dim_cols.keys())
             result = grouped.agg(*aggs) if aggs else grouped.agg(F.count(F.lit(1)).alias("__n"))
@@ -553,17 +553,20 @@ class BoundMetricView:
         used = self._aliases_in([d.expr for d in dimensions])
         return any(j.name in used and j.source in self.large for j in self.view.joins)
 
-    def _type_of(self, measure: Measure) -> DataType:
-        return self.tables[self.view.source].agg(F.expr(measure.expr)).schema.fields[0].dataType
+    def _types(self, measures: Sequence[Measure]) -> dict[str, DataType]:
+        """Types of the measures as the source rows give them."""
+        fields = self.tables[self.view.source].agg(*[F.expr(m.expr) for m in measures]).schema.fields
+        return {m.name: f.dataType for m, f in zip(measures, fields)}
 
     def _pre_aggregated(self, source, plan, bases, internal):
         """The source grouped by the plan's keys, and the final aggregates over it."""
         keys, parts = plan
         partial, final = [], []
+        types = self._types(bases) if bases else {}
         for m in bases:
             kind, column = parts[m.name]
             name = internal[m.name]
-            direct_type = self._type_of(m)
+            direct_type = types[m.name]
             if kind == "sum":
                 partial.append(F.sum(column).alias(f"{name}_s"))
                 final.append(F.sum(f"{name}_s").cast(direct_type).alias(name))
