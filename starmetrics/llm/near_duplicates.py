@@ -7,8 +7,9 @@ on a whole part, whose contents are their common signature.
 
 Equal sets are one node throughout.  Within each group of sets that share a
 signature, all are compared with the most typical one; linked ones form components,
-and only sets outside its component are then compared with the others.  A bit sketch
-that bounds the difference from below rejects most candidates without their sets.
+and only sets outside its component are then compared with the others.  Bit sketches
+that bound the difference from below reject nearly all other candidates without their
+sets: a short one first, then one as wide as the set is large.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from starmetrics.llm.storage import stored
 # Words are separated by blanks and the ASCII controls from tab to carriage return.
 WORDS = byte_values(np.array([b not in (32, 9, 10, 11, 12, 13) for b in range(256)]))
 _SKETCH_WORDS = 8
+_MOST_SKETCH_WORDS = 1024
 _SPLITS = 8
 _ROWS = 1000  # described at a time, which bounds a task's memory
 
@@ -97,15 +99,31 @@ def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out)
 
 
-def sketch(elements: np.ndarray) -> np.ndarray:
-    """For each of 512 hash classes, whether it holds an odd number of elements, as 8 numbers.
+def sketch(elements: np.ndarray, words: int = _SKETCH_WORDS) -> np.ndarray:
+    """For each of 64 hash classes a word, whether it holds an odd number of elements.
 
     Two sketches differ in at most as many bits as the sets differ in elements.
     """
-    odd = np.bincount((elements & np.uint64(64 * _SKETCH_WORDS - 1)).astype(np.int64), minlength=64 * _SKETCH_WORDS) & 1
+    odd = np.bincount((elements & np.uint64(64 * words - 1)).astype(np.int64), minlength=64 * words) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def wide_sketch(elements: np.ndarray) -> np.ndarray:
+    """A sketch with two to four classes an element, so that large sets do not fill it either."""
+    words = 1 << max(len(elements) // 32, 1).bit_length()
+    return sketch(elements, min(max(words, _SKETCH_WORDS), _MOST_SKETCH_WORDS))
+
+
+def least_difference(x: np.ndarray, y: np.ndarray) -> int:
+    """In how many elements two sets differ at least, by their wide sketches.
+
+    Classes of a wider sketch are added up to those of the other.
+    """
+    words = min(len(x), len(y))
+    x, y = (np.bitwise_xor.reduce(s.reshape(-1, words), axis=0) for s in (x, y))
+    return int(np.bitwise_count((x ^ y).view(np.uint64)).sum())
+
+
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield from (batch.slice(i, _ROWS) for i in range(0, batch.num_rows, _ROWS))
@@ -117,15 +135,17 @@ def set_key(elements: np.ndarray) -> int:
 
 
 def _describe(n: int):
-    """Per document: set size, key of the set, and sketch."""
+    """Per document: set size, key of the set, and sketches."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
-            found = [(len(elements), set_key(elements), sketch(elements)) for elements in shingle_sets(utf8(batch.column(1)), n)]
-            sizes, keys, sketches = zip(*found)
+            found = [(len(elements), set_key(elements), sketch(elements), wide_sketch(elements))
+                     for elements in shingle_sets(utf8(batch.column(1)), n)]
+            sizes, keys, sketches, wide = zip(*found)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
-                 list_array(np.concatenate(sketches), np.full(len(keys), _SKETCH_WORDS))],
-                names=["doc_id", "n_shingles", "key", "sketch"])
+                 list_array(np.concatenate(sketches), np.full(len(keys), _SKETCH_WORDS)),
+                 list_array(np.concatenate(wide), np.array([*map(len, wide)]))],
+                names=["doc_id", "n_shingles", "key", "sketch", "wide"])
     return describe
 
 
@@ -142,9 +162,16 @@ def _sign(n: int, percent: int):
     return sign
 
 
+_FURTHER = "signature bigint, first bigint, key bigint, second boolean"
+
+
 def _with_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by signature and key: each further key of a signature, beside its first."""
+    """Of rows whose signatures and keys lie together: each further key of a signature, beside its first.
+
+    The first further key is marked as the ``second``.
+    """
     last_signature = last_key = first_key = None
+    begun = False
     for batch in batches:
         signature, key = (c.to_numpy() for c in batch.columns)
         if not len(key):
@@ -155,8 +182,11 @@ def _with_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = np.where(head >= 0, key[head], first_key if first_key is not None else 0)
         last_signature, last_key, first_key = signature[-1], key[-1], first[-1]
         kept = fresh & ~new
-        yield pa.RecordBatch.from_arrays([pa.array(c[kept]) for c in (signature, first, key)],
-                                         names=["signature", "first", "key"])
+        found = np.cumsum(kept)
+        found = np.where(head >= 0, found - found[head], found + begun)
+        second, begun = kept & (found == 1), bool(found[-1])
+        yield pa.RecordBatch.from_arrays([pa.array(c[kept]) for c in (signature, first, key, second)],
+                                         names=["signature", "first", "key", "second"])
 
 
 def _by_most_typical(shared: DataFrame) -> DataFrame:
@@ -165,10 +195,11 @@ def _by_most_typical(shared: DataFrame) -> DataFrame:
     Copies with edits of their own are nearer to the text they come from than to
     each other, and that text shares more signatures than any of them.
     """
-    both = shared.select("signature", F.explode(F.array_distinct(F.array("first", "key"))).alias("key")).distinct()
+    # A signature's first key stands beside the second one only, so that no row comes twice.
+    both = shared.select("signature", F.explode(F.when(F.col("second"), F.array("first", "key")).otherwise(F.array("key"))).alias("key"))
     typical = both.groupBy("key").agg(F.count("*").alias("n"))
-    first = both.join(typical, "key").groupBy("signature").agg(F.max(F.struct("n", "key"))["key"].alias("first"))
-    return both.join(first, "signature").where("key <> first").select("first", "key").distinct()
+    return (both.join(typical, "key").repartition("signature").sortWithinPartitions("signature", F.desc("n"), F.desc("key"))
+            .select("signature", "key").mapInArrow(_with_first, _FURTHER).select("first", "key").distinct())
 
 
 def _may_reach(percent: int) -> F.Column:
@@ -180,9 +211,23 @@ def _may_reach(percent: int) -> F.Column:
             & (differ * (100 + percent) <= (n + m) * (100 - percent)))
 
 
+def _still_near(percent: int):
+    """Of pairs (a, b) with set sizes and wide sketches, those that may reach the similarity."""
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch.column(2).to_numpy() + batch.column(3).to_numpy()
+            differ = np.array([least_difference(x.values.to_numpy(), y.values.to_numpy())
+                               for x, y in zip(batch.column(4), batch.column(5))], np.int64)
+            yield batch.select([0, 1]).filter(pa.array(differ * (100 + percent) <= sizes * (100 - percent)))
+    return near
+
+
 def _verified(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs (a, b) of keys whose sets reach the similarity."""
-    pairs = stored(pairs.distinct())
+    first, second = (nodes.select(F.col("key").alias(name), F.col("n_shingles").alias(f"n_{name}"),
+                                  F.col("wide").alias(f"wide_{name}")) for name in ("a", "b"))
+    pairs = stored(stored(pairs.distinct()).join(first, "a").join(second, "b")
+                   .select("a", "b", "n_a", "n_b", "wide_a", "wide_b").mapInArrow(_still_near(percent), "a bigint, b bigint"))
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
                     .join(nodes, "key").select("key", "doc_id"))
 
@@ -215,15 +260,15 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, similarity: float = 0.8)
     """
     percent = round(similarity * 100)
     described = stored(docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        _describe(n), "doc_id bigint, n_shingles bigint, key bigint, sketch array<bigint>"))
+        _describe(n), "doc_id bigint, n_shingles bigint, key bigint, sketch array<bigint>, wide array<bigint>"))
     filled = described.where("n_shingles > 0")
     nodes = stored(filled.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
-                                             F.first("sketch").alias("sketch")))
+                                             F.first("sketch").alias("sketch"), F.first("wide").alias("wide")))
     # Signatures take far more room than all else, so they go straight into the shuffle instead of a table.
     signed = docs.select("text").mapInArrow(_sign(n, percent), "key bigint, signatures array<bigint>")
     shared = stored(signed.select(F.explode("signatures").alias("signature"), "key").repartition("signature")
                     .sortWithinPartitions("signature", "key")
-                    .mapInArrow(_with_first, "signature bigint, first bigint, key bigint"))
+                    .mapInArrow(_with_first, _FURTHER))
 
     described_nodes = nodes.select("key", F.struct("n_shingles", "sketch").alias("about"))
     groups = stored(_by_most_typical(shared))

@@ -5,11 +5,12 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from starmetrics.llm.decontamination import find_benchmark_text, remove_benchmark_text
-from starmetrics.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from starmetrics.llm.near_duplicates import drop_near_duplicates, least_difference, near_duplicate_groups, wide_sketch
 from starmetrics.llm.repeats import remove_repeats, without_repeats
 
 SCHEMA = "doc_id bigint, text string, lang string, n_chars bigint, spans string, key int"
@@ -71,6 +72,17 @@ def test_groups_equal_all_pairs(docs, n, percent):
     assert {i: rest for i, *rest in got} == {i: list(v) for i, v in expected.items()}
 
 
+@pytest.mark.parametrize("size, other, shared", [(5, 5, 4), (900, 1100, 600), (5000, 5000, 3500), (20_000, 24_000, 12_000)])
+def test_sketches_tell_large_sets_apart(size, other, shared):
+    elements = np.random.default_rng(3).integers(0, 2**64, size + other, np.uint64)
+    x, y = elements[:size], elements[size - shared:size + other - shared]
+    differ = size + other - 2 * shared
+    found = least_difference(wide_sketch(x), wide_sketch(y))
+    assert found <= differ
+    assert found > (size + other) / 9 or size < 10  # too many for a similarity of 0.8
+    assert least_difference(wide_sketch(x), wide_sketch(x)) == 0
+
+
 def test_one_document_of_each_group_stays(docs):
     kept = drop_near_duplicates(docs)
     assert kept.schema == docs.schema
