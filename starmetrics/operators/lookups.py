@@ -22,11 +22,9 @@ BROADCAST_ROW_LIMIT = 1_000_000
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint a broadcast if ``df`` has at most ``max_rows`` rows, else leave it.
 
-    Counting runs a job, so use this only on tables expected to be small.
+    Counting runs a job over the rows.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if _is_small(df, max_rows) else df
 
 
 def with_geography(df: DataFrame, nation_key: str, nation: DataFrame, region: DataFrame,
@@ -45,7 +43,8 @@ def with_geography(df: DataFrame, nation_key: str, nation: DataFrame, region: Da
 
 
 def _is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    return df.limit(max_rows + 1).count() <= max_rows
+    # Not limit(): it would bring the rows of all partitions to one task.
+    return df.count() <= max_rows
 
 
 def lookup_key(df: DataFrame, dim: DataFrame, left_on: str, right_on: str,

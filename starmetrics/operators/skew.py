@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_MIN_SHARE = 0.01
@@ -48,6 +48,11 @@ def hot_keys(df: DataFrame, column: str, min_share: float = DEFAULT_MIN_SHARE,
             if r["_total"] == 0 and r[column] is not None and r["_n"] >= threshold]
 
 
+def line_salt() -> Column:
+    """A column to take salts from, different between repeated rows; small, as it travels with every row."""
+    return F.floor(F.rand(17) * 4096).cast("int").alias("_line_salt")
+
+
 def salted_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                 hot: Sequence, how: str = "inner", buckets: int = DEFAULT_BUCKETS,
                 salt_from: Sequence[str] | None = None) -> DataFrame:

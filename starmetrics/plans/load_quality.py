@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmetrics.operators.lookups import bounded_broadcast
-from starmetrics.operators.skew import hot_keys, salted_join
+from starmetrics.operators.skew import hot_keys, line_salt, salted_join
 from starmetrics.plans.warehouse import LoadSkew
 
 REASONS = (
@@ -59,11 +59,11 @@ def line_outcomes(lineitem: DataFrame, dim_order_header: DataFrame, dim_part: Da
         skew = LoadSkew(parts=tuple(hot_keys(lineitem, "l_partkey")),
                         suppliers=tuple(hot_keys(lineitem, "l_suppkey")),
                         orders=tuple(hot_keys(lineitem, "l_orderkey")))
-    parts = dim_part.select(F.col("part_key").alias("_pk")).distinct()
-    suppliers = dim_supplier.select(F.col("supplier_key").alias("_sk")).distinct()
+    parts = bounded_broadcast(dim_part.select(F.col("part_key").alias("_pk")).distinct())
+    suppliers = bounded_broadcast(dim_supplier.select(F.col("supplier_key").alias("_sk")).distinct())
     days = bounded_broadcast(dim_date.select("date_key").distinct())
     lines = lineitem.select(*RECORD_COLUMNS, "l_shipdate", "l_commitdate", "l_receiptdate",
-                            F.rand(17).alias("_line_salt"))
+                            line_salt())
     checked = salted_join(lines, _order_flags(dim_order_header, dim_customer, skew.customers),
                           "l_orderkey", "_order_key", skew.orders, "left", salt_from=["_line_salt"])
     checked = salted_join(checked, parts, "l_partkey", "_pk", skew.parts, "left",

@@ -11,6 +11,9 @@ Scale notes for the fact load:
 * The three calendar lookups run first.  The calendar is bounded by its
   parameters and is broadcast, so lines outside it are dropped before any
   shuffle.
+* Parts and suppliers come next, as pairs of key and id, which are broadcast up
+  to a bound.  Orders come last: lines then move once, and the lines of an order
+  end up in one file, so that sums by order need few rows in later shuffles.
 * The customer of a line is found at order grain: order headers are joined to
   customers first (a shuffle of orders, not of lines), so the hot customer
   weighs on an order-sized join instead of a line-sized one.
@@ -31,8 +34,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmetrics.functions import amounts, calendar
-from starmetrics.operators.lookups import lookup_dates, lookup_key, with_geography
-from starmetrics.operators.skew import hot_keys
+from starmetrics.operators.lookups import bounded_broadcast, lookup_dates, lookup_key, with_geography
+from starmetrics.operators.skew import hot_keys, line_salt
 from starmetrics.operators.surrogate_keys import with_surrogate_key
 from starmetrics.plans.rollups import Rollups
 from starmetrics.sources.catalog import Build, Layout, TableStore
@@ -181,7 +184,7 @@ def fact_rows(lineitem: DataFrame, dim_order_header: DataFrame, dim_part: DataFr
     skew = skew or LoadSkew()
     extra = [c for c in carry if c not in _LINE_COLUMNS]
     # The salt differs between identical, redelivered records of a hot order.
-    lines = lineitem.select(*_LINE_COLUMNS, *extra, F.rand(17).alias("_line_salt"))
+    lines = lineitem.select(*_LINE_COLUMNS, *extra, line_salt())
     dated = lookup_dates(
         lines,
         dim_date,
@@ -192,13 +195,13 @@ def fact_rows(lineitem: DataFrame, dim_order_header: DataFrame, dim_part: DataFr
         },
     )
     line_id = ["_line_salt"]
-    ordered = lookup_key(dated, order_customers(dim_order_header, dim_customer, skew.customers),
+    with_part = lookup_key(dated, bounded_broadcast(dim_part.select("part_key", "part_id")),
+                           "l_partkey", "part_key", ["part_id"], hot=skew.parts, salt_from=line_id)
+    supplied = lookup_key(with_part, bounded_broadcast(dim_supplier.select("supplier_key", "supplier_id")),
+                          "l_suppkey", "supplier_key", ["supplier_id"], hot=skew.suppliers, salt_from=line_id)
+    matched = lookup_key(supplied, order_customers(dim_order_header, dim_customer, skew.customers),
                          "l_orderkey", "order_key", ["order_header_id", "customer_id"],
                          hot=skew.orders, salt_from=line_id)
-    with_part = lookup_key(ordered, dim_part, "l_partkey", "part_key", ["part_id"],
-                           hot=skew.parts, salt_from=line_id)
-    matched = lookup_key(with_part, dim_supplier, "l_suppkey", "supplier_key", ["supplier_id"],
-                         hot=skew.suppliers, salt_from=line_id)
     price, discount, tax = F.col("l_extendedprice"), F.col("l_discount"), F.col("l_tax")
     return matched.select(
         "order_header_id",

@@ -225,6 +225,20 @@ def test_identical_records_of_a_hot_order_spread_over_the_salts(spark, sources,
     assert "_line_salt" not in salted.columns
 
 
+def test_only_the_order_lookup_shuffles_the_lines(spark, sources, warehouse):
+    from starmetrics.plans.warehouse import fact_rows
+
+    dims = [warehouse.table(t) for t in ("dim_order_header", "dim_part", "dim_supplier", "dim_customer", "dim_date")]
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, -1)
+    try:
+        plan = fact_rows(sources["lineitem"], *dims)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(setting, before)
+    assert plan.count("SortMergeJoin") == 2  # customers with orders, and those with the lines
+
+
 def test_foreign_keys_of_parents_with_gaps_repeats_or_no_rows(spark):
     lines = spark.createDataFrame([(1, 1), (3, 3), (4, 9), (None, 3), (0, None)], "a int, b int")
     parents = {"gap": [1, 2, 4], "full": [2, 1, 3, 4, 4], "empty": []}
