@@ -1,5 +1,7 @@
 """Warehouse build on a small made-up delivery: lookups, repeats, audits, reruns."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -239,6 +241,14 @@ def test_only_the_order_lookup_shuffles_the_lines(spark, sources, warehouse):
     assert plan.count("SortMergeJoin") == 2  # customers with orders, and those with the lines
 
 
+def test_view_rows_join_large_tables_first_and_calendars_last(warehouse):
+    from starmetrics.plans import order_metrics
+
+    rows = order_metrics.view_rows(order_metrics.bind_order_metrics(warehouse.tables()))
+    last_first = re.findall(r"Join LeftOuter, \((\w+)#", rows._jdf.queryExecution().analyzed().toString())
+    assert last_first == ["ship_date_id", "supplier_id", "part_id", "customer_id", "order_header_id"]
+
+
 def test_foreign_keys_of_parents_with_gaps_repeats_or_no_rows(spark):
     lines = spark.createDataFrame([(1, 1), (3, 3), (4, 9), (None, 3), (0, None)], "a int, b int")
     parents = {"gap": [1, 2, 4], "full": [2, 1, 3, 4, 4], "empty": []}
