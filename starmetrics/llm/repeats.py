@@ -157,19 +157,21 @@ def _rank(regions: Iterable[tuple[int, int, bytes]], length: int, prefix: int,
          pa.array(content, pa.binary())], names=["rank", "span", "doc_id", "start", "follow", "state", "bytes"])
 
 
-def _sort_and_settle(rows: DataFrame) -> DataFrame:
-    """Bring the open rows of one rank together, sorted by rank pair and place, and settle them."""
-    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_groups(batches):
-            rank, span, doc, start, _, state = (c.to_numpy() for c in table.columns[:6])
-            waiting = state <= SHARED
-            new = state.copy()
-            new[waiting] = _settle(*(c[waiting] for c in (rank, span, doc, start, state)))
-            table = table.set_column(5, "state", pa.array(new)).select(range(2, 7))
-            yield from table.filter(pa.array(new >= CHECK)).combine_chunks().to_batches()
-
+def _by_rank(rows: DataFrame) -> DataFrame:
+    """The open rows of one rank together, sorted by rank pair and place."""
     home = F.when(F.col("state") <= SHARED, F.col("rank")).otherwise(F.xxhash64("doc_id", "start"))
-    return rows.repartition(home).sortWithinPartitions("rank", "span", "doc_id", "start").mapInArrow(settle, _FOUND)
+    return rows.repartition(home).sortWithinPartitions("rank", "span", "doc_id", "start")
+
+
+def _settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows brought together by rank, those that are repeats or still to be checked."""
+    for table in _whole_groups(batches):
+        rank, span, doc, start, _, state = (c.to_numpy() for c in table.columns[:6])
+        waiting = state <= SHARED
+        new = state.copy()
+        new[waiting] = _settle(*(c[waiting] for c in (rank, span, doc, start, state)))
+        table = table.set_column(5, "state", pa.array(new)).select(range(2, 7))
+        yield from table.filter(pa.array(new >= CHECK)).combine_chunks().to_batches()
 
 
 def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -193,16 +195,18 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
                        for start, end in _merged(spans, length, False))
             yield from _rank(regions, length, prefixes[1], True)
 
-    def open_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _rank(zip(*(c.to_pylist() for c in batch.columns)), length, prefixes[2], False)
+    def settled_and_open(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # In one step: two in a row would keep two Python processes busy for every task.
+        for batch in _settled(batches):
+            left = batch.filter(pa.array(batch.column("state").to_numpy() == CHECK)).select(["doc_id", "start", "bytes"])
+            yield from _rank(zip(*(c.to_pylist() for c in left.columns)), length, prefixes[2], False)
 
     named = _named(docs)
-    first = stored(_sort_and_settle(named.select("doc_id", "text").mapInArrow(whole_texts, _ROW)).drop("bytes"))
+    first = stored(_by_rank(named.select("doc_id", "text").mapInArrow(whole_texts, _ROW)).mapInArrow(_settled, _FOUND).drop("bytes"))
     regions = _by_document(first.where(F.col("state") == CHECK))
-    second = _sort_and_settle(named.join(regions, "doc_id").mapInArrow(open_regions, _ROW))
-    third = _sort_and_settle(second.where(F.col("state") == CHECK).select("doc_id", "start", "bytes")
-                             .mapInArrow(open_rows, _ROW))
+    ranked = _by_rank(named.join(regions, "doc_id").mapInArrow(open_regions, _ROW))
+    second = ranked.mapInArrow(_settled, _FOUND)
+    third = _by_rank(ranked.mapInArrow(settled_and_open, _ROW)).mapInArrow(_settled, _FOUND)
     repeats = first.unionByName(second.drop("bytes")).unionByName(third.drop("bytes"))
     return _by_document(repeats.where(F.col("state") == REPEAT))
 

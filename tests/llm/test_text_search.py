@@ -113,6 +113,14 @@ def test_repeats_equal_brute_force(docs):
     assert {r[0]: tuple(r[1:]) for r in without_repeats(docs).collect()} == expected
 
 
+def test_a_task_needs_one_python_process(docs, capsys):
+    remove_repeats(docs).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("MapInArrow") > 3
+    # Steps in Python with no shuffle or scan between them run side by side.
+    assert not re.search(r"MapInArrow((?!Exchange|Scan).)*MapInArrow", plan, re.DOTALL)
+
+
 def test_texts_without_repeats_keep_their_columns(docs, spark):
     clean = remove_repeats(docs)
     assert clean.schema == docs.schema and clean.count() == docs.count()
