@@ -389,10 +389,11 @@ class BoundMetricView:
         ``"exact"`` keeps Spark's decimal arithmetic.  ``pre_aggregate``
         aggregates the source to the grain of the join keys before joining
         (see ``_pre_aggregated``) when the measures allow it; results are the
-        same.  By default it does so before joins with ``large`` tables.  A filter
-        on the table that the rows' stored order refers to becomes a range of
-        that order, so that other rows are not read.  A request that a stored
-        aggregate answers reads no source rows, unless ``pre_aggregate`` is given.
+        same.  By default it does so before joins with ``large`` tables if their
+        keys are all that is left to group by.  A filter on the table that the
+        rows' stored order refers to becomes a range of that order, so that other
+        rows are not read.  A request that a stored aggregate answers reads no
+        source rows, unless ``pre_aggregate`` is given.
         """
         dims = self._select(dimensions, "dimension", labels, display_names)
         meas = self._select(measures, "measure", labels, display_names)
@@ -408,9 +409,9 @@ class BoundMetricView:
             frame, column_of = rollup
         else:
             column_of = {d.name: d.expr for d in self.view.dimensions}
-            if pre_aggregate is None:
-                pre_aggregate = any(j.name in aliases and j.source in self.large for j in self.view.joins)
-            plan = (self._decompose(bases, aliases, dims, filter_dims) if pre_aggregate else None)
+            plan = self._decompose(bases, aliases, dims, filter_dims) if pre_aggregate is not False else None
+            if plan is not None and pre_aggregate is None and not self._only_large_keys(plan[0], aliases):
+                plan = None
             source = self._in_range(where)
             if plan is not None:
                 source, aggs = self._pre_aggregated(source, plan, bases, internal)
@@ -501,6 +502,14 @@ class BoundMetricView:
         distinct = [column for kind, column in parts.values() if kind == "count_distinct"]
         return list(dict.fromkeys([*keys, *distinct])), parts
 
+    def _only_large_keys(self, keys: Iterable[str], aliases: set[str]) -> bool:
+        """Whether rows grouped by the keys are already dealt out as the joins with large tables need them.
+
+        Any further key would call for one shuffle to add up and another to join, often of hardly fewer rows.
+        """
+        large = {j.name for j in self.view.joins if j.name in aliases and j.source in self.large}
+        return bool(large) and set(keys) <= set(self.source_keys((), large) or ())
+
     def source_keys(self, dimensions: Iterable[Dimension], aliases: set[str] | None = None) -> list[str] | None:
         """The source columns that decide the dimensions: join keys and the dimensions that are columns.
 

@@ -4,6 +4,7 @@ import pytest
 
 from starmetrics import jobs
 from starmetrics.plans import order_metrics
+from starmetrics.plans.metrics import MetricView
 from tests.conftest import data_root
 
 
@@ -54,3 +55,26 @@ def test_measures_it_cannot_split_fall_back_to_the_plain_plan(view):
     eager = view.query(["Customer Region"], [("Approx Orders", "approx_orders")],
                        pre_aggregate=True)
     assert rows(eager) == rows(plain)
+
+
+@pytest.mark.parametrize("dimensions, expected", [
+    (["Status"], [("F", 2, 11), ("O", 1, 4), (None, 1, 8)]),
+    (["Status", "Mode"], [("F", "AIR", 2, 9), ("F", "SHIP", 1, 2), ("O", "AIR", 1, 4), (None, "SHIP", 1, 8)]),
+])
+def test_lines_are_shuffled_once_before_a_join_with_a_large_table(spark, dimensions, expected):
+    lines = spark.createDataFrame([(1, "AIR", 1), (1, "SHIP", 2), (2, "AIR", 4), (3, "AIR", 8), (9, "SHIP", 8)],
+                                  "order_id int, mode string, units int")
+    orders = spark.createDataFrame([(1, "F"), (2, "O"), (3, "F")], "order_id int, status string")
+    view = MetricView.from_dict({
+        "source": "lines", "joins": [{"name": "orders", "on": "source.order_id = orders.order_id"}],
+        "dimensions": [{"name": "Status", "expr": "orders.status"}, {"name": "Mode", "expr": "mode"}],
+        "measures": [{"name": "Orders", "expr": "COUNT(DISTINCT order_id)"}, {"name": "Units", "expr": "SUM(units)"}],
+    }).bind({"lines": lines, "orders": orders}, large=["orders"])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = view.query(dimensions, ["Orders", "Units"])
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert rows(df) == sorted(expected, key=repr)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange hashpartitioning") == 3  # lines, orders, and the sums by dimension
